@@ -93,3 +93,10 @@ def silver_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.table_path(tables_dir, tables.TRIPS),
         workspace.workspace_for(spark, tables_dir),
     )
+
+
+def publish_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replaces the serving table with at most 50,000 silver rows; returns what was written."""
+    target = serving.ServingTarget.parquet(serving_path(spark, tables_dir))
+    serving.publish_table(silver_trips(spark, tables_dir), target, serving.DEFAULT_MAX_ROWS)
+    return serving.scan_table(spark, target)

@@ -87,4 +87,7 @@ def append_new(
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The log's rows; an empty table when nothing was ever logged at ``log_path``."""
+    if not _exists(spark, log_path):
+        return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)
