@@ -46,3 +46,32 @@ CORRELATION_COLUMNS = (DISTANCE, DURATION, PASSENGERS, FARE, HOUR)
 REQUEST_DECIMAL_FIELDS = (DISTANCE,)
 REQUEST_INTEGER_FIELDS = (PASSENGERS, HOUR, WEEKDAY, MONTH)
 REQUEST_OPTIONAL_INTEGER_FIELDS = ((PAYMENT, 1),)
+
+# The raw trip table as the feed delivers it: column name and Spark SQL type, in order.
+TRIP_RECORD_COLUMNS = (
+    ("vendor_id", "bigint"),
+    ("tpep_pickup_datetime", "timestamp_ntz"),
+    ("tpep_dropoff_datetime", "timestamp_ntz"),
+    ("passenger_count", "double"),
+    ("trip_distance", "double"),
+    ("ratecode_id", "double"),
+    ("store_and_fwd_flag", "string"),
+    ("pu_location_id", "bigint"),
+    ("do_location_id", "bigint"),
+    ("payment_type", "bigint"),
+    ("fare_amount", "double"),
+    ("extra", "double"),
+    ("mta_tax", "double"),
+    ("tip_amount", "double"),
+    ("tolls_amount", "double"),
+    ("improvement_surcharge", "double"),
+    ("total_amount", "double"),
+    ("congestion_surcharge", "double"),
+    ("airport_fee", "double"),
+)
+SILVER_COLUMNS = TRIP_RECORD_COLUMNS + (
+    (DURATION, "double"),
+    (HOUR, "int"),
+    (WEEKDAY, "int"),
+    (MONTH, "int"),
+)
