@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators import cleaning, features, modeling, profiling
+from meterline import schema as S
+from meterline.operators import cleaning, features, profiling
+from meterline.plans import reference_sql
 from meterline.plans import silver as silver_plans
 from meterline.sources import tables, workspace
-from meterline import schema as S
+
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +94,96 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(profiling.row_count(imputed, "silver_imputed"))
         .unionByName(profiling.row_count(eligible_for_quick_model(silver), "eligible"))
     )
+
+
+# DuckDB SQL stating the results above, over the view trip_records.
+_R = reference_sql
+_TYPES = dict(S.TRIP_RECORD_COLUMNS)
+
+RAW_MISSING_COUNTS_SQL = "SELECT " + ", ".join(
+    f"count_if(NOT {_R.present(c, t)}) AS {c}" for c, t in S.TRIP_RECORD_COLUMNS
+) + " FROM trip_records"
+
+FLOAT_FILL_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({_R.present(c)}) AS present, "
+    f"count_if(NOT {_R.present(c)}) AS missing, avg(CASE WHEN {_R.present(c)} THEN {c} END) AS fill_mean "
+    f"FROM trip_records"
+    for c in _R.FLOAT_COLUMNS
+)
+
+_REQUIRED_FAMILY = dict(S.REQUIRED_BRONZE_COLUMNS)
+
+REQUIRED_COLUMN_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{_TYPES[c]}' AS data_type, true AS ok, count({c}) AS non_null FROM trip_records"
+    for c, _ in S.REQUIRED_BRONZE_COLUMNS
+)
+
+
+def _filled_columns(means: str) -> str:
+    out = []
+    for c, t in S.TRIP_RECORD_COLUMNS:
+        if t == "double":
+            out.append(f"CASE WHEN NOT {_R.present('t.' + c)} THEN coalesce({means}.{c}, t.{c}) ELSE t.{c} END AS {c}")
+        elif t == "bigint":
+            out.append(f"coalesce(t.{c}, -1) AS {c}")
+        elif t == "string":
+            out.append(f"coalesce(t.{c}, 'Unknown') AS {c}")
+        else:
+            out.append(f"t.{c}")
+    return ", ".join(out)
+
+
+_MEANS = "SELECT " + ", ".join(f"avg(CASE WHEN {_R.present(c)} THEN {c} END) AS {c}" for c in _R.FLOAT_COLUMNS) + " FROM trip_records"
+
+TYPE_FILLED_TRIPS_SQL = f"SELECT {_filled_columns('m')} FROM trip_records t CROSS JOIN ({_MEANS}) m"
+
+DISTINCT_TRIPS_SQL = "SELECT DISTINCT * FROM trip_records"
+
+REPEATED_ROWS_SQL = f"""
+SELECT coalesce(sum(copies), 0) AS input_rows, count(*) AS distinct_rows,
+       coalesce(sum(copies), 0) - count(*) AS removed_rows,
+       count_if(copies > 1) AS repeated_groups, coalesce(max(copies), 0) AS max_copies
+FROM (SELECT {", ".join(_R.RAW_COLUMNS)}, count(*) AS copies FROM trip_records GROUP BY ALL)
+"""
+
+DERIVED_TRIPS_SQL = _R.DERIVED_TRIPS_SQL
+
+STANDARD_RULE_AUDIT_SQL = f"""
+SELECT count(*) AS rows_before, count_if({_R.STANDARD_RULE_SQL}) AS rows_after,
+       count(*) - count_if({_R.STANDARD_RULE_SQL}) AS rows_removed
+FROM ({_R.DERIVED_TRIPS_SQL})
+"""
+
+PLAUSIBLE_TRIPS_SQL = f"SELECT * FROM ({_R.DERIVED_TRIPS_SQL}) d WHERE {_R.PLAUSIBLE_RULE_SQL}"
+
+RULE_OVERLAP_SQL = f"""
+SELECT coalesce({_R.STANDARD_RULE_SQL}, false) AS kept_standard,
+       coalesce({_R.PLAUSIBLE_RULE_SQL}, false) AS kept_plausible, count(*) AS rows
+FROM ({_R.DERIVED_TRIPS_SQL}) GROUP BY 1, 2
+"""
+
+STANDARD_RULE_REJECTS_SQL = f"""
+SELECT {", ".join(_R.RAW_COLUMNS)}, duration_minutes,
+       list_filter([CASE WHEN duration_minutes IS NULL OR duration_minutes < 1 OR duration_minutes > 240
+                         THEN 'duration' END,
+                    CASE WHEN fare_amount IS NULL OR fare_amount <= 0 THEN 'fare' END,
+                    CASE WHEN trip_distance IS NULL OR trip_distance <= 0 THEN 'distance' END],
+                   lambda x: x IS NOT NULL) AS reasons
+FROM ({_R.DERIVED_TRIPS_SQL}) WHERE NOT coalesce({_R.STANDARD_RULE_SQL}, false)
+"""
+
+_ALL_PRESENT = " AND ".join(_R.present(c, t) for c, t in S.SILVER_COLUMNS)
+
+IMPUTED_SILVER_SQL = f"""
+SELECT {", ".join(_R.RAW_COLUMNS)}, duration_minutes, pickuphour, dayof_week, month
+FROM ({_R.derived_from(f"(SELECT DISTINCT * FROM ({TYPE_FILLED_TRIPS_SQL}))")})
+WHERE {_R.PLAUSIBLE_RULE_SQL}
+"""
+
+LAYER_COUNTS_SQL = f"""
+SELECT 'bronze' AS layer, count(*) AS rows FROM trip_records
+UNION ALL SELECT 'silver', count(*) FROM ({_R.STANDARD_SILVER_SQL})
+UNION ALL SELECT 'silver_imputed', count(*) FROM ({IMPUTED_SILVER_SQL})
+UNION ALL SELECT 'eligible', count(*) FROM ({_R.STANDARD_SILVER_SQL}) s
+          WHERE duration_minutes > 0 AND {_ALL_PRESENT}
+"""

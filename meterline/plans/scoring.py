@@ -106,3 +106,76 @@ def append_prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_append_prediction_log(
         spark, _requests(spark, tables_dir), model_path, log_path, f"{run}/staging", prior
     )
+
+
+# DuckDB SQL stating the request results above, over the view eta_requests.
+_INT_TYPES = "('UBIGINT', 'BIGINT')"
+
+
+def _integer_sql(j: str, field: str) -> str:
+    kind = f"json_type({j}, '$.{field}')"
+    text = f"json_extract_string({j}, '$.{field}')"
+    as_double = f"TRY_CAST({text} AS DOUBLE)"
+    return (
+        f"CASE WHEN {kind} IN {_INT_TYPES} THEN TRY_CAST({text} AS INTEGER) "
+        f"WHEN {kind} = 'DOUBLE' AND {as_double} = floor({as_double}) "
+        f"AND {as_double} BETWEEN -2147483648 AND 2147483647 THEN CAST({as_double} AS INTEGER) "
+        f"WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
+    )
+
+
+def _decimal_sql(j: str, field: str) -> str:
+    kind = f"json_type({j}, '$.{field}')"
+    text = f"json_extract_string({j}, '$.{field}')"
+    return (
+        f"CASE WHEN {kind} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST({text} AS DOUBLE) "
+        f"WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+        f"THEN TRY_CAST({text} AS DOUBLE) END"
+    )
+
+
+def _validated_sql(source: str) -> str:
+    payment_kind = "json_type(j, '$.payment_type')"
+    return f"""
+SELECT request_id, received_at,
+       CASE WHEN is_obj THEN trip_distance END AS trip_distance,
+       CASE WHEN is_obj THEN passenger_count END AS passenger_count,
+       CASE WHEN is_obj THEN pickuphour END AS pickuphour,
+       CASE WHEN is_obj THEN dayof_week END AS dayof_week,
+       CASE WHEN is_obj THEN month END AS month,
+       CASE WHEN is_obj THEN payment_type END AS payment_type,
+       CASE WHEN is_obj THEN list_sort(list_filter([
+              CASE WHEN trip_distance IS NULL THEN 'trip_distance' END,
+              CASE WHEN passenger_count IS NULL THEN 'passenger_count' END,
+              CASE WHEN pickuphour IS NULL THEN 'pickuphour' END,
+              CASE WHEN dayof_week IS NULL THEN 'dayof_week' END,
+              CASE WHEN month IS NULL THEN 'month' END,
+              CASE WHEN payment_type IS NULL THEN 'payment_type' END], lambda x: x IS NOT NULL))
+            ELSE ['body'] END AS errors
+FROM (
+  SELECT request_id, received_at, is_obj,
+         {_decimal_sql('j', 'trip_distance')} AS trip_distance,
+         {_integer_sql('j', 'passenger_count')} AS passenger_count,
+         {_integer_sql('j', 'pickuphour')} AS pickuphour,
+         {_integer_sql('j', 'dayof_week')} AS dayof_week,
+         {_integer_sql('j', 'month')} AS month,
+         CASE WHEN {payment_kind} IS NULL OR {payment_kind} = 'NULL' THEN 1
+              ELSE {_integer_sql('j', 'payment_type')} END AS payment_type
+  FROM (SELECT request_id, received_at, j, coalesce(json_type(j) = 'OBJECT', false) AS is_obj
+        FROM (SELECT request_id, received_at, try(json(body)) AS j FROM {source})))
+"""
+
+
+VALIDATED_REQUESTS_SQL = _validated_sql("eta_requests")
+
+FIRST_ARRIVALS_SQL = """
+SELECT request_id, min(received_at) AS received_at, first(body ORDER BY received_at, body) AS body,
+       count(*) AS copies
+FROM eta_requests GROUP BY request_id
+"""
+
+FAILING_FIELD_COUNTS_SQL = f"""
+SELECT field, count(*) AS requests
+FROM (SELECT unnest(errors) AS field FROM ({_validated_sql(f"({FIRST_ARRIVALS_SQL})")}))
+GROUP BY field
+"""

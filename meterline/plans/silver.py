@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators import cleaning, features, profiling
+from meterline.plans import reference_sql
 from meterline.sources import serving, tables, workspace
 
 
@@ -100,3 +101,7 @@ def publish_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = serving.ServingTarget.parquet(serving_path(spark, tables_dir))
     serving.publish_table(silver_trips(spark, tables_dir), target, serving.DEFAULT_MAX_ROWS)
     return serving.scan_table(spark, target)
+
+
+# DuckDB SQL stating the silver rows, over the view trip_records.
+STANDARD_SILVER_SQL = reference_sql.STANDARD_SILVER_SQL

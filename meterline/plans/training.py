@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterline import schema as S
 from meterline.operators import cleaning, modeling, sampling
-from meterline.plans import profiles
+from meterline.plans import profiles, reference_sql
 from meterline.plans.silver import imputed_silver, silver_trips, standard_silver
 from meterline.sources import tables, workspace
 
@@ -194,3 +194,14 @@ def compare_linear_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exploration model comparison over the imputed silver of ``tables_dir``."""
     bronze = tables.read_table(spark, tables_dir, tables.TRIPS)
     return run_compare(imputed_silver(bronze))
+
+
+# DuckDB SQL stating the scheduled trainer's rows before the split, over trip_records.
+_ALL_PRESENT = " AND ".join(reference_sql.present(c, t) for c, t in S.SILVER_COLUMNS)
+
+QUICK_TRAINING_ROWS_SQL = (
+    "SELECT ["
+    + ", ".join(f"CAST({c} AS DOUBLE)" for c in S.QUICK_FEATURES)
+    + f"] AS features, duration_minutes AS label FROM ({reference_sql.STANDARD_SILVER_SQL}) s "
+    + f"WHERE duration_minutes > 0 AND {_ALL_PRESENT}"
+)
