@@ -139,7 +139,8 @@ def correlation_matrix(df: DataFrame, columns=S.CORRELATION_COLUMNS) -> DataFram
             r = F.try_divide(F.covar_samp(va, vb), F.stddev_samp(va) * F.stddev_samp(vb))
             if i == j:
                 r = F.when(F.stddev_samp(va) > 0, F.lit(1.0))
-            aggs.append(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias(f"r_{i}_{j}"))
+            clamped = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+            aggs.append(clamped.alias(f"r_{i}_{j}"))
     wide = df.agg(*aggs)
     rows = []
     for i, a in enumerate(cols):

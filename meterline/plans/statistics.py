@@ -297,7 +297,7 @@ def _pair_r(a: str, b: str) -> str:
         f"CASE WHEN stddev_samp({va}) > 0 AND stddev_samp({vb}) > 0 "
         f"THEN covar_samp({va}, {vb}) / (stddev_samp({va}) * stddev_samp({vb})) END"
     )
-    return f"greatest(-1.0, least(1.0, {r}))"
+    return f"CASE WHEN {r} > 1.0 THEN 1.0 WHEN {r} < -1.0 THEN -1.0 ELSE {r} END"
 
 
 PAIRWISE_PEARSON_SQL = _R.with_silver(
