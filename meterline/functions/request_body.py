@@ -36,9 +36,14 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(*INTEGER_KINDS) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
 
 
-def decimal_field(value: Column) -> Column:
+def json_kind(value: Column) -> Column:
+    """The JSON type of a field's variant (see ``_kind``); NULL when absent."""
+    return _kind(value)
+
+
+def decimal_field(value: Column, kind: Column | None = None) -> Column:
     """A JSON number, or a string holding a decimal number, as a double; else NULL."""
-    kind = _kind(value)
+    kind = _kind(value) if kind is None else kind
     text = F.try_variant_get(value, "$", "string")
     return (
         F.when(_is_number(kind), F.try_variant_get(value, "$", "double"))
@@ -50,9 +55,9 @@ def _whole_in_range(number: Column) -> Column:
     return (number == F.floor(number)) & (number >= F.lit(INT_MIN)) & (number <= F.lit(INT_MAX))
 
 
-def integer_field(value: Column) -> Column:
+def integer_field(value: Column, kind: Column | None = None) -> Column:
     """A JSON integer, a number with zero fraction or a string of digits, as an int; else NULL."""
-    kind = _kind(value)
+    kind = _kind(value) if kind is None else kind
     as_decimal = F.try_variant_get(value, "$", "decimal(38,18)")
     as_double = F.try_variant_get(value, "$", "double")
     text = F.try_variant_get(value, "$", "string")
@@ -67,41 +72,40 @@ def integer_field(value: Column) -> Column:
     )
 
 
-def _field_value(body: Column, name: str) -> Column:
+def field_value(body: Column, name: str) -> Column:
     """The field's variant, SQL NULL when absent; a JSON null is a VOID variant."""
     return F.try_variant_get(body, f"$.{name}", "variant")
 
 
-def parse_request(body_text: Column) -> Column:
-    """Struct of the six typed request fields plus ``errors`` (sorted field names)."""
-    body = F.try_parse_json(body_text)
-    is_object = F.coalesce(_kind(body).startswith("OBJECT"), F.lit(False))
-
-    fields = {}
-    for name in S.REQUEST_DECIMAL_FIELDS:
-        fields[name] = decimal_field(_field_value(body, name))
-    for name in S.REQUEST_INTEGER_FIELDS:
-        fields[name] = integer_field(_field_value(body, name))
-    optional_errors = []
-    for name, default in S.REQUEST_OPTIONAL_INTEGER_FIELDS:
-        raw = _field_value(body, name)
-        omitted = raw.isNull() | (_kind(raw) == "VOID")
-        parsed = integer_field(raw)
-        fields[name] = F.when(omitted, F.lit(default)).otherwise(parsed)
-        optional_errors.append(F.when(~omitted & parsed.isNull(), F.lit(name)))
-
-    required_errors = [
-        F.when(fields[name].isNull(), F.lit(name))
-        for name in (*S.REQUEST_DECIMAL_FIELDS, *S.REQUEST_INTEGER_FIELDS)
-    ]
-    field_errors = F.array_sort(F.array_compact(F.array(*required_errors, *optional_errors)))
-    errors = F.when(is_object, field_errors).otherwise(F.array(F.lit("body")))
-
-    typed = [
-        F.when(is_object, fields[S.DISTANCE]).cast("double").alias(S.DISTANCE),
-        *[
-            F.when(is_object, fields[name]).cast("int").alias(name)
-            for name in (*S.REQUEST_INTEGER_FIELDS, S.PAYMENT)
-        ],
-    ]
-    return F.struct(*typed, errors.alias("errors"))
+def is_object(body: Column) -> Column:
+    """True when the parsed body is one JSON object."""
+    return F.coalesce(_kind(body).startswith("OBJECT"), F.lit(False))
+
+
+def is_omitted(value: Column, kind: Column | None = None) -> Column:
+    """Absent from the body, or JSON null."""
+    kind = _kind(value) if kind is None else kind
+    return value.isNull() | (kind == "VOID")
+
+
+REQUIRED_FIELDS = (*S.REQUEST_DECIMAL_FIELDS, *S.REQUEST_INTEGER_FIELDS)
+OPTIONAL_FIELDS = tuple(name for name, _ in S.REQUEST_OPTIONAL_INTEGER_FIELDS)
+ALL_FIELDS = (*REQUIRED_FIELDS, *OPTIONAL_FIELDS)
+
+
+def typed_field(name: str, value: Column, kind: Column) -> Column:
+    """The field's typed value (NULL when it fails its rule); defaults for omitted optionals."""
+    if name in S.REQUEST_DECIMAL_FIELDS:
+        return decimal_field(value, kind)
+    parsed = integer_field(value, kind)
+    defaults = dict(S.REQUEST_OPTIONAL_INTEGER_FIELDS)
+    if name in defaults:
+        return F.when(is_omitted(value, kind), F.lit(defaults[name])).otherwise(parsed)
+    return parsed
+
+
+def field_failed(name: str, value: Column, kind: Column, typed: Column) -> Column:
+    """True when the field breaks its rule (an omitted optional field does not)."""
+    if name in OPTIONAL_FIELDS:
+        return ~is_omitted(value, kind) & typed.isNull()
+    return typed.isNull()

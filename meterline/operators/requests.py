@@ -12,10 +12,50 @@ from meterline.functions import request_body
 FIELD_COLUMNS = (S.DISTANCE, S.PASSENGERS, S.HOUR, S.WEEKDAY, S.MONTH, S.PAYMENT)
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """One row per received row: ``request_id``, ``received_at``, typed fields, ``errors``."""
-    parsed = requests.select("request_id", "received_at", request_body.parse_request(F.col("body")).alias("r"))
-    return parsed.select("request_id", "received_at", *[F.col(f"r.{c}").alias(c) for c in FIELD_COLUMNS], "r.errors")
+def validate_requests(requests: DataFrame, keep=("request_id", "received_at")) -> DataFrame:
+    """One row per received row: the ``keep`` columns, typed fields and sorted ``errors``.
+
+    Staged projections: parse the body once, look each field up once, find its JSON
+    type once, then type and test the fields.  Parsing dominates the cost, so it must not be repeated for
+    every test that mentions a field.  The intermediate columns are computed by
+    ``_``-prefixed stages that later stages read.
+    """
+    keep = list(keep)
+    parsed = requests.select(*keep, F.try_parse_json("body").alias("_body"))
+    body = F.col("_body")
+    looked_up = parsed.select(
+        *keep,
+        request_body.is_object(body).alias("_object"),
+        *[request_body.field_value(body, n).alias(f"_v_{n}") for n in request_body.ALL_FIELDS],
+    )
+    kinds = looked_up.select(
+        *keep,
+        "_object",
+        *[F.col(f"_v_{n}") for n in request_body.ALL_FIELDS],
+        *[request_body.json_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in request_body.ALL_FIELDS],
+    )
+    typed = kinds.select(
+        *keep,
+        "_object",
+        *[F.col(f"_v_{n}") for n in request_body.ALL_FIELDS],
+        *[F.col(f"_k_{n}") for n in request_body.ALL_FIELDS],
+        *[
+            request_body.typed_field(n, F.col(f"_v_{n}"), F.col(f"_k_{n}")).alias(f"_t_{n}")
+            for n in request_body.ALL_FIELDS
+        ],
+    )
+    obj = F.col("_object")
+    failures = [
+        F.when(request_body.field_failed(n, F.col(f"_v_{n}"), F.col(f"_k_{n}"), F.col(f"_t_{n}")), F.lit(n))
+        for n in request_body.ALL_FIELDS
+    ]
+    errors = F.when(obj, F.array_sort(F.array_compact(F.array(*failures)))).otherwise(F.array(F.lit("body")))
+    types = {S.DISTANCE: "double"}
+    return typed.select(
+        *keep,
+        *[F.when(obj, F.col(f"_t_{n}")).cast(types.get(n, "int")).alias(n) for n in FIELD_COLUMNS],
+        errors.alias("errors"),
+    )
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:

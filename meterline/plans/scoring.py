@@ -24,7 +24,7 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every received request row parsed into typed fields and a list of failing fields."""
-    return req.validate_requests(_requests(spark, tables_dir))
+    return req.validate_requests(workspace.spread(_requests(spark, tables_dir)))
 
 
 def unique_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def scaled_model_path(spark: SparkSession, tables_dir: str) -> str:
 def labelled_split(df: DataFrame) -> DataFrame:
     """Eligible rows with a fixed train/test label, checkpointed to the shared folder."""
     workspace.shared_dir(df.sparkSession)
-    return sampling.with_split(df, TEST_FRACTION, SEED).checkpoint(eager=True)
+    return sampling.with_split(workspace.spread(df), TEST_FRACTION, SEED).checkpoint(eager=True)
 
 
 def split_metrics(split: DataFrame, model: PipelineModel) -> tuple:
