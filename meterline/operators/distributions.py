@@ -16,6 +16,9 @@ from meterline import schema as S
 from meterline.functions import missing
 from meterline.operators import order_stats, reshape
 
+# Pickup hours 0-23: the most groups a per-hour table can have.
+HOURS = 24
+
 # A Gaussian term exp(-z^2 / 2) is exactly 0.0 in double precision once |z| > 38.6,
 # so a value only touches grid points within this many bandwidths of it.
 KERNEL_REACH = 40.0
@@ -208,14 +211,22 @@ def summary_stats_approx(df: DataFrame, columns=S.SUMMARY_COLUMNS, accuracy: int
     return _summary_output(_moments(df, cols), quantiles)
 
 
-def box_stats_by(df: DataFrame, column: str = S.DURATION, by: str = S.HOUR) -> DataFrame:
-    """Box-plot numbers of ``column`` per ``by`` value, exact interpolated quartiles."""
+def box_stats_by(
+    df: DataFrame, column: str = S.DURATION, by: str = S.HOUR, groups_at_most: int | None = HOURS
+) -> DataFrame:
+    """Box-plot numbers of ``column`` per ``by`` value, exact interpolated quartiles.
+
+    ``groups_at_most`` bounds the number of ``by`` values (24 for pickup hours); pass
+    None for a grouping column without a known bound.
+    """
     vc = order_stats.value_counts(df, F.col(column), [by])
     quartiles = order_stats.interpolated_quantiles(vc, [by])
-    return order_stats.box_stats(vc, quartiles, [by])
+    return order_stats.box_stats(vc, quartiles, [by], groups_at_most)
 
 
-def box_stats_by_approx(df: DataFrame, column: str = S.DURATION, by: str = S.HOUR, accuracy: int = 10000) -> DataFrame:
+def box_stats_by_approx(
+    df: DataFrame, column: str = S.DURATION, by: str = S.HOUR, accuracy: int = 10000, groups_at_most: int | None = HOURS
+) -> DataFrame:
     """As ``box_stats_by`` with sketch quartiles for very large groups; whiskers stay exact."""
     v = missing.present_double(column)
     sketch = df.groupBy(by).agg(
@@ -226,7 +237,7 @@ def box_stats_by_approx(df: DataFrame, column: str = S.DURATION, by: str = S.HOU
         by, "n", *[F.col("_q")[k].alias(name) for k, name in enumerate(order_stats.BOX_NAMES)]
     )
     vc = order_stats.value_counts(df, F.col(column), [by])
-    return order_stats.box_stats(vc, quartiles, [by])
+    return order_stats.box_stats(vc, quartiles, [by], groups_at_most)
 
 
 def box_stats_columns(df: DataFrame, columns=(S.DURATION, S.DISTANCE)) -> DataFrame:
@@ -234,7 +245,7 @@ def box_stats_columns(df: DataFrame, columns=(S.DURATION, S.DISTANCE)) -> DataFr
     cols = list(columns)
     vc = order_stats.value_counts(reshape.long_values(df, cols), F.col("value"), ["column_name"])
     quartiles = order_stats.interpolated_quantiles(vc, ["column_name"])
-    stats = order_stats.box_stats(vc, quartiles, ["column_name"])
+    stats = order_stats.box_stats(vc, quartiles, ["column_name"], len(cols))
     names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "_order int, column_name string")
     return names.join(stats, "column_name", "left").orderBy("_order").select(
         "column_name",
@@ -244,11 +255,13 @@ def box_stats_columns(df: DataFrame, columns=(S.DURATION, S.DISTANCE)) -> DataFr
     )
 
 
-def iqr_outliers_by(df: DataFrame, column: str = S.DURATION, by: str = S.HOUR) -> DataFrame:
+def iqr_outliers_by(
+    df: DataFrame, column: str = S.DURATION, by: str = S.HOUR, groups_at_most: int | None = HOURS
+) -> DataFrame:
     """``(by, column, side)`` for each row outside its group's box-plot fences."""
     vc = order_stats.value_counts(df, F.col(column), [by])
     group_fences = order_stats.fences(order_stats.interpolated_quantiles(vc, [by]))
-    out = order_stats.outside_fences(df, F.col(column).cast("double"), group_fences, [by])
+    out = order_stats.outside_fences(df, F.col(column).cast("double"), group_fences, [by], groups_at_most)
     return out.select(F.col(by), F.col(column), "side")
 
 
@@ -258,5 +271,5 @@ def iqr_outliers_columns(df: DataFrame, columns=(S.DURATION, S.DISTANCE)) -> Dat
     long = reshape.long_values(df, cols)
     vc = order_stats.value_counts(long, F.col("value"), ["column_name"])
     column_fences = order_stats.fences(order_stats.interpolated_quantiles(vc, ["column_name"]))
-    out = order_stats.outside_fences(long, F.col("value"), column_fences, ["column_name"])
+    out = order_stats.outside_fences(long, F.col("value"), column_fences, ["column_name"], len(cols))
     return out.select("column_name", "value", "side")

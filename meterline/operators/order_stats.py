@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.operators import joins
+
 BOX_PROBS = (0.25, 0.5, 0.75)
 BOX_NAMES = ("q1", "median", "q3")
 WHISKER = 1.5
@@ -33,7 +35,11 @@ def value_counts(df: DataFrame, value: Column, group_cols: list[str]) -> DataFra
     return keyed.groupBy(*group_cols, "value").agg(F.count(F.lit(1)).cast("bigint").alias("cnt"))
 
 
-def _ranked(vc: DataFrame, group_cols: list[str]) -> DataFrame:
+# Largest number of distinct values of one group ranked inside a single task.
+MAX_VALUES_PER_TASK = 2_000_000
+
+
+def _ranked_in_one_task(vc: DataFrame, group_cols: list[str]) -> DataFrame:
     running = Window.partitionBy(*group_cols).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*group_cols)
     return (
@@ -43,16 +49,70 @@ def _ranked(vc: DataFrame, group_cols: list[str]) -> DataFrame:
     )
 
 
+def _ranked_across_tasks(vc: DataFrame, group_cols: list[str], parts: int) -> DataFrame:
+    """Cumulative counts by a distributed prefix sum, for groups too large for one task.
+
+    The value counts are range-partitioned on (group, value) and checkpointed with
+    their partition number, so every later step sees the same partitions.  Each
+    partition's per-group total is a table of at most ``parts`` x groups rows, whose
+    running sums give each partition its offset; within a partition a window adds
+    the local running count.  No task holds more than one range partition.
+    """
+    pid = "_range_part"
+    ordered = (
+        vc.repartitionByRange(parts, *group_cols, "value")
+        .withColumn(pid, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    totals = ordered.groupBy(pid, *group_cols).agg(F.sum("cnt").alias("_part_total"))
+    before = Window.partitionBy(*group_cols).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        pid,
+        *group_cols,
+        F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_part_total").over(Window.partitionBy(*group_cols)).alias("n"),
+    )
+    local = Window.partitionBy(pid, *group_cols).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    with_local = ordered.withColumn("_local", F.sum("cnt").over(local))
+    # offsets has one row per (range partition, group): a bound of parts x groups rows.
+    joined = with_local.join(F.broadcast(offsets), [pid, *group_cols])
+    return joined.select(
+        *group_cols,
+        "value",
+        "cnt",
+        (F.col("_offset") + F.col("_local")).alias("cum_hi"),
+        (F.col("_offset") + F.col("_local") - F.col("cnt")).alias("cum_lo"),
+        "n",
+    )
+
+
+def _ranked(vc: DataFrame, group_cols: list[str], max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
+    """``vc`` plus ``cum_lo`` / ``cum_hi`` (values below / at or below) and group size ``n``.
+
+    The largest group's number of distinct values is checked first; up to
+    ``max_values_per_task`` a group is ranked by one window in one task, beyond it
+    by a prefix sum spread over range partitions.
+    """
+    vc = vc.persist()
+    sizes = vc.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_distinct"))
+    largest = sizes.agg(F.max("_distinct")).first()[0] or 0
+    if largest <= max_values_per_task:
+        return _ranked_in_one_task(vc, group_cols)
+    parts = max(2, -(-int(vc.count()) // max_values_per_task) * 4)
+    return _ranked_across_tasks(vc, group_cols, parts)
+
+
 def _value_at_rank(rank: Column) -> Column:
     """The value holding 0-based ``rank`` in this group's sorted values, else NULL."""
     return F.when((F.col("cum_lo") <= rank) & (rank < F.col("cum_hi")), F.col("value"))
 
 
 def interpolated_quantiles(
-    vc: DataFrame, group_cols: list[str], probs=BOX_PROBS, names=BOX_NAMES
+    vc: DataFrame, group_cols: list[str], probs=BOX_PROBS, names=BOX_NAMES,
+    max_values_per_task: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
     """``(group..., n, <name>...)``: linear interpolation at position (n - 1) p."""
-    ranked = _ranked(vc, group_cols)
+    ranked = _ranked(vc, group_cols, max_values_per_task)
     aggs = [F.first("n").alias("n")]
     for p, name in zip(probs, names):
         pos = (F.col("n") - 1) * F.lit(p)
@@ -72,9 +132,11 @@ def interpolated_quantiles(
     )
 
 
-def lower_quantiles(vc: DataFrame, group_cols: list[str], probs, names) -> DataFrame:
+def lower_quantiles(
+    vc: DataFrame, group_cols: list[str], probs, names, max_values_per_task: int = MAX_VALUES_PER_TASK
+) -> DataFrame:
     """``(group..., <name>...)``: smallest value with at least p n values at or below it."""
-    ranked = _ranked(vc, group_cols)
+    ranked = _ranked(vc, group_cols, max_values_per_task)
     return ranked.groupBy(*group_cols).agg(
         *[
             F.min(F.when(F.col("cum_hi") >= F.col("n") * F.lit(p), F.col("value"))).alias(name)
@@ -91,14 +153,18 @@ def fences(quartiles: DataFrame, k: float = WHISKER) -> DataFrame:
     )
 
 
-def box_stats(vc: DataFrame, quartiles: DataFrame, group_cols: list[str]) -> DataFrame:
+def box_stats(
+    vc: DataFrame, quartiles: DataFrame, group_cols: list[str], groups_at_most: int | None = None
+) -> DataFrame:
     """Quartiles plus whiskers (furthest values within the fences) and outlier counts.
 
     ``quartiles`` has one row per group (``n``, q1, median, q3); it is joined to the
     value counts, which is as small as the distinct values, never the raw rows.
     """
     fenced = fences(quartiles)
-    joined = vc.join(fenced.select(*group_cols, "lower_fence", "upper_fence"), group_cols)
+    joined = joins.join_per_group(
+        vc, fenced.select(*group_cols, "lower_fence", "upper_fence"), group_cols, groups_at_most
+    )
     v = F.col("value")
     inside = (v >= F.col("lower_fence")) & (v <= F.col("upper_fence"))
     tails = joined.groupBy(*group_cols).agg(
@@ -118,10 +184,15 @@ def box_stats(vc: DataFrame, quartiles: DataFrame, group_cols: list[str]) -> Dat
     )
 
 
-def outside_fences(rows: DataFrame, value: Column, group_fences: DataFrame, group_cols: list[str]) -> DataFrame:
+def outside_fences(
+    rows: DataFrame, value: Column, group_fences: DataFrame, group_cols: list[str], groups_at_most: int | None = None
+) -> DataFrame:
     """Rows whose ``value`` lies below the lower or above the upper fence, with ``side``."""
-    joined = rows.withColumn("_value", value).join(
-        group_fences.select(*group_cols, "lower_fence", "upper_fence"), group_cols
+    joined = joins.join_per_group(
+        rows.withColumn("_value", value),
+        group_fences.select(*group_cols, "lower_fence", "upper_fence"),
+        group_cols,
+        groups_at_most,
     )
     side = F.when(F.col("_value") < F.col("lower_fence"), F.lit("low")).when(
         F.col("_value") > F.col("upper_fence"), F.lit("high")

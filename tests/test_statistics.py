@@ -147,3 +147,17 @@ def test_empty_reports(spark):
     df = spark.createDataFrame([], "duration_minutes double, pickuphour int, payment_type bigint")
     assert reports.avg_duration_by_hour(df).count() == 0
     assert reports.payment_analysis(df).count() == 0
+
+
+def test_ranking_spread_over_range_partitions_matches_one_task(spark):
+    rng = np.random.default_rng(11)
+    rows = [(float(v), g) for g in ("a", "b") for v in np.round(rng.exponential(5, 3000), 2)]
+    df = spark.createDataFrame(rows, "x double, g string")
+    vc = order_stats.value_counts(df, F.col("x"), ["g"])
+    one = {r["g"]: r for r in order_stats.interpolated_quantiles(vc, ["g"]).collect()}
+    spread = {r["g"]: r for r in order_stats.interpolated_quantiles(vc, ["g"], max_values_per_task=50).collect()}
+    assert one == spread
+    names = ("a", "b", "c")
+    low_one = order_stats.lower_quantiles(vc, ["g"], (0.25, 0.5, 0.75), names).collect()
+    low_spread = order_stats.lower_quantiles(vc, ["g"], (0.25, 0.5, 0.75), names, max_values_per_task=50).collect()
+    assert sorted(low_one) == sorted(low_spread)
