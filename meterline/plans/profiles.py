@@ -13,7 +13,7 @@ from meterline.sources import tables, workspace
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read_table(spark, tables_dir, tables.TRIPS)
+    return silver_plans.read_trips(spark, tables_dir)
 
 
 def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

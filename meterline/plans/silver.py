@@ -33,14 +33,24 @@ def imputed_silver(bronze: DataFrame, means: dict[str, float | None] | None = No
     return features.with_time_features(kept)
 
 
+def read_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw trips of ``tables_dir``.
+
+    The scan is not repartitioned: cleaning and the statistics are light per row, so
+    re-shuffling every raw column costs more than the parallelism it buys; large
+    tables arrive in many splits anyway.
+    """
+    return tables.read_table(spark, tables_dir, tables.TRIPS)
+
+
 def derived_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw trip with the four derived columns, unfiltered."""
-    return features.derive_trip_features(tables.read_table(spark, tables_dir, tables.TRIPS))
+    return features.derive_trip_features(read_trips(spark, tables_dir))
 
 
 def silver_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standard silver rows of the raw trips in ``tables_dir`` (lazy, not written)."""
-    return standard_silver(tables.read_table(spark, tables_dir, tables.TRIPS))
+    return standard_silver(read_trips(spark, tables_dir))
 
 
 def silver_path(spark: SparkSession, tables_dir: str) -> str:

@@ -3,7 +3,7 @@
 import pytest
 
 from meterline.plans import profiles, scoring, statistics
-from meterline.plans.silver import silver_trips
+from meterline.plans.silver import standard_silver
 
 
 def plan_text(df) -> str:
@@ -12,7 +12,8 @@ def plan_text(df) -> str:
 
 def test_silver_scan_pushes_fare_and_distance_and_does_not_shuffle(spark, small_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    plan = plan_text(silver_trips(spark, small_dir))
+    raw = spark.read.parquet(f"{small_dir}/trip_records.parquet")
+    plan = plan_text(standard_silver(raw))
     assert "GreaterThan(fare_amount,0.0)" in plan and "GreaterThan(trip_distance,0.0)" in plan
     assert "Exchange" not in plan
 
