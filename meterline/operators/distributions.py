@@ -125,32 +125,38 @@ def scatter_grid(df: DataFrame, x: str = S.DISTANCE, y: str = S.DURATION, bins:
 def correlation_matrix(df: DataFrame, columns=S.CORRELATION_COLUMNS) -> DataFrame:
     """``(col_a, col_b, r)`` for every ordered pair: Pearson r over rows where both are present.
 
-    One aggregate pass computes, per unordered pair, the covariance and both standard
-    deviations over that pair's complete rows.  r is NULL with fewer than two such
-    rows or a constant column; it is clamped to [-1, 1] against rounding.
+    Each row is laid out once per unordered pair, masked to that pair's complete
+    rows, and one grouped aggregate (covariance and both standard deviations per
+    pair) runs with map-side partial aggregation.  Three aggregates over a pair key
+    stay within generated code, where one wide aggregate of every pair would not.
+    r is NULL with fewer than two complete rows or a constant column, clamped to
+    [-1, 1] against rounding; the diagonal is 1 where defined.
     """
     cols = list(columns)
-    aggs = []
+    pairs = []
     for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            both = F.col(a).isNotNull() & ~F.isnan(F.col(a).cast("double")) & F.col(b).isNotNull() & ~F.isnan(
-                F.col(b).cast("double")
+        for b in cols[i:]:
+            va, vb = F.col(a).cast("double"), F.col(b).cast("double")
+            both = va.isNotNull() & ~F.isnan(va) & vb.isNotNull() & ~F.isnan(vb)
+            pairs.append(
+                F.struct(
+                    F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                    F.when(both, va).alias("x"), F.when(both, vb).alias("y"),
+                )
             )
-            va = F.when(both, F.col(a).cast("double"))
-            vb = F.when(both, F.col(b).cast("double"))
-            r = F.try_divide(F.covar_samp(va, vb), F.stddev_samp(va) * F.stddev_samp(vb))
-            if i == j:
-                r = F.when(F.stddev_samp(va) > 0, F.lit(1.0))
-            clamped = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-            aggs.append(clamped.alias(f"r_{i}_{j}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            rows.append([F.lit(a), F.lit(b), F.col(f"r_{lo}_{hi}")])
-    return reshape.rows_from_columns(wide, rows, ["col_a", "col_b", "r"])
+    long = df.select(F.inline(F.array(*pairs)))
+    stats = long.groupBy("col_a", "col_b").agg(
+        F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")
+    )
+    r = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("sx") > 0, F.lit(1.0))).otherwise(
+        F.when((F.col("sx") > 0) & (F.col("sy") > 0), F.col("cov") / (F.col("sx") * F.col("sy")))
+    )
+    clamped = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    upper = stats.select("col_a", "col_b", clamped.alias("r"))
+    lower = upper.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
+    )
+    return upper.unionByName(lower)
 
 
 SUMMARY_PROBS = (0.25, 0.5, 0.75)
@@ -158,23 +164,24 @@ SUMMARY_NAMES = ("q25", "q50", "q75")
 
 
 def _moments(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per column, in order: count, mean, stddev, min, max of present values."""
-    aggs = []
-    for i, c in enumerate(columns):
-        v = missing.present_double(c)
-        aggs += [
-            F.count(v).cast("bigint").alias(f"c{i}"),
-            F.avg(v).alias(f"m{i}"),
-            F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = [
-        [F.lit(i + 1), F.lit(c), F.col(f"c{i}"), F.col(f"m{i}"), F.col(f"s{i}"), F.col(f"lo{i}"), F.col(f"hi{i}")]
-        for i, c in enumerate(columns)
-    ]
-    return reshape.rows_from_columns(wide, rows, ["_order", "column_name", "count", "mean", "stddev", "min", "max"])
+    """One row per column, in order: count, mean, stddev, min, max of present values.
+
+    Grouped by column over the long layout, so the aggregate stays in generated code
+    however many columns are summarised.
+    """
+    long = reshape.long_values(df, columns)
+    stats = long.groupBy("column_name").agg(
+        F.count("value").cast("bigint").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "_order int, column_name string")
+    return names.join(stats, "column_name", "left").select(
+        "_order", "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        "mean", "stddev", "min", "max",
+    )
 
 
 def _summary_output(moments: DataFrame, quantiles: DataFrame) -> DataFrame:
