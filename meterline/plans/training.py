@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meterline import schema as S
 from meterline.operators import cleaning, modeling, sampling
 from meterline.plans import profiles, reference_sql
-from meterline.plans.silver import imputed_silver, silver_trips, standard_silver
+from meterline.plans.silver import imputed_silver, silver_trips
 from meterline.sources import tables, workspace
 
 SEED = 42

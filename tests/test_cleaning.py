@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterline import schema as S
 from meterline.operators import cleaning, features, profiling
 from meterline.plans import silver as silver_plans
-from trip_rows import PICKUP, trip, trips_frame
+from trip_rows import trip, trips_frame
 
 NAN = float("nan")
 
@@ -46,10 +46,6 @@ def test_derived_columns(boundary):
         assert (row[S.HOUR], row[S.WEEKDAY], row[S.MONTH]) == (8, 1, 1)
 
 
-def _kept(df, name):
-    return sorted(r["case"] for r in df.collect())
-
-
 def test_standard_and_plausible_rules(spark, boundary):
     labelled = boundary.withColumn("i", F.monotonically_increasing_id())
     ids = [r["i"] for r in labelled.orderBy("i").collect()]

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from meterline.operators import requests as req
 from meterline.sources import prediction_log
@@ -111,3 +110,21 @@ def test_invalid_requests_are_not_logged(spark):
         "request_id bigint, trip_distance double, passenger_count int, pickuphour int, prediction double, errors array<string>",
     )
     assert prediction_log.log_rows(scored, "v1.0").count() == 0
+
+
+def test_records_become_requests(spark):
+    from meterline.sources.request_records import requests_frame
+
+    # Made-up requests for the test.
+    df = requests_frame(spark, [(1, {"trip_distance": 2.5, "passenger_count": 1, "pickuphour": 14,
+                                     "dayof_week": 3, "month": 5}), (2, {"month": 5})])
+    rows = {r["request_id"]: r for r in req.validate_requests(df).collect()}
+    assert rows[1]["errors"] == [] and rows[1]["payment_type"] == 1
+    assert rows[2]["errors"] == ["dayof_week", "passenger_count", "pickuphour", "trip_distance"]
+
+
+def test_every_job_name_resolves():
+    from meterline import jobs
+
+    for name in jobs.JOB_NAMES:
+        assert callable(jobs.job(name))

@@ -24,7 +24,7 @@ def _split_into_files(df, folder, parts):
 
 def _feed(spark, parts, source, upto):
     """Copy the first ``upto`` part files into the streamed folder."""
-    for i, p in enumerate(parts[:upto]):
+    for p in parts[:upto]:
         spark.read.parquet(p).coalesce(1).write.mode("append").parquet(source)
 
 
