@@ -6,9 +6,12 @@ as logged too.  Appending is idempotent: rows whose id is already logged anywher
 dropped by a left anti join before writing, so rerunning a job after a stop, or
 replaying a streaming batch, adds nothing twice.
 
-Each append first writes its rows to a staging folder of its own and then copies
-that table into the log, so ``timestamp`` (the logging time) is fixed once and the
-appended rows can be returned exactly as logged.
+Each append first writes its candidate rows to a staging folder of its own, so
+``timestamp`` (the logging time) is fixed once, the candidates can be counted, and
+the appended rows can be returned exactly as logged.  When the candidates are few
+(a streaming micro-batch, a day of requests: at most ``BROADCAST_MAX_IDS``), their
+ids are broadcast and the log is only scanned, probing that small table, instead of
+shuffling every logged id on every append.
 """
 
 from __future__ import annotations
@@ -17,8 +20,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Most candidate rows whose ids are broadcast when checking which are already logged.
+BROADCAST_MAX_IDS = 2_000_000
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -78,10 +85,18 @@ def append_new(
     ``rows`` must hold at most one row per id (one per request).  The anti join
     shuffles the new rows and the log's id column only (the scan reads one column).
     """
-    fresh = rows.join(logged_ids(spark, log_path, prior), "id", "left_anti")
-    staging = f"{staging_root.rstrip('/')}/append-{uuid.uuid4().hex[:12]}"
-    fresh.write.mode("overwrite").parquet(staging)
-    appended = spark.read.schema(LOG_SCHEMA).parquet(staging)
+    run = f"{staging_root.rstrip('/')}/append-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("overwrite").parquet(f"{run}/candidates")
+    candidates = spark.read.schema(LOG_SCHEMA).parquet(f"{run}/candidates")
+    logged = logged_ids(spark, log_path, prior)
+    if candidates.count() <= BROADCAST_MAX_IDS:
+        # The candidate ids are a checked, small table: probe it while scanning the log.
+        already = logged.join(F.broadcast(candidates.select("id")), "id", "left_semi")
+        fresh = candidates.join(F.broadcast(already), "id", "left_anti")
+    else:
+        fresh = candidates.join(logged, "id", "left_anti")
+    fresh.write.mode("overwrite").parquet(f"{run}/appended")
+    appended = spark.read.schema(LOG_SCHEMA).parquet(f"{run}/appended")
     appended.write.mode("append").parquet(log_path)
     return appended
 

@@ -128,3 +128,13 @@ def test_every_job_name_resolves():
 
     for name in jobs.JOB_NAMES:
         assert callable(jobs.job(name))
+
+
+def test_prediction_log_without_broadcast_gives_the_same_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(prediction_log, "BROADCAST_MAX_IDS", 0)
+    prior = f"{scratch}/prior"
+    _log_rows(spark, [1, 2]).write.parquet(prior)
+    log = f"{scratch}/log"
+    first = prediction_log.append_new(spark, _log_rows(spark, [2, 3, 4]), log, f"{scratch}/stage", (prior,))
+    assert sorted(r["id"] for r in first.collect()) == [3, 4]
+    assert prediction_log.append_new(spark, _log_rows(spark, [3, 4]), log, f"{scratch}/stage", (prior,)).count() == 0
