@@ -77,9 +77,30 @@ def field_value(body: Column, name: str) -> Column:
     return F.try_variant_get(body, f"$.{name}", "variant")
 
 
-def is_object(body: Column) -> Column:
-    """True when the parsed body is one JSON object."""
-    return F.coalesce(_kind(body).startswith("OBJECT"), F.lit(False))
+# A JSON string literal, escapes included; blanked out before the structure checks.
+STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+# The text ends with a closing brace, white space after it allowed.
+ENDS_WITH_OBJECT = r"\}\s*\z"
+# A value closing and another opening with only white space between: never valid JSON.
+TWO_VALUES = r"[}\]]\s*[{\[]"
+
+
+def single_value_text(body_text: Column) -> Column:
+    """True unless text follows the first JSON value.
+
+    The parser stops after the first complete value, so ``{"a": 1} xyz`` or two
+    objects in a row would otherwise pass as one object.  With string contents
+    blanked out, the text must end with the closing brace and must not hold a
+    closing bracket followed directly by an opening one.
+    """
+    skeleton = F.regexp_replace(body_text, STRING_LITERAL, '""')
+    return skeleton.rlike(ENDS_WITH_OBJECT) & ~skeleton.rlike(TWO_VALUES)
+
+
+def is_object(body: Column, single: Column | None = None) -> Column:
+    """True when the parsed body is one JSON object (and, given ``single``, nothing follows it)."""
+    obj = F.coalesce(_kind(body).startswith("OBJECT"), F.lit(False))
+    return obj if single is None else obj & F.coalesce(single, F.lit(False))
 
 
 def is_omitted(value: Column, kind: Column | None = None) -> Column:

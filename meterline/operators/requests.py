@@ -21,11 +21,15 @@ def validate_requests(requests: DataFrame, keep=("request_id", "received_at")) -
     ``_``-prefixed stages that later stages read.
     """
     keep = list(keep)
-    parsed = requests.select(*keep, F.try_parse_json("body").alias("_body"))
+    parsed = requests.select(
+        *keep,
+        F.try_parse_json("body").alias("_body"),
+        request_body.single_value_text(F.col("body")).alias("_single"),
+    )
     body = F.col("_body")
     looked_up = parsed.select(
         *keep,
-        request_body.is_object(body).alias("_object"),
+        request_body.is_object(body, F.col("_single")).alias("_object"),
         *[request_body.field_value(body, n).alias(f"_v_{n}") for n in request_body.ALL_FIELDS],
     )
     kinds = looked_up.select(

@@ -54,13 +54,33 @@ def test_field_rules(spark, body, errors, field, value):
     assert row[field] == value
 
 
+def test_braces_inside_strings_are_not_structure(spark):
+    body = GOOD.replace('"month": 5', '"month": 5, "note": "} {\\"x\\": [1]} ]["')
+    assert validate(spark, [body, GOOD + "\n  "])[0]["errors"] == []
+    assert validate(spark, [GOOD + "\n  "])[0]["errors"] == []
+
+
 def test_errors_sorted_and_other_fields_still_filled(spark):
     row = validate(spark, ['{"trip_distance": "x", "passenger_count": 1, "pickuphour": "y", "dayof_week": 2}'])[0]
     assert row["errors"] == ["month", "pickuphour", "trip_distance"]
     assert row["passenger_count"] == 1 and row["dayof_week"] == 2
 
 
-@pytest.mark.parametrize("body", ['{"trip_distance": 2.5, "passen', "[1, 2]", "42", "", "null"])
+@pytest.mark.parametrize(
+    "body",
+    [
+        '{"trip_distance": 2.5, "passen',
+        "[1, 2]",
+        "42",
+        "",
+        "null",
+        GOOD + " xyz",
+        GOOD + ",",
+        GOOD + '{"month": 4}',
+        GOOD + " 5",
+        GOOD + "]",
+    ],
+)
 def test_body_must_be_one_object(spark, body):
     row = validate(spark, [body])[0]
     assert row["errors"] == ["body"]
