@@ -78,7 +78,9 @@ def field_value(body: Column, name: str) -> Column:
 
 
 # A JSON string literal, escapes included; blanked out before the structure checks.
-STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+# Written as an unrolled loop with possessive quantifiers, so long strings are matched
+# by iteration rather than by one level of regex recursion per character.
+STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # The text ends with a closing brace, white space after it allowed.
 ENDS_WITH_OBJECT = r"\}\s*\z"
 # A value closing and another opening with only white space between: never valid JSON.

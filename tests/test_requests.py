@@ -60,6 +60,13 @@ def test_braces_inside_strings_are_not_structure(spark):
     assert validate(spark, [GOOD + "\n  "])[0]["errors"] == []
 
 
+def test_long_free_text_fields_parse(spark):
+    # Made-up free text for the test, several KB with escapes and non-ASCII letters.
+    note = ("ride \\\"north\\\" — 北 ß " * 800)
+    body = GOOD.replace('"month": 5', '"month": 5, "note": "' + note + '"')
+    assert validate(spark, [body])[0]["errors"] == []
+
+
 def test_errors_sorted_and_other_fields_still_filled(spark):
     row = validate(spark, ['{"trip_distance": "x", "passenger_count": 1, "pickuphour": "y", "dayof_week": 2}'])[0]
     assert row["errors"] == ["month", "pickuphour", "trip_distance"]
