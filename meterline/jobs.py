@@ -17,7 +17,7 @@ JOB_NAMES = (
     "bronze_schema_check", "missing_profile", "float_fill_means", "impute_by_type", "deduplicate_trips",
     "duplicate_audit", "derive_trip_features", "anomaly_audit", "filter_plausible_trips", "rejected_trips",
     "cleaning_rule_overlap", "layer_row_counts",
-    "avg_duration_by_hour", "payment_analysis", "prediction_log_by_version", "schema_profile", "summary_stats",
+    "avg_duration_by_hour", "payment_analysis", "zone_duration_report", "prediction_log_by_version", "schema_profile", "summary_stats",
     "summary_stats_approx", "duration_histogram", "duration_density", "distance_duration_grid",
     "correlation_matrix", "box_stats_by_hour", "box_stats_by_hour_approx", "box_stats_overall",
     "iqr_outliers_by_hour", "iqr_outliers_overall", "preview_rows", "sample_trips", "train_test_split",

@@ -8,7 +8,7 @@ across streaming batches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline import schema as S
@@ -60,3 +60,24 @@ def prediction_log_by_version(log: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_at"),
         F.max("timestamp").alias("last_at"),
     )
+
+
+PICKUP_ZONE = "pu_location_id"
+
+
+def zone_duration_report(silver: DataFrame, zone: str = PICKUP_ZONE) -> DataFrame:
+    """``(pu_location_id, trips, avg_duration, trip_share)`` per pickup zone.
+
+    The zone key is heavily skewed (an airport zone holds about a tenth of all
+    trips); the grouped sums are partial aggregates, so each task collapses its own
+    share of a hot zone before the shuffle.  The share divides by the total over the
+    aggregated result, one row per zone.
+    """
+    sums = duration_sums(silver, zone)
+    total = F.sum("trips").over(Window.partitionBy())
+    return sums.select(
+        F.col(zone).cast("bigint").alias(zone),
+        "trips",
+        _rounded_mean().alias("avg_duration"),
+        (F.col("trips") / total).alias("trip_share"),
+    )

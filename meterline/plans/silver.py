@@ -76,7 +76,7 @@ def run_bronze_to_silver(
     bronze = tables.scan_parquet(spark, bronze_path)
     silver = standard_silver(bronze)
     written = tables.write_and_reread(spark, silver, silver_out)
-    serving.publish_table(written, serving_target, max_served)
+    serving.publish_table(written, serving_target, max_served, known_rows=written.count())
     return written
 
 

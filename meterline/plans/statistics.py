@@ -21,6 +21,11 @@ def payment_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.payment_analysis(silver_trips(spark, tables_dir))
 
 
+def zone_duration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, mean duration and share of all trips per pickup zone."""
+    return reports.zone_duration_report(silver_trips(spark, tables_dir))
+
+
 def prediction_log_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume, mean prediction and time range per model version of the prediction log."""
     return reports.prediction_log_by_version(tables.read_table(spark, tables_dir, tables.PREDICTION_LOG))
@@ -132,6 +137,13 @@ FROM (SELECT payment_type, count(*) AS total_trips, sum({_R.HUNDREDTHS_SQL}) AS
       FROM silver GROUP BY payment_type)
 """)
 
+ZONE_TRIPS_SQL = _R.with_silver(f"""
+SELECT pu_location_id, trips, {_R.rounded_mean_sql('h', 'n')} AS avg_duration,
+       trips / sum(trips) OVER () AS trip_share
+FROM (SELECT pu_location_id, count(*) AS trips, sum({_R.HUNDREDTHS_SQL}) AS h, count(duration_minutes) AS n
+      FROM silver GROUP BY pu_location_id)
+""")
+
 LOG_VOLUME_BY_VERSION_SQL = f"""
 SELECT model_version, count(*) AS predictions,
        avg(CASE WHEN NOT {_R.is_nan('predicted_duration')} THEN predicted_duration END) AS avg_predicted,

@@ -79,9 +79,16 @@ def first_rows(df: DataFrame, max_rows: int) -> DataFrame:
     return chosen.select(*df.columns)
 
 
-def publish_table(df: DataFrame, target: ServingTarget, max_rows: int | None = DEFAULT_MAX_ROWS) -> None:
-    """Replace the serving table with at most ``max_rows`` rows of ``df``, NaN as NULL."""
-    rows = df if max_rows is None else first_rows(df, max_rows)
+def publish_table(
+    df: DataFrame, target: ServingTarget, max_rows: int | None = DEFAULT_MAX_ROWS, known_rows: int | None = None
+) -> None:
+    """Replace the serving table with at most ``max_rows`` rows of ``df``, NaN as NULL.
+
+    ``known_rows``, when the caller has it (a written table's count comes from its
+    file footers), lets a table within the cap be published whole.
+    """
+    within_cap = max_rows is None or (known_rows is not None and known_rows <= max_rows)
+    rows = df if within_cap else first_rows(df, max_rows)
     rows = nan_to_null(rows)
     if target.kind == "parquet":
         rows.write.mode("overwrite").parquet(target.location)

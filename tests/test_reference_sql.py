@@ -9,6 +9,7 @@ from meterline.streaming import trips as trip_streams
 CASES = [
     (statistics.avg_duration_by_hour, statistics.HOURLY_MEAN_DURATION_SQL),
     (statistics.payment_analysis, statistics.PAYMENT_TYPE_TRIPS_SQL),
+    (statistics.zone_duration_report, statistics.ZONE_TRIPS_SQL),
     (statistics.prediction_log_by_version, statistics.LOG_VOLUME_BY_VERSION_SQL),
     (statistics.schema_profile, statistics.SILVER_COLUMN_PROFILE_SQL),
     (statistics.summary_stats, statistics.SILVER_SUMMARY_EXACT_SQL),
