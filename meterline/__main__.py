@@ -19,14 +19,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=jobs.JOB_NAMES)
     parser.add_argument("tables_dir", help="folder holding trip_records, eta_requests and prediction_log")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 prints none)")
-    parser.add_argument("--out", help="write the result as Parquet here, replacing it")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"meterline-{args.job}").getOrCreate()
     try:
         result = jobs.job(args.job)(spark, args.tables_dir)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.parquet(args.out)
         if args.show:
             result.show(args.show, truncate=False)
     except Exception as exc:

@@ -7,12 +7,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import schema as S
 from meterline.functions import missing
 from meterline.operators import reshape
+from meterline.sources import versions
 
 FEATURES_VECTOR = "features"
 RAW_VECTOR = "features_raw"
@@ -121,14 +122,22 @@ def regression_metrics(scored: DataFrame, label: str = S.DURATION, prediction: s
     )
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Overwrite the saved model, feature assembly and scaling included."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, root: str) -> str:
+    """Save the model, feature assembly and scaling included, as the new version at ``root``.
 
-
-def load_model(path: str) -> PipelineModel:
-    """Load a saved model; ``ModelNotLoaded`` when none can be read at ``path``."""
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:  # a missing folder surfaces as a JVM error
-        raise ModelNotLoaded(path) from exc
+    The previous model stays on disk; loading takes the newest committed version.
+    """
+    spark = SparkSession.getActiveSession()
+    name, path = versions.new_version(root)
+    model.write().save(path)
+    versions.commit(spark, root, name, path)
+    return path
+
+
+def load_model(root: str) -> PipelineModel:
+    """Load the newest saved model; ``ModelNotLoaded`` when there is none."""
+    spark = SparkSession.getActiveSession()
+    path = versions.latest(spark, root) if spark is not None else None
+    if path is None:
+        raise ModelNotLoaded(root)
+    return PipelineModel.load(path)

@@ -12,12 +12,13 @@ from meterline import schema as S
 from meterline.operators import distributions, features, profiling
 from meterline.plans import silver as silver_plans
 from meterline.plans import training
-from meterline.sources import tables, workspace
+from meterline.sources import tables, versions, workspace
 
 REPORT_SCHEMA = "section string, rows bigint, location string"
 
 
 def run_eda(spark: SparkSession, bronze: DataFrame, out_dir: str, trees: int = training.SCALED_TREES) -> DataFrame:
+    """Writes every section below ``out_dir``, which must be a new folder."""
     derived = features.derive_trip_features(bronze)
     silver = tables.write_and_reread(spark, silver_plans.standard_silver(bronze), f"{out_dir}/silver")
     imputed = tables.write_and_reread(spark, silver_plans.imputed_silver(bronze), f"{out_dir}/silver_imputed")
@@ -41,6 +42,10 @@ def run_eda(spark: SparkSession, bronze: DataFrame, out_dir: str, trees: int = t
 
 
 def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exploration report over ``trip_records``, written below the working folder."""
+    """Exploration report over ``trip_records``: a new report version in the working folder."""
     bronze = tables.read_table(spark, tables_dir, tables.TRIPS)
-    return run_eda(spark, bronze, f"{workspace.workspace_for(spark, tables_dir)}/eda_report")
+    root = f"{workspace.workspace_for(spark, tables_dir)}/eda_report"
+    name, path = versions.new_version(root)
+    index = run_eda(spark, bronze, path)
+    versions.commit(spark, root, name, path)
+    return index

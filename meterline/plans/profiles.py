@@ -75,7 +75,7 @@ def rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     derived = features.with_duration(bronze)
     rejected = cleaning.rejected_by_standard_rule(derived).select(*bronze.columns, *REJECTED_COLUMNS_TAIL)
     out = f"{workspace.workspace_for(spark, tables_dir)}/quarantine/rejected_trips"
-    return tables.write_and_reread(spark, rejected, out)
+    return tables.write_version_and_reread(spark, rejected, out)
 
 
 def eligible_for_quick_model(silver: DataFrame) -> DataFrame:

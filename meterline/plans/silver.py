@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators import cleaning, features, profiling
 from meterline.plans import reference_sql
-from meterline.sources import serving, tables, workspace
+from meterline.sources import serving, tables, versions, workspace
 
 
 def standard_silver(bronze: DataFrame) -> DataFrame:
@@ -68,14 +68,16 @@ def run_bronze_to_silver(
     serving_target: serving.ServingTarget,
     max_served: int | None = serving.DEFAULT_MAX_ROWS,
 ) -> DataFrame:
-    """Scheduled clean: check, derive, filter, write silver (replacing it), publish.
+    """Scheduled clean: check, derive, filter, write silver, publish.
 
-    The serving copy is taken from the silver just written, not recomputed from raw.
-    Returns the written silver table.
+    Silver is written as a new committed version of the table at ``silver_out``,
+    which replaces the previous version for every reader.  The serving copy is
+    taken from the silver just written, not recomputed from raw.  Returns the
+    written silver table.
     """
     bronze = tables.scan_parquet(spark, bronze_path)
     silver = standard_silver(bronze)
-    written = tables.write_and_reread(spark, silver, silver_out)
+    written = tables.write_version_and_reread(spark, silver, silver_out)
     serving.publish_table(written, serving_target, max_served, known_rows=written.count())
     return written
 
@@ -91,10 +93,14 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_silver_imputed(spark: SparkSession, bronze_path: str, out_dir: str) -> DataFrame:
-    """Notebook clean: writes the missing-value profile of the input, then silver."""
+    """Notebook clean: writes the missing-value profile of the input, then silver.
+
+    Both are new committed versions of the tables ``missing_profile`` and
+    ``silver_imputed`` under ``out_dir``.
+    """
     bronze = tables.scan_parquet(spark, bronze_path)
-    tables.write_parquet(profiling.missing_profile(bronze), f"{out_dir}/missing_profile")
-    return tables.write_and_reread(spark, imputed_silver(bronze), f"{out_dir}/silver_imputed")
+    versions.write_version(profiling.missing_profile(bronze), f"{out_dir}/missing_profile")
+    return tables.write_version_and_reread(spark, imputed_silver(bronze), f"{out_dir}/silver_imputed")
 
 
 def silver_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:

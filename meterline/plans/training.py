@@ -18,7 +18,7 @@ from meterline import schema as S
 from meterline.operators import cleaning, modeling, sampling
 from meterline.plans import profiles, reference_sql
 from meterline.plans.silver import imputed_silver, silver_trips
-from meterline.sources import tables, workspace
+from meterline.sources import tables, versions, workspace
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -102,9 +102,9 @@ def train_quick_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_train_quick(silver_trips(spark, tables_dir), quick_model_path(spark, tables_dir))
 
 
-def run_train_scaled(spark: SparkSession, silver_path: str, model_path: str) -> DataFrame:
-    """Standalone trainer: reads silver (an unreadable path raises), fits, saves."""
-    silver = tables.scan_parquet(spark, silver_path)
+def run_train_scaled(spark: SparkSession, silver_root: str, model_path: str) -> DataFrame:
+    """Standalone trainer: reads the current silver (none readable raises), fits, saves."""
+    silver = versions.read_latest(spark, silver_root)
     fitted = fit_scaled(silver)
     metrics = split_metrics(fitted.split, fitted.model)
     modeling.save_model(fitted.model, model_path)

@@ -86,7 +86,7 @@ def append_new(
     shuffles the new rows and the log's id column only (the scan reads one column).
     """
     run = f"{staging_root.rstrip('/')}/append-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").parquet(f"{run}/candidates")
+    rows.write.parquet(f"{run}/candidates")
     candidates = spark.read.schema(LOG_SCHEMA).parquet(f"{run}/candidates")
     logged = logged_ids(spark, log_path, prior)
     if candidates.count() <= BROADCAST_MAX_IDS:
@@ -95,7 +95,7 @@ def append_new(
         fresh = candidates.join(F.broadcast(already), "id", "left_anti")
     else:
         fresh = candidates.join(logged, "id", "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{run}/appended")
+    fresh.write.parquet(f"{run}/appended")
     appended = spark.read.schema(LOG_SCHEMA).parquet(f"{run}/appended")
     appended.write.mode("append").parquet(log_path)
     return appended

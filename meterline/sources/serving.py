@@ -1,6 +1,8 @@
 """The serving table: a capped copy of silver that reports and dashboards read.
 
-Publishing replaces the previous table.  NaN becomes NULL first, since SQL databases
+Publishing replaces the previous table: a Parquet target gets a new committed version
+(``sources.versions``), which readers then see instead of the old one; a JDBC table
+is dropped and recreated.  NaN becomes NULL first, since SQL databases
 reject or mangle it.  The target is a Parquet folder or a JDBC table; either way the
 executors write, nothing passes through the driver.
 
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline import schema as S
+from meterline.sources import versions
 
 DEFAULT_MAX_ROWS = S.SERVING_MAX_ROWS
 
@@ -91,8 +94,9 @@ def publish_table(
     rows = df if within_cap else first_rows(df, max_rows)
     rows = nan_to_null(rows)
     if target.kind == "parquet":
-        rows.write.mode("overwrite").parquet(target.location)
+        versions.write_version(rows, target.location)
     elif target.kind == "jdbc":
+        # The database table is dropped and recreated, as the serving contract asks.
         (
             rows.write.mode("overwrite")
             .option("truncate", "false")
@@ -106,6 +110,6 @@ def publish_table(
 def scan_table(spark: SparkSession, target: ServingTarget, **jdbc_options: str) -> DataFrame:
     """Read the serving table back; JDBC reads can pass partition bounds in the options."""
     if target.kind == "parquet":
-        return spark.read.parquet(target.location)
+        return versions.read_latest(spark, target.location)
     opts = {**target.options, **jdbc_options}
     return spark.read.options(**opts).jdbc(target.location, target.table)

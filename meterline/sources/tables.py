@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.sources import versions
+
 TRIPS = "trip_records"
 REQUESTS = "eta_requests"
 PREDICTION_LOG = "prediction_log"
@@ -26,14 +28,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the table at ``path`` with ``df``; optional partition columns."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new table at ``path``; fails if something is already there."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def write_and_reread(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a table and return the table, so later steps read, not recompute."""
+    """Write ``df`` as a new table and return the table, so later steps read, not recompute."""
     write_parquet(df, path)
     return scan_parquet(spark, path)
+
+
+def write_version_and_reread(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``root`` and return that version."""
+    return scan_parquet(spark, versions.write_version(df, root))

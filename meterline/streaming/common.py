@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from meterline.sources import versions
+
 
 def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files under ``path`` as a stream, with the schema stored in the files.
@@ -39,14 +41,16 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def overwrite_each_batch(path: str):
-    """``foreachBatch`` writer that replaces ``path`` with each batch's full result.
+def version_each_batch(root: str):
+    """``foreachBatch`` writer that commits each batch's full result as a new version.
 
     For aggregates in complete mode, where each batch carries the whole current
-    result; rewriting it is idempotent, so a replayed batch after a restart is harmless.
+    result.  Versions are named by batch number, so readers see the latest batch's
+    result; a batch replayed after a restart commits an equal copy.  Nothing is
+    rewritten or deleted.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        versions.write_version(batch, root, prefix=f"batch{batch_id:012d}")
 
     return write

@@ -1,10 +1,9 @@
 """Streaming scoring of duration requests and exactly-once prediction logging.
 
 - ``start_scoring``: every arriving row (retries included) is validated and scored
-  on its own, with the model loaded once.  Each micro-batch writes its results and
-  its quarantined (invalid) rows into folders named after the batch id, replacing
-  them, so a batch replayed after a restart rewrites the same rows instead of adding
-  copies.
+  on its own, with the model loaded once.  Results and quarantined (invalid) rows
+  go to two folders through Spark's file sink, whose commit log keeps each row
+  exactly once across restarts.
 - ``start_logging``: each micro-batch keeps the earliest row per request id, drops
   ids already logged (in the log or in older history) and appends the rest.  The
   anti join on the log itself makes a replayed batch, a retry hours later or a
@@ -35,19 +34,20 @@ def _score_rows(model, batch: DataFrame) -> DataFrame:
 def start_scoring(
     spark: SparkSession, source_path: str, model_path: str, out_dir: str, checkpoint: str,
     available_now: bool = True, processing_time: str | None = None, max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
+    """Two queries over the same stream: scored results, and the invalid rows with errors."""
     model = modeling.load_model(model_path)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        scored = _score_rows(model, batch).select(*RESULT_COLUMNS)
-        path = f"{out_dir}/results/batch={batch_id}"
-        scored.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        written.filter(F.size("errors") > 0).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-
     stream = common.stream_parquet(spark, source_path, max_files_per_trigger)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return common.with_trigger(writer, available_now, processing_time).start()
+    scored = _score_rows(model, stream).select(*RESULT_COLUMNS)
+    invalid = req.validate_requests(stream).filter(F.size("errors") > 0)
+    queries = []
+    for name, frame in (("results", scored), ("quarantine", invalid)):
+        writer = (
+            frame.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", f"{checkpoint}/{name}").option("path", f"{out_dir}/{name}")
+        )
+        queries.append(common.with_trigger(writer, available_now, processing_time).start())
+    return queries
 
 
 def read_scoring_results(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_path = training.ensure_quick_model(spark, tables_dir)
     run = workspace.new_run_dir(spark, tables_dir, "score_requests_stream")
     source = tables.table_path(tables_dir, tables.REQUESTS)
-    common.run_to_end(start_scoring(spark, source, model_path, run, f"{run}/checkpoint"))
+    for query in start_scoring(spark, source, model_path, run, f"{run}/checkpoint"):
+        common.run_to_end(query)
     return read_scoring_results(spark, run)
 
 

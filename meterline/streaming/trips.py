@@ -7,7 +7,8 @@
   running aggregates with their state in the checkpoint.  They keep integer sums
   of hundredths and counts per group (a bounded number of groups: 24 hours, a few
   payment codes, one audit row), so no watermark is needed and a late trip still
-  counts toward its group.  Each batch rewrites the small result table.
+  counts toward its group.  Each batch commits the small result table as a new
+  version (``sources.versions``).
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from meterline import schema as S
 from meterline.functions import rules
 from meterline.operators import features, reports
 from meterline.plans import silver as silver_plans
-from meterline.sources import tables, workspace
+from meterline.sources import tables, versions, workspace
 from meterline.streaming import common
 
 
@@ -48,7 +49,7 @@ def _start_aggregate(
     writer = (
         aggregate(stream).writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(common.overwrite_each_batch(result_path))
+        .foreachBatch(common.version_each_batch(result_path))
     )
     return common.with_trigger(writer, available_now, processing_time).start()
 
@@ -87,15 +88,15 @@ def start_anomaly_audit(spark, source_path, result_path, checkpoint, available_n
 
 
 def read_hourly_report(spark: SparkSession, result_path: str) -> DataFrame:
-    return reports.hourly_report_from_sums(spark.read.parquet(result_path))
+    return reports.hourly_report_from_sums(versions.read_latest(spark, result_path))
 
 
 def read_payment_report(spark: SparkSession, result_path: str) -> DataFrame:
-    return reports.payment_report_from_sums(spark.read.parquet(result_path))
+    return reports.payment_report_from_sums(versions.read_latest(spark, result_path))
 
 
 def read_anomaly_audit(spark: SparkSession, result_path: str) -> DataFrame:
-    counts = spark.read.parquet(result_path)
+    counts = versions.read_latest(spark, result_path)
     return counts.select(
         "rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).cast("bigint").alias("rows_removed")
     )

@@ -1,12 +1,10 @@
 """Whole jobs over the small table set: refresh reruns, idempotent cleaning, publishing."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from meterline.operators import cleaning, features, modeling
 from meterline.plans import profiles, refresh, silver
-from meterline.sources import serving, tables
+from meterline.sources import serving, tables, versions
 
 
 def test_refresh_replaces_every_output(spark, small_dir, scratch):
@@ -21,7 +19,7 @@ def test_refresh_replaces_every_output(spark, small_dir, scratch):
     assert first["r2"] > 0
     second = refresh.run_refresh(*args, max_served=100).first()
     assert second["silver_rows"] == silver_rows and second["served_rows"] == first["served_rows"]
-    assert spark.read.parquet(f"{scratch}/silver").count() == silver_rows
+    assert versions.read_latest(spark, f"{scratch}/silver").count() == silver_rows
     assert serving.scan_table(spark, target).count() == first["served_rows"]
     assert modeling.load_model(f"{scratch}/model") is not None
 
@@ -30,14 +28,14 @@ def test_failed_refresh_keeps_previous_model(spark, small_dir, scratch):
     target = serving.ServingTarget.parquet(f"{scratch}/serving")
     model = f"{scratch}/model"
     refresh.run_refresh(spark, tables.table_path(small_dir, tables.TRIPS), f"{scratch}/silver", target, model)
-    stamp = os.path.getmtime(f"{model}/metadata")
+    current = versions.latest(spark, model)
     try:
         refresh.run_refresh(spark, f"{scratch}/missing", f"{scratch}/silver2", target, model)
     except Exception:
         pass
     else:
         raise AssertionError("a refresh of a missing input must fail")
-    assert os.path.getmtime(f"{model}/metadata") == stamp
+    assert versions.latest(spark, model) == current
 
 
 def test_standard_clean_is_idempotent(spark, odd_dir):

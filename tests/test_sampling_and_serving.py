@@ -72,3 +72,17 @@ def test_publish_replaces_and_turns_nan_to_null(spark, scratch):
     serving.publish_table(df, target, None)
     full = {r["id"]: r["v"] for r in serving.scan_table(spark, target).collect()}
     assert full == {1: None, 2: 3.0, 3: None}
+
+
+def test_versions_replace_without_removing(spark, scratch):
+    from meterline.sources import versions
+
+    root = f"{scratch}/table"
+    assert versions.latest(spark, root) is None
+    first = versions.write_version(spark.range(3), root)
+    second = versions.write_version(spark.range(5), root)
+    assert versions.read_latest(spark, root).count() == 5
+    assert spark.read.parquet(first).count() == 3 and second != first
+    name, orphan = versions.new_version(root)
+    spark.range(9).write.parquet(orphan)  # written but never committed
+    assert versions.latest(spark, root) == second

@@ -74,7 +74,8 @@ def test_request_streams_score_every_row_and_log_each_id_once(spark, small_dir,
     log = f"{scratch}/log"
 
     def run_both():
-        common.run_to_end(request_streams.start_scoring(spark, source, model_path, f"{scratch}/scored", f"{scratch}/c1"))
+        for query in request_streams.start_scoring(spark, source, model_path, f"{scratch}/scored", f"{scratch}/c1"):
+            common.run_to_end(query)
         common.run_to_end(request_streams.start_logging(spark, source, model_path, log, f"{scratch}/stage", f"{scratch}/c2", prior))
 
     run_both()
@@ -82,6 +83,8 @@ def test_request_streams_score_every_row_and_log_each_id_once(spark, small_dir,
     run_both()
     scored = request_streams.read_scoring_results(spark, f"{scratch}/scored")
     assert scored.count() == 2 * requests.count()
+    quarantined = spark.read.parquet(f"{scratch}/scored/quarantine")
+    assert quarantined.count() == scored.filter(F.size("errors") > 0).count()
     logged = prediction_log.read_log(spark, log)
     assert logged.count() == logged.select("id").distinct().count()
     batch_rows = scoring.run_append_prediction_log(
