@@ -116,3 +116,26 @@ def test_batch_scoring_estimates_and_errors(spark, small_dir, scratch):
     again = scoring.run_score_batch(spark, requests, model_path, f"{scratch}/run2", f"{scratch}/log", prior)
     assert again.count() == len(rows)
     assert spark.read.parquet(f"{scratch}/log").count() == logged
+
+
+def test_scaled_trainer_scales_with_train_statistics(spark, small_dir):
+    silver = silver_trips(spark, small_dir)
+    fitted = training.fit_scaled(silver, trees=10)
+    train = fitted.split.filter(F.col("split") == "train")
+    scaler = fitted.model.stages[1]
+    means = train.agg(*[F.avg(c) for c in S.SCALED_FEATURES]).first()
+    stds = train.agg(*[F.stddev_samp(c) for c in S.SCALED_FEATURES]).first()
+    assert np.allclose(scaler.mean.toArray(), list(means), rtol=1e-9)
+    assert np.allclose(scaler.std.toArray(), list(stds), rtol=1e-9)
+    eligible, train_rows, test_rows, rmse, r2 = training.split_metrics(fitted.split, fitted.model)
+    assert train_rows + test_rows == eligible and r2 > 0
+
+
+def test_model_comparison_shares_one_split(spark, small_dir):
+    from meterline.plans.silver import imputed_silver
+    from meterline.sources import tables
+
+    rows = {r["model"]: r for r in training.run_compare(imputed_silver(tables.read_table(spark, small_dir, tables.TRIPS)), trees=10).collect()}
+    assert rows["linear"]["test_rows"] == rows["boosted"]["test_rows"] > 0
+    assert rows["linear"]["train_r2"] >= 0 and rows["boosted"]["train_r2"] is None
+    assert rows["boosted"]["r2"] > 0

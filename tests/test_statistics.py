@@ -161,3 +161,22 @@ def test_ranking_spread_over_range_partitions_matches_one_task(spark):
     low_one = order_stats.lower_quantiles(vc, ["g"], (0.25, 0.5, 0.75), names).collect()
     low_spread = order_stats.lower_quantiles(vc, ["g"], (0.25, 0.5, 0.75), names, max_values_per_task=50).collect()
     assert sorted(low_one) == sorted(low_spread)
+
+
+def test_approx_summary_quartiles_within_rank_bounds(spark, medium_dir):
+    from meterline.plans.silver import silver_trips
+
+    silver = silver_trips(spark, medium_dir)
+    approx = {r["column_name"]: r for r in distributions.summary_stats_approx(silver).collect()}
+    exact = {r["column_name"]: r for r in distributions.summary_stats(silver).collect()}
+    for name, row in approx.items():
+        values = np.sort(np.array([r[0] for r in silver.select(name).collect() if r[0] is not None and not math.isnan(r[0])], dtype=float))
+        n = len(values)
+        assert row["count"] == exact[name]["count"] == n
+        assert row["min"] == exact[name]["min"] and row["max"] == exact[name]["max"]
+        for p, col in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            lo_rank = np.searchsorted(values, row[col], side="left") + 1
+            hi_rank = np.searchsorted(values, row[col], side="right")
+            target = p * n
+            slack = 0.001 * n + 1
+            assert lo_rank <= target + slack and hi_rank >= target - slack, (name, col)
