@@ -96,7 +96,7 @@ def publish_table(
     if target.kind == "parquet":
         versions.write_version(rows, target.location)
     elif target.kind == "jdbc":
-        # The database table is dropped and recreated, as the serving contract asks.
+        # The database table is dropped and recreated, so a rerun never adds to it.
         (
             rows.write.mode("overwrite")
             .option("truncate", "false")
