@@ -192,13 +192,19 @@ def _summary_output(moments: DataFrame, quantiles: DataFrame) -> DataFrame:
 
 
 def summary_stats(df: DataFrame, columns=S.SUMMARY_COLUMNS) -> DataFrame:
-    """Typed summary per column with exact lower quartiles (1, 2, 3, 4 give 1, 2, 3)."""
+    """Typed summary per column with exact lower quartiles (1, 2, 3, 4 give 1, 2, 3).
+
+    One scan: the long layout is reduced to value counts (pre-aggregated before the
+    shuffle), and one aggregate over the ranked counts gives every statistic.
+    """
     cols = list(columns)
-    vc = order_stats.value_counts(
-        reshape.long_values(df, cols), F.col("value"), ["column_name"]
+    vc = order_stats.value_counts(reshape.long_values(df, cols), F.col("value"), ["column_name"])
+    stats = order_stats.lower_quantiles(vc, ["column_name"], SUMMARY_PROBS, SUMMARY_NAMES, with_moments=True)
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "_order int, column_name string")
+    return names.join(stats, "column_name", "left").orderBy("_order").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        "mean", "stddev", "min", *SUMMARY_NAMES, "max",
     )
-    quantiles = order_stats.lower_quantiles(vc, ["column_name"], SUMMARY_PROBS, SUMMARY_NAMES)
-    return _summary_output(_moments(df, cols), quantiles)
 
 
 def summary_stats_approx(df: DataFrame, columns=S.SUMMARY_COLUMNS, accuracy: int = 10000) -> DataFrame:

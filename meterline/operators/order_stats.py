@@ -46,6 +46,7 @@ def _ranked_in_one_task(vc: DataFrame, group_cols: list[str]) -> DataFrame:
         vc.withColumn("cum_hi", F.sum("cnt").over(running))
         .withColumn("cum_lo", F.col("cum_hi") - F.col("cnt"))
         .withColumn("n", F.sum("cnt").over(whole))
+        .withColumn("weighted_sum", F.sum(F.col("value") * F.col("cnt")).over(whole))
     )
 
 
@@ -64,13 +65,16 @@ def _ranked_across_tasks(vc: DataFrame, group_cols: list[str], parts: int) -> Da
         .withColumn(pid, F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    totals = ordered.groupBy(pid, *group_cols).agg(F.sum("cnt").alias("_part_total"))
+    totals = ordered.groupBy(pid, *group_cols).agg(
+        F.sum("cnt").alias("_part_total"), F.sum(F.col("value") * F.col("cnt")).alias("_part_weighted")
+    )
     before = Window.partitionBy(*group_cols).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         pid,
         *group_cols,
         F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset"),
         F.sum("_part_total").over(Window.partitionBy(*group_cols)).alias("n"),
+        F.sum("_part_weighted").over(Window.partitionBy(*group_cols)).alias("weighted_sum"),
     )
     local = Window.partitionBy(pid, *group_cols).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     with_local = ordered.withColumn("_local", F.sum("cnt").over(local))
@@ -83,11 +87,13 @@ def _ranked_across_tasks(vc: DataFrame, group_cols: list[str], parts: int) -> Da
         (F.col("_offset") + F.col("_local")).alias("cum_hi"),
         (F.col("_offset") + F.col("_local") - F.col("cnt")).alias("cum_lo"),
         "n",
+        "weighted_sum",
     )
 
 
 def _ranked(vc: DataFrame, group_cols: list[str], max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
-    """``vc`` plus ``cum_lo`` / ``cum_hi`` (values below / at or below) and group size ``n``.
+    """``vc`` plus ``cum_lo`` / ``cum_hi`` (values below / at or below), group size ``n``
+    and the group's ``weighted_sum`` (sum of value x count).
 
     The largest group's number of distinct values is checked first; up to
     ``max_values_per_task`` a group is ranked by one window in one task, beyond it
@@ -133,16 +139,35 @@ def interpolated_quantiles(
 
 
 def lower_quantiles(
-    vc: DataFrame, group_cols: list[str], probs, names, max_values_per_task: int = MAX_VALUES_PER_TASK
+    vc: DataFrame, group_cols: list[str], probs, names, max_values_per_task: int = MAX_VALUES_PER_TASK,
+    with_moments: bool = False,
 ) -> DataFrame:
-    """``(group..., <name>...)``: smallest value with at least p n values at or below it."""
+    """``(group..., <name>...)``: smallest value with at least p n values at or below it.
+
+    With ``with_moments`` the same aggregate also gives ``count``, ``mean``, sample
+    ``stddev`` (two-pass: squared deviations from the group mean), ``min`` and ``max``.
+    """
     ranked = _ranked(vc, group_cols, max_values_per_task)
-    return ranked.groupBy(*group_cols).agg(
-        *[
-            F.min(F.when(F.col("cum_hi") >= F.col("n") * F.lit(p), F.col("value"))).alias(name)
-            for p, name in zip(probs, names)
+    aggs = [
+        F.min(F.when(F.col("cum_hi") >= F.col("n") * F.lit(p), F.col("value"))).alias(name)
+        for p, name in zip(probs, names)
+    ]
+    if with_moments:
+        mean = F.col("weighted_sum") / F.col("n")
+        deviation = F.col("value") - mean
+        aggs += [
+            F.first("n").cast("bigint").alias("count"),
+            F.first(mean).alias("mean"),
+            F.sum(F.col("cnt") * deviation * deviation).alias("_squares"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
         ]
-    )
+    out = ranked.groupBy(*group_cols).agg(*aggs)
+    if with_moments:
+        out = out.withColumn(
+            "stddev", F.when(F.col("count") > 1, F.sqrt(F.col("_squares") / (F.col("count") - 1)))
+        ).drop("_squares")
+    return out
 
 
 def fences(quartiles: DataFrame, k: float = WHISKER) -> DataFrame:
