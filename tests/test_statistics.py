@@ -180,3 +180,23 @@ def test_approx_summary_quartiles_within_rank_bounds(spark, medium_dir):
             target = p * n
             slack = 0.001 * n + 1
             assert lo_rank <= target + slack and hi_rank >= target - slack, (name, col)
+
+
+def test_exact_rounding_against_decimal_arithmetic(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = np.random.default_rng(5)
+    cases = []
+    for _ in range(2000):
+        n = int(rng.choice([1, 2, 3, 7, 20, 1000, 123457, 10**9]))
+        mean_hundredths = int(rng.integers(-30000, 30000))
+        total = mean_hundredths * n + int(rng.integers(-n, n + 1))
+        cases.append((total, n))
+    cases += [(25, 1), (-25, 1), (35, 1), (15, 2), (-15, 2), (5 * 20001, 20001 * 10)]
+    df = spark.createDataFrame(cases, "h long, n long")
+    got = df.select(
+        "h", "n", rounding.rounded_mean_from_hundredths(F.col("h").cast("decimal(38,0)"), F.col("n"), 1).alias("r")
+    ).collect()
+    for row in got:
+        exact = (Decimal(row["h"]) / Decimal(100) / Decimal(row["n"])).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+        assert row["r"] == float(exact), (row["h"], row["n"], row["r"], exact)
