@@ -93,26 +93,17 @@ def request_error_counts(validated: DataFrame) -> DataFrame:
 def predict_requests(model: PipelineModel, validated: DataFrame, features=S.QUICK_FEATURES) -> DataFrame:
     """Adds ``prediction`` (unrounded) for valid rows; NULL where ``errors`` is not empty.
 
-    Invalid rows get placeholder zeros for the assembler so every row passes through
-    one model call; their prediction is then discarded.  No shuffle.
+    The saved model reads the features by name and rejects NULLs, so invalid rows get
+    zeros for the model call and their fields and prediction are NULL again after it.
+    Valid rows have every feature, so their values pass through unchanged.  One model
+    call for all rows, no shuffle.
     """
     valid = F.size("errors") == 0
-    model_input = validated.withColumns(
-        {f"_in_{c}": F.when(valid, F.col(c)).otherwise(F.lit(0)).cast("double") for c in features}
-    )
-    renamed = model_input.select(
-        *validated.columns, *[F.col(f"_in_{c}").alias(f"_feature_{i}") for i, c in enumerate(features)]
-    )
-    # The saved model reads the features under their own names.
-    scored_in = renamed.select(
-        *[F.col(c).alias(f"_keep_{c}") for c in validated.columns],
-        *[F.col(f"_feature_{i}").alias(c) for i, c in enumerate(features)],
-    )
-    scored = model.transform(scored_in)
-    return scored.select(
-        *[F.col(f"_keep_{c}").alias(c) for c in validated.columns],
-        F.when(F.size(F.col("_keep_errors")) == 0, F.col("prediction")).alias("prediction"),
-    )
+    types = dict(validated.dtypes)
+    filled = validated.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(types[c])) for c in features})
+    scored = model.transform(filled)
+    restored = scored.withColumns({c: F.when(valid, F.col(c)) for c in features})
+    return restored.select(*validated.columns, F.when(valid, F.col("prediction")).alias("prediction"))
 
 
 def estimates(predicted: DataFrame) -> DataFrame:
