@@ -41,6 +41,19 @@ def rejected_by_standard_rule(df: DataFrame) -> DataFrame:
     return df.filter(~rules.flag(rules.standard_rule())).withColumn("reasons", rules.standard_rule_reasons())
 
 
+def profile_and_means(df: DataFrame) -> tuple[dict[str, int], dict[str, float | None]]:
+    """Missing counts of every column and fill means of floating ones, from one scan."""
+    fields = df.schema.fields
+    floats = [f for f in fields if missing.is_floating(f)]
+    row = df.agg(
+        *[missing.count_missing(f).alias(f"m{i}") for i, f in enumerate(fields)],
+        *[F.avg(missing.present_value(f)).alias(f"a{i}") for i, f in enumerate(floats)],
+    ).first()
+    counts = {f.name: row[f"m{i}"] for i, f in enumerate(fields)}
+    means = {f.name: row[f"a{i}"] for i, f in enumerate(floats)}
+    return counts, means
+
+
 def fill_means(df: DataFrame) -> dict[str, float | None]:
     """Mean of the present (non-NULL, non-NaN) values of each floating column.
 

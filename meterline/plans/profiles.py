@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from meterline import schema as S
+from meterline.functions import missing, rules
 from meterline.operators import cleaning, features, profiling
 from meterline.plans import reference_sql
 from meterline.plans import silver as silver_plans
@@ -84,16 +87,35 @@ def eligible_for_quick_model(silver: DataFrame) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows in raw trips, both silver recipes and the scheduled trainer's eligible rows."""
+    """Rows in raw trips, both silver recipes and the scheduled trainer's eligible rows.
+
+    Raw, silver and eligible rows are counted in one pass over the derived trips
+    (silver is raw filtered by the standard rule, eligible is silver with a positive
+    duration and nothing missing); the imputed recipe needs its own fill and
+    deduplication.
+    """
     bronze = _bronze(spark, tables_dir)
-    silver = silver_plans.standard_silver(bronze)
-    imputed = silver_plans.imputed_silver(bronze)
-    return (
-        profiling.row_count(bronze, "bronze")
-        .unionByName(profiling.row_count(silver, "silver"))
-        .unionByName(profiling.row_count(imputed, "silver_imputed"))
-        .unionByName(profiling.row_count(eligible_for_quick_model(silver), "eligible"))
+    derived = features.derive_trip_features(profiling.require_bronze_columns(bronze))
+    kept = rules.flag(rules.standard_rule())
+    complete = F.lit(True)
+    for field in derived.schema.fields:
+        complete = complete & missing.is_present(field)
+    eligible = kept & rules.flag(rules.positive_duration_rule()) & complete
+    one_pass = derived.agg(
+        F.count(F.lit(1)).cast("bigint").alias("bronze"),
+        F.count_if(kept).cast("bigint").alias("silver"),
+        F.count_if(eligible).cast("bigint").alias("eligible"),
+    )
+    layers = one_pass.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(name).alias("layer"), F.col(name).alias("rows")) for name in ("bronze", "silver")]
+            )
+        )
     )
+    imputed = profiling.row_count(silver_plans.imputed_silver(bronze), "silver_imputed")
+    tail = one_pass.select(F.lit("eligible").alias("layer"), F.col("eligible").alias("rows"))
+    return layers.unionByName(imputed).unionByName(tail)
 
 
 # DuckDB SQL stating the results above, over the view trip_records.

@@ -99,8 +99,11 @@ def run_silver_imputed(spark: SparkSession, bronze_path: str, out_dir: str) -> D
     ``silver_imputed`` under ``out_dir``.
     """
     bronze = tables.scan_parquet(spark, bronze_path)
-    versions.write_version(profiling.missing_profile(bronze), f"{out_dir}/missing_profile")
-    return tables.write_version_and_reread(spark, imputed_silver(bronze), f"{out_dir}/silver_imputed")
+    # One scan gives both the profile to write and the means to fill with.
+    counts, means = cleaning.profile_and_means(bronze)
+    profile = spark.createDataFrame([tuple(counts.values())], ", ".join(f"`{c}` bigint" for c in counts))
+    versions.write_version(profile, f"{out_dir}/missing_profile")
+    return tables.write_version_and_reread(spark, imputed_silver(bronze, means), f"{out_dir}/silver_imputed")
 
 
 def silver_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
