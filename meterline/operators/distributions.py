@@ -1,8 +1,9 @@
 """The numbers behind the exploration plots, computed on Spark over whole tables.
 
-Histograms, the 2-D grid and the density first take one single-row aggregate
-(count, extremes, spread); that row is the only thing collected to the driver.  The
-second pass bins rows with built-in expressions and a grouped count.
+Histograms, the 2-D grid and the density first take single-row aggregates (count,
+extremes, spread); those rows are the only things collected to the driver.  The
+histogram and the density read the rows once, into value counts, and bin those; the
+grid bins the rows in a second pass.
 """
 
 from __future__ import annotations
@@ -32,26 +33,34 @@ def _bin(value: Column, lo: float, width: float, bins: int) -> Column:
     return F.least(raw, F.lit(bins)).cast("int")
 
 
+def _value_counts_of(df: DataFrame, column: str) -> DataFrame:
+    """``(v, cnt)`` of the column's present values; one scan, pre-aggregated before the shuffle.
+
+    Kept in memory (spilling to disk) because the statistics and the bins both read it;
+    it has one row per distinct value, not per trip.
+    """
+    values = df.select(missing.present_double(column).alias("v")).filter(F.col("v").isNotNull())
+    return values.groupBy("v").agg(F.count(F.lit(1)).alias("cnt")).persist()
+
+
 def histogram(df: DataFrame, column: str = S.DURATION, bins: int = 50) -> DataFrame:
     """``(bin, lo, hi, trips)`` over ``bins`` equal widths from minimum to maximum.
 
     Empty bins are included; a constant column gives one bin; no values, no rows.
-    NULL and NaN values are skipped.
+    NULL and NaN values are skipped.  The rows are read once, into value counts.
     """
-    values = df.select(missing.present_double(column).alias("v")).filter(F.col("v").isNotNull())
-    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count("v").alias("n")).first()
+    vc = _value_counts_of(df, column)
+    stats = vc.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("cnt").alias("n")).first()
     spark = df.sparkSession
     schema = "bin int, lo double, hi double, trips bigint"
-    if stats["n"] == 0:
+    if not stats["n"]:
         return spark.createDataFrame([], schema)
     lo0, hi0 = stats["lo"], stats["hi"]
     if lo0 == hi0:
-        return values.agg(F.count(F.lit(1)).cast("bigint").alias("trips")).select(
-            F.lit(1).alias("bin"), F.lit(lo0).alias("lo"), F.lit(hi0).alias("hi"), "trips"
-        )
+        return spark.createDataFrame([(1, lo0, hi0, int(stats["n"]))], schema)
     width = (hi0 - lo0) / bins
-    counts = values.groupBy(_bin(F.col("v"), lo0, width, bins).alias("bin")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("trips")
+    counts = vc.groupBy(_bin(F.col("v"), lo0, width, bins).alias("bin")).agg(
+        F.sum("cnt").cast("bigint").alias("trips")
     )
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return all_bins.join(counts, "bin", "left").select(
@@ -69,26 +78,34 @@ def density(df: DataFrame, column: str = S.DURATION, points: int = 200) -> DataF
     min - 3h to max + 3h.  Each distinct value adds ``cnt`` kernel terms only to the
     grid points within ``KERNEL_REACH`` bandwidths, beyond which a term is exactly
     zero, so the work is a bounded fan-out per value rather than values x points.
-    No rows when n < 2 or s = 0.
+    The rows are read once, into value counts; the spread is the two-pass sum of
+    squared deviations over them.  No rows when n < 2 or s = 0.
     """
-    values = df.select(missing.present_double(column).alias("v")).filter(F.col("v").isNotNull())
-    stats = values.agg(
-        F.count("v").alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")
+    vc = _value_counts_of(df, column)
+    first = vc.agg(
+        F.sum("cnt").alias("n"), (F.sum(F.col("v") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
+        F.min("v").alias("lo"), F.max("v").alias("hi"),
     ).first()
     spark = df.sparkSession
-    n, s = stats["n"], stats["s"]
-    if n < 2 or s is None or s == 0 or points < 2:
-        return spark.createDataFrame([], "point int, x double, density double")
+    empty = spark.createDataFrame([], "point int, x double, density double")
+    n = first["n"] or 0
+    if n < 2 or points < 2:
+        return empty
+    squares = vc.agg(F.sum(F.col("cnt") * (F.col("v") - F.lit(first["mean"])) ** 2)).first()[0]
+    s = math.sqrt(squares / (n - 1))
+    if s == 0:
+        return empty
     h = s * n ** (-0.2)
-    lo = stats["lo"] - 3 * h
-    hi = stats["hi"] + 3 * h
+    lo = first["lo"] - 3 * h
+    hi = first["hi"] + 3 * h
     step = (hi - lo) / (points - 1)
     norm = n * h * math.sqrt(2 * math.pi)
 
-    vc = values.groupBy("v").agg(F.count(F.lit(1)).alias("cnt"))
-    first = F.greatest(F.lit(1), (F.ceil((F.col("v") - F.lit(KERNEL_REACH * h) - F.lit(lo)) / F.lit(step)) + 1).cast("int"))
-    last = F.least(F.lit(points), (F.floor((F.col("v") + F.lit(KERNEL_REACH * h) - F.lit(lo)) / F.lit(step)) + 1).cast("int"))
-    near = vc.filter(first <= last).select("v", "cnt", F.explode(F.sequence(first, last)).alias("point"))
+    first_point = F.greatest(F.lit(1), (F.ceil((F.col("v") - F.lit(KERNEL_REACH * h) - F.lit(lo)) / F.lit(step)) + 1).cast("int"))
+    last_point = F.least(F.lit(points), (F.floor((F.col("v") + F.lit(KERNEL_REACH * h) - F.lit(lo)) / F.lit(step)) + 1).cast("int"))
+    near = vc.filter(first_point <= last_point).select(
+        "v", "cnt", F.explode(F.sequence(first_point, last_point)).alias("point")
+    )
     x = F.lit(lo) + (F.col("point") - 1) * F.lit(step)
     z = (x - F.col("v")) / F.lit(h)
     sums = near.groupBy("point").agg(F.sum(F.col("cnt") * F.exp(F.lit(-0.5) * z * z)).alias("mass"))
