@@ -20,9 +20,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", help="folder holding trip_records, eta_requests and prediction_log")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 prints none)")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"meterline-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"meterline-{args.job}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     try:
         result = jobs.job(args.job)(spark, args.tables_dir)
         if args.out:
