@@ -86,3 +86,18 @@ def test_versions_replace_without_removing(spark, scratch):
     name, orphan = versions.new_version(root)
     spark.range(9).write.parquet(orphan)  # written but never committed
     assert versions.latest(spark, root) == second
+
+
+def test_keyed_sample_and_split_ignore_partitioning(spark):
+    a = rows_frame(spark, 20000, parts=3)
+    b = rows_frame(spark, 20000, parts=11)
+    ka = {r["id"] for r in sampling.sample_rows(a, 0.5, 42, key="id").collect()}
+    kb = {r["id"] for r in sampling.sample_rows(b, 0.5, 42, key="id").collect()}
+    assert ka == kb and abs(len(ka) - 10000) <= 2 * math.sqrt(20000) + 1
+    sa = {r["id"]: r["split"] for r in sampling.with_split(a, 0.2, 42, key="id").collect()}
+    sb = {r["id"]: r["split"] for r in sampling.with_split(b, 0.2, 42, key="id").collect()}
+    assert sa == sb
+    test_ids = {i for i, s in sa.items() if s == "test"}
+    assert abs(len(test_ids) - 4000) <= 2 * math.sqrt(20000) + 1
+    overlap = len(test_ids & ka) / len(test_ids)
+    assert 0.4 < overlap < 0.6  # different salts: the sample is not aligned with the split
