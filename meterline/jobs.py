@@ -24,7 +24,8 @@ JOB_NAMES = (
     "feature_scaler_stats", "standardize_features",
     "train_quick_model", "train_scaled_model", "compare_linear_boosted", "linear_fit", "assemble_training_rows",
     "evaluate_saved_model", "eda_report",
-    "validate_requests", "unique_requests", "request_error_counts", "score_requests_batch",
+    "validate_requests", "unique_requests", "request_error_counts", "request_arrivals_by_hour",
+    "score_requests_batch",
     "append_prediction_log",
     "silver_stream_ingest", "hourly_report_stream", "payment_report_stream", "anomaly_audit_stream",
     "score_requests_stream", "prediction_log_stream",

@@ -109,3 +109,35 @@ def predict_requests(model: PipelineModel, validated: DataFrame, features=S.QUIC
 def estimates(predicted: DataFrame) -> DataFrame:
     """Adds ``estimated_duration``: the prediction half-up to 2 decimals, NULL if invalid."""
     return predicted.withColumn("estimated_duration", F.round(F.col("prediction"), 2))
+
+
+def arrival_hour(ts: str = "received_at"):
+    """The UTC hour an instant falls in, as an instant; the session time zone plays no part."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / F.lit(3600)) * F.lit(3600))
+
+
+def arrivals_by_hour(requests: DataFrame) -> DataFrame:
+    """``(arrival_hour, received, requests, resent, invalid)`` per UTC hour of arrival.
+
+    ``received`` counts rows; ``requests`` the request ids first received in that
+    hour; ``resent`` the rows that repeat an id already received (retries and
+    resends, ``received - requests``); ``invalid`` the first arrivals whose body
+    fails validation.  Both sides are grouped aggregates with partial steps, one row
+    per hour, joined on the hour.
+    """
+    received = requests.groupBy(arrival_hour().alias("arrival_hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("received")
+    )
+    firsts = validate_requests(first_arrivals(requests)).groupBy(arrival_hour().alias("arrival_hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.count_if(F.size("errors") > 0).cast("bigint").alias("invalid"),
+    )
+    joined = received.join(firsts, "arrival_hour", "left")
+    requests_col = F.coalesce(F.col("requests"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "arrival_hour",
+        "received",
+        requests_col.alias("requests"),
+        (F.col("received") - requests_col).cast("bigint").alias("resent"),
+        F.coalesce(F.col("invalid"), F.lit(0)).cast("bigint").alias("invalid"),
+    )

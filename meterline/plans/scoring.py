@@ -38,6 +38,11 @@ def request_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return req.request_error_counts(validated)
 
 
+def request_arrivals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour: rows received, new requests, resent rows and invalid new requests."""
+    return req.arrivals_by_hour(_requests(spark, tables_dir))
+
+
 SCORED_COLUMNS = ("request_id", "estimated_duration", "errors")
 
 
@@ -179,3 +184,17 @@ SELECT field, count(*) AS requests
 FROM (SELECT unnest(errors) AS field FROM ({_validated_sql(f"({FIRST_ARRIVALS_SQL})")}))
 GROUP BY field
 """
+
+ARRIVALS_BY_HOUR_SQL = f"""
+WITH firsts AS ({_validated_sql(f"({FIRST_ARRIVALS_SQL})")}),
+received AS (
+  SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS arrival_hour, count(*) AS received
+  FROM eta_requests GROUP BY 1),
+new AS (
+  SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS arrival_hour, count(*) AS requests,
+         count_if(len(errors) > 0) AS invalid
+  FROM firsts GROUP BY 1)
+SELECT r.arrival_hour, r.received, coalesce(n.requests, 0) AS requests,
+       r.received - coalesce(n.requests, 0) AS resent, coalesce(n.invalid, 0) AS invalid
+FROM received r LEFT JOIN new n ON n.arrival_hour = r.arrival_hour
+"""

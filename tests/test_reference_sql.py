@@ -42,6 +42,7 @@ CASES = [
     (scoring.validate_requests, scoring.VALIDATED_REQUESTS_SQL),
     (scoring.unique_requests, scoring.FIRST_ARRIVALS_SQL),
     (scoring.request_error_counts, scoring.FAILING_FIELD_COUNTS_SQL),
+    (scoring.request_arrivals_by_hour, scoring.ARRIVALS_BY_HOUR_SQL),
     (trip_streams.hourly_report_stream, statistics.HOURLY_MEAN_DURATION_SQL),
     (trip_streams.payment_report_stream, statistics.PAYMENT_TYPE_TRIPS_SQL),
     (trip_streams.anomaly_audit_stream, profiles.STANDARD_RULE_AUDIT_SQL),
