@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from meterline import schema as S
@@ -14,7 +13,6 @@ from meterline.plans import silver as silver_plans
 from meterline.sources import tables, workspace
 
 
-
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_plans.read_trips(spark, tables_dir)
 
