@@ -65,3 +65,20 @@ def test_publish_serving_job_caps_and_keeps_silver_rows(spark, medium_dir):
     silver_rows = silver.silver_trips(spark, medium_dir)
     assert served.count() == min(50000, silver_rows.count())
     assert served.exceptAll(serving.nan_to_null(silver_rows)).count() == 0
+
+
+def test_exploration_report_writes_every_section(spark, small_dir, scratch):
+    from meterline.plans import exploration
+
+    bronze = tables.read_table(spark, small_dir, tables.TRIPS)
+    index = {r["section"]: r for r in exploration.run_eda(spark, bronze, f"{scratch}/eda", trees=10).collect()}
+    expected = {
+        "anomaly_audit": 1, "summary": 6, "duration_histogram": 50, "duration_density": 200,
+        "box_by_hour": None, "box_overall": 2, "correlations": 25, "model_comparison": 2,
+        "distance_duration_grid": None,
+    }
+    assert set(index) == set(expected)
+    for name, rows in expected.items():
+        assert spark.read.parquet(index[name]["location"]).count() == index[name]["rows"]
+        if rows is not None:
+            assert index[name]["rows"] == rows, name
