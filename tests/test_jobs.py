@@ -82,3 +82,12 @@ def test_exploration_report_writes_every_section(spark, small_dir, scratch):
         assert spark.read.parquet(index[name]["location"]).count() == index[name]["rows"]
         if rows is not None:
             assert index[name]["rows"] == rows, name
+
+
+def test_zone_report_shares_and_totals(spark, medium_dir):
+    from meterline.plans import statistics
+
+    rows = statistics.zone_duration_report(spark, medium_dir).collect()
+    assert abs(sum(r["trip_share"] for r in rows) - 1.0) < 1e-9
+    assert sum(r["trips"] for r in rows) == silver.silver_trips(spark, medium_dir).count()
+    assert len({r["pu_location_id"] for r in rows}) == len(rows)
