@@ -101,3 +101,13 @@ def test_keyed_sample_and_split_ignore_partitioning(spark):
     assert abs(len(test_ids) - 4000) <= 2 * math.sqrt(20000) + 1
     overlap = len(test_ids & ka) / len(test_ids)
     assert 0.4 < overlap < 0.6  # different salts: the sample is not aligned with the split
+
+
+def test_first_rows_is_the_same_on_every_evaluation(spark, scratch):
+    # A written table, as the serving copy is taken from: re-reading it gives the same partitions,
+    # so a retried task after a lost executor picks the same rows.
+    rows_frame(spark, 3000, parts=5).write.parquet(f"{scratch}/t")
+    table = spark.read.parquet(f"{scratch}/t")
+    first = sorted(r["id"] for r in serving.first_rows(table, 1234).collect())
+    again = sorted(r["id"] for r in serving.first_rows(spark.read.parquet(f"{scratch}/t"), 1234).collect())
+    assert first == again and len(first) == 1234
