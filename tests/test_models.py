@@ -13,6 +13,7 @@ from meterline.plans.silver import silver_trips
 
 
 def synthetic(spark, n=600, seed=1):
+    """Made-up trips whose duration depends on distance and rush hour, for fitting."""
     rng = np.random.default_rng(seed)
     dist = np.round(rng.exponential(3, n) + 0.1, 2)
     pax = rng.integers(1, 5, n).astype(float)

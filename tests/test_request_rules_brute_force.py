@@ -93,6 +93,7 @@ FIELDS = ("trip_distance", "passenger_count", "pickuphour", "dayof_week", "month
 
 
 def random_body(rng):
+    """A made-up request body: random fields, values and malformed texts."""
     roll = rng.random()
     if roll < 0.04:
         return rng.choice(["[1, 2]", "42", '"text"', "null", "", "{", '{"month": 3', "{}"])

@@ -1,4 +1,4 @@
-"""Small raw-trip tables built by the tests."""
+"""Small raw-trip tables built by the tests; every trip here is made up."""
 
 from __future__ import annotations
 
