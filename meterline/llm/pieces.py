@@ -47,12 +47,14 @@ class PieceModel:
         self.ids = {self.names[i]: i for i in plain}
         self.score = {self.names[i]: model.get_score(i) for i in plain}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.longest = max(map(len, self.ids))
-        self.texts = [b""] * len(self.names)
+        self.texts = np.full(len(self.names) + 1, b"", object)
         for name, i in self.ids.items():
             self.texts[i] = name.replace(SPACE, " ").encode()
         for b, i in enumerate(self.bytes):
             self.texts[i] = bytes([b])
+        self.packed = {name: i.to_bytes(4, "little") for name, i in self.ids.items()}
+        self.order = {name: i for i, name in enumerate(sorted(self.score, key=lambda x: -self.score[x]))}
+        self._halves: dict[str, tuple[str, str] | None] = {}
         self._neighbours: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -78,30 +80,68 @@ class PieceModel:
             offer(i)
         return [p for p in parts if p]
 
+    def halves(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces whose merge makes ``piece``; none if the merges never make it."""
+        if piece not in self._halves:
+            cuts = [(piece[:i], piece[i:]) for i in range(1, len(piece))]
+            made = [(x, y) for x, y in cuts if self.merge(x) == [x] and self.merge(y) == [y]]
+            made = made if self.merge(piece) == [piece] else []
+            self._halves[piece] = next((pair for pair in made if self._meet(*pair, self.order[piece])), None)
+        return self._halves[piece]
+
+    def _meet(self, before: str, piece: str, until: float) -> bool:
+        """Whether both pieces come to be, side by side, by merges earlier than ``until``."""
+        late = len(self.order)
+        while True:
+            both = self.order.get(before + piece, late)
+            if both < until:
+                return False
+            first = self.order.get(before, -1) if len(before) > 1 else -1
+            second = self.order.get(piece, -1) if len(piece) > 1 else -1
+            if first < 0 and second < 0:
+                return True
+            # Undo the later merge: its inner half is what stood at the border before.
+            if first > second:
+                until, before = first, self.halves(before)[1]
+            else:
+                until, piece = second + 1, self.halves(piece)[0]
+
     def stands(self, before: str, piece: str) -> bool:
         """Whether the merges leave ``piece`` whole after the piece ``before`` ('' at the start)."""
         known = self._neighbours.get((before, piece))
         if known is None:
-            known = self.merge(before + piece) == [x for x in (before, piece) if x]
+            known = len(piece) == 1 or self.halves(piece) is not None
+            known = known and (not before or self._meet(before, piece, len(self.order)))
             self._neighbours[before, piece] = known
         return known
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each word as little-endian 32-bit integers."""
         out: dict[str, bytes] = {}
+        ids, neighbours = self.ids, self._neighbours
         last, done = [""], ""
         for word in sorted(words):
             if word.startswith(SPACE * 2):
                 out[word] = self._ids(self.merge(word))
                 continue
-            keep = len(os.path.commonprefix((word, done)))
+            keep = 0
+            for x, y in zip(word, done):
+                if x != y:
+                    break
+                keep += 1
             del last[keep + 1 :]
             for end in range(keep + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                start = end - 1
+                piece = word[start]
+                while True:
+                    if piece in ids or start == end - 1:
+                        pair = last[start], piece
+                        stands = neighbours.get(pair)
+                        if stands or stands is None and self.stands(*pair):
+                            last.append(piece)
+                            break
+                    start -= 1
                     piece = word[start:end]
-                    if (piece in self.ids or start == end - 1) and self.stands(last[start], piece):
-                        last.append(piece)
-                        break
             done, found, end = word, [], len(word)
             while end:
                 found.append(last[end])
@@ -110,13 +150,19 @@ class PieceModel:
         return out
 
     def _ids(self, pieces: list[str]) -> bytes:
-        ids: list[int] = []
-        for piece in pieces:
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self.bytes[b] for b in piece.encode("utf-8", "surrogatepass"))
-        return np.array(ids, "<i4").tobytes()
+        try:
+            return b"".join(map(self.packed.__getitem__, pieces))
+        except KeyError:  # a character outside the vocabulary
+            for piece in pieces:
+                if piece not in self.packed:
+                    own = (self.bytes[b] for b in piece.encode("utf-8", "surrogatepass"))
+                    self.packed[piece] = b"".join(i.to_bytes(4, "little") for i in own)
+            return b"".join(map(self.packed.__getitem__, pieces))
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ``ids``; control pieces and ids outside the model give nothing."""
+        ids = np.where((ids < 0) | (ids >= len(self.names)), len(self.names), ids)
+        return b"".join(self.texts[ids]).removeprefix(b" ").decode("utf-8", "replace")
 
 
 def _models(path: str, held: dict[str, PieceModel] = {}) -> PieceModel:
@@ -126,55 +172,48 @@ def _models(path: str, held: dict[str, PieceModel] = {}) -> PieceModel:
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
-    """``docs`` with ``ids``, the pieces of each whole ``text``, in place of a column of that name.
+    """``docs`` with ``ids``, the pieces of the whole text, and ``restored`` in place of ``text``.
 
-    An empty text has no pieces, and a missing one has null.  ``model_path`` is a file that
+    ``restored`` tells whether decoding gives the text back, where a space mark (U+2581)
+    counts as a space.  An empty text has no pieces; a missing one has null in both
+    columns.  Columns already named like them are replaced.  ``model_path`` is a file that
     every machine has.
     """
-    docs = docs.drop("ids")
+    kept = [c for c in docs.columns if c not in ("text", "ids", "restored")]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = _models(model_path), {}
         for part in text_batches(batches):
             texts = part.column("text").to_pylist()
-            words = [_WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+            marked = [t.replace(" ", SPACE) if t else "" for t in texts]
+            words = [_WORDS.findall(SPACE + t) if t else [] for t in marked]
             if len(known) > REMEMBERED:
                 known = {}
-            known |= model.encode_words(list({w for ws in words for w in ws if w not in known}))
-            encoded = [b"".join(map(known.__getitem__, ws)) for ws in words]
-            ends = np.concatenate(([0], np.cumsum([len(x) // 4 for x in encoded]))).astype(np.int32)
+            known |= model.encode_words(list(set().union(*words).difference(known)))
+            encoded = [np.frombuffer(b"".join(map(known.__getitem__, ws)), "<i4") for ws in words]
+            ends = np.concatenate(([0], np.cumsum([len(x) for x in encoded]))).astype(np.int32)
             missing = pa.array([t is None for t in texts])
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")), mask=missing)
-            yield pa.record_batch([*part.columns, ids], [*part.schema.names, "ids"])
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded)), mask=missing)
+            same = [None if t is None else model.decode(x) == t.replace(SPACE, " ") for t, x in zip(texts, encoded)]
+            yield pa.record_batch(
+                [*(part.column(c) for c in kept), ids, pa.array(same, pa.bool_())], [*kept, "ids", "restored"]
+            )
 
-    return docs.mapInArrow(pieces, docs.withColumn("ids", F.lit(None).cast("array<int>")).schema)
+    new = {"ids": F.lit(None).cast("array<int>"), "restored": F.lit(None).cast("boolean")}
+    return docs.mapInArrow(pieces, docs.select(*kept).withColumns(new).schema)
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``encoded`` with ``decoded``, the text of its ``ids``, in place of a column of that name.
-
-    Control pieces and ids outside the model give nothing.  The text equals the encoded one,
-    except that a space mark (U+2581) comes back as a space.
-    """
-    encoded = encoded.drop("decoded")
+    """``encoded`` with ``text``, decoded from ``ids``, in place of ``ids``; null where they are."""
+    kept = [c for c in encoded.columns if c not in ("text", "ids")]
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _models(model_path)
-        spelled = np.array([*model.texts, b""], object)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                found = []
-                for ids in part.column("ids"):
-                    if ids.is_valid:
-                        numbers = ids.values.to_numpy()
-                        numbers = np.where((numbers < 0) | (numbers >= len(model.texts)), len(model.texts), numbers)
-                        found.append(b"".join(spelled[numbers]).removeprefix(b" ").decode("utf-8", "replace"))
-                    else:
-                        found.append(None)
-                yield pa.record_batch([*part.columns, pa.array(found, pa.string())], [*part.schema.names, "decoded"])
+            found = [model.decode(x.values.to_numpy()) if x.is_valid else None for x in batch.column("ids")]
+            yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(found, pa.string())], [*kept, "text"])
 
-    return encoded.mapInArrow(texts, encoded.withColumn("decoded", F.lit(None).cast("string")).schema)
+    return encoded.mapInArrow(texts, encoded.select(*kept).withColumn("text", F.lit(None).cast("string")).schema)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +221,5 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The model is read from the folder that the environment variable TOKENIZER_DIR names.
     """
-    path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    docs = decode(encode(read(spark, tables_dir, "documents").select("doc_id", "text"), path), path)
-    restored = F.col("decoded").eqNullSafe(F.replace("text", F.lit(SPACE), F.lit(" ")))
-    return docs.select("doc_id", F.size("ids").alias("n_ids"), "ids", restored.alias("restored"))
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
