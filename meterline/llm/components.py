@@ -11,7 +11,8 @@ from meterline.llm.tables import settle
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
     """Tie the larger (or the smaller) neighbours of every node to its smallest neighbour."""
     pairs = links if not larger else links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    centres = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("centre"))
+    # Settled, so that the join can split the links of one very large node over tasks.
+    centres = settle(pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("centre")))
     tied = pairs.join(centres, "a")
     if larger:
         tied = tied.filter("b > a").select(F.col("b").alias("a"), F.col("centre").alias("b"))

@@ -170,7 +170,8 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
 
     signed = docs.select("text").mapInArrow(sign, "signature long, set long")
     shared = signed.groupBy("signature").agg(F.min("set").alias("least"), F.max("set").alias("most")).filter("least < most")
-    met = settle(signed.join(shared.select("signature", "least"), "signature").distinct())
+    # Settled first, so that the join can split the rows of a very common signature over tasks.
+    met = settle(signed.join(settle(shared.select("signature", "least")), "signature").distinct())
 
     # The shingles of every set that shares a signature, from one text each.
     wanted = settle(met.select("set").distinct().join(sets, "set"))
@@ -205,7 +206,8 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
 
     placed = met.join(tied, F.col("set") == F.col("node"), "left").select("signature", "set", "least", F.coalesce("component", "set").alias("part"))
     open_ones = placed.groupBy("signature").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi")
-    rest = settle(placed.filter("set != least").join(open_ones.select("signature"), "signature").join(facts, "set"))
+    open_ones = settle(open_ones.select("signature"))
+    rest = settle(placed.filter("set != least").join(open_ones, "signature").join(facts, "set"))
     second = rest.alias("x").join(
         rest.alias("y"),
         (F.col("x.signature") == F.col("y.signature"))

@@ -104,7 +104,8 @@ def _steps(runs: pa.Array) -> tuple[np.ndarray, ...]:
 def _buckets(items: DataFrame) -> DataFrame:
     """``bucket`` values with several ``items``, and whether these differ (``open``)."""
     sizes = items.groupBy("bucket").agg(F.count("*").alias("_n"), F.min("whole").alias("_lo"), F.max("whole").alias("_hi"))
-    return sizes.filter("_n > 1").select("bucket", (F.col("_lo") < F.col("_hi")).alias("open"))
+    # Settled, so that a join with it can split the rows of one very large bucket over tasks.
+    return settle(sizes.filter("_n > 1").select("bucket", (F.col("_lo") < F.col("_hi")).alias("open")))
 
 
 def repeated_spans(keyed: DataFrame) -> DataFrame:
@@ -172,7 +173,7 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
 
     left = met.filter("open").groupBy("run").agg(F.collect_list(F.struct("at", "strings")).alias("steps"))
     strings = texts.join(left, "run").mapInArrow(single, "bucket long, run long, at int")
-    twice = strings.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
+    twice = settle(strings.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket"))
     inside = (
         met.filter("NOT open").select("run", "at", "strings")
         .unionByName(strings.join(twice, "bucket").select("run", "at", F.lit(1).alias("strings")))
