@@ -23,8 +23,8 @@ from meterline import schema as S
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _kind(value: Column) -> Column:
@@ -77,26 +77,16 @@ def field_value(body: Column, name: str) -> Column:
     return F.try_variant_get(body, f"$.{name}", "variant")
 
 
-# A JSON string literal, escapes included; blanked out before the structure checks.
-# Written as an unrolled loop with possessive quantifiers, so long strings are matched
-# by iteration rather than by one level of regex recursion per character.
-STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# The text ends with a closing brace, white space after it allowed.
-ENDS_WITH_OBJECT = r"\}\s*\z"
-# A value closing and another opening with only white space between: never valid JSON.
-TWO_VALUES = r"[}\]]\s*[{\[]"
-
-
 def single_value_text(body_text: Column) -> Column:
-    """True unless text follows the first JSON value.
+    """True when the text is one JSON value with nothing after it.
 
-    The parser stops after the first complete value, so ``{"a": 1} xyz`` or two
-    objects in a row would otherwise pass as one object.  With string contents
-    blanked out, the text must end with the closing brace and must not hold a
-    closing bracket followed directly by an opening one.
+    The parser stops after the first complete value, so ``{"a": 1} xyz`` would pass as an
+    object.  Inside brackets the text must be a list's only element, and inside braces a
+    field's whole value; text that closes one of them early fails in the other.
     """
-    skeleton = F.regexp_replace(body_text, STRING_LITERAL, '""')
-    return skeleton.rlike(ENDS_WITH_OBJECT) & ~skeleton.rlike(TWO_VALUES)
+    listed = F.try_parse_json(F.concat(F.lit("["), body_text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), body_text, F.lit("}")))
+    return listed.isNotNull() & named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
 
 
 def is_object(body: Column, single: Column | None = None) -> Column:

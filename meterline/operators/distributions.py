@@ -89,7 +89,7 @@ def density(df: DataFrame, column: str = S.DURATION, points: int = 200) -> DataF
     spark = df.sparkSession
     empty = spark.createDataFrame([], "point int, x double, density double")
     n = first["n"] or 0
-    if n < 2 or points < 2:
+    if n < 2 or points < 2 or first["lo"] == first["hi"]:
         return empty
     squares = vc.agg(F.sum(F.col("cnt") * (F.col("v") - F.lit(first["mean"])) ** 2)).first()[0]
     s = math.sqrt(squares / (n - 1))

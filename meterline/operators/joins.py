@@ -1,33 +1,23 @@
-"""Joins of a large table with a small per-group table, broadcast only when proven small."""
+"""Joins of a large table with a table of one row per group."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a per-group table may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Most groups a caller may promise for the per-group table to be sent to every task.
+BROADCAST_MAX_GROUPS = 1_000_000
 
 
 def join_per_group(
-    large: DataFrame,
-    per_group: DataFrame,
-    on: list[str],
-    groups_at_most: int | None = None,
-    max_rows: int = BROADCAST_MAX_ROWS,
+    large: DataFrame, per_group: DataFrame, on: list[str], groups_at_most: int | None = None
 ) -> DataFrame:
     """Inner join of ``large`` with a table of one row per group.
 
-    When the caller knows how many groups there can be (``groups_at_most``, such as
-    24 pickup hours), that bound decides.  Otherwise ``per_group`` is counted first
-    (it is an aggregate, so the count is cheap; it is cached for the join).  Up to
-    ``max_rows`` rows it is broadcast, so a hot group in ``large`` is never shuffled
-    into one task; beyond that the join shuffles both sides and adaptive execution
-    splits skewed partitions.
+    Where the groups are bounded by what they mean (``groups_at_most``, such as 24 pickup
+    hours), the small table is broadcast, so a hot group in ``large`` is never shuffled into
+    one task.  Otherwise both sides are shuffled and adaptive execution splits skewed partitions.
     """
-    if groups_at_most is not None and groups_at_most <= max_rows:
+    if groups_at_most is not None and groups_at_most <= BROADCAST_MAX_GROUPS:
         return large.join(F.broadcast(per_group), on)
-    small = per_group.cache()
-    if small.count() <= max_rows:
-        return large.join(F.broadcast(small), on)
-    return large.join(small, on)
+    return large.join(per_group, on)

@@ -24,7 +24,7 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every received request row parsed into typed fields and a list of failing fields."""
-    return req.validate_requests(workspace.spread(_requests(spark, tables_dir)))
+    return req.validate_requests(_requests(spark, tables_dir))
 
 
 def unique_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,9 +76,9 @@ def run_score_batch(
 
 
 def _log_setup(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str, tuple[str, ...]]:
-    """A run folder, its log folder, and the given prediction log as prior history."""
+    """A run folder, the job's lasting log, and the given prediction log as prior history."""
     run = workspace.new_run_dir(spark, tables_dir, job)
-    return run, f"{run}/prediction_log", (tables.table_path(tables_dir, tables.PREDICTION_LOG),)
+    return run, f"{workspace.workspace_for(spark, tables_dir)}/prediction_logs/{job}", (tables.table_path(tables_dir, tables.PREDICTION_LOG),)
 
 
 def score_requests_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,25 +7,19 @@ dropped by a left anti join before writing, so rerunning a job after a stop, or
 replaying a streaming batch, adds nothing twice.
 
 Each append first writes its candidate rows to a staging folder of its own, so
-``timestamp`` (the logging time) is fixed once, the candidates can be counted, and
-the appended rows can be returned exactly as logged.  When the candidates are few
-(a streaming micro-batch, a day of requests: at most ``BROADCAST_MAX_IDS``), their
-ids are broadcast and the log is only scanned, probing that small table, instead of
-shuffling every logged id on every append.
+``timestamp`` (the logging time) is fixed once and the appended rows can be returned
+exactly as logged.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Most candidate rows whose ids are broadcast when checking which are already logged.
-BROADCAST_MAX_IDS = 2_000_000
-
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -41,10 +35,12 @@ LOG_SCHEMA = T.StructType(
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.schema(LOG_SCHEMA).parquet(path).limit(0).collect()
+        spark.read.schema(LOG_SCHEMA).parquet(path)
         return True
-    except Exception:  # no such folder yet
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def logged_ids(spark: SparkSession, log_path: str, prior: tuple[str, ...] = ()) -> DataFrame:
@@ -89,12 +85,8 @@ def append_new(
     rows.write.parquet(f"{run}/candidates")
     candidates = spark.read.schema(LOG_SCHEMA).parquet(f"{run}/candidates")
     logged = logged_ids(spark, log_path, prior)
-    if candidates.count() <= BROADCAST_MAX_IDS:
-        # The candidate ids are a checked, small table: probe it while scanning the log.
-        already = logged.join(F.broadcast(candidates.select("id")), "id", "left_semi")
-        fresh = candidates.join(F.broadcast(already), "id", "left_anti")
-    else:
-        fresh = candidates.join(logged, "id", "left_anti")
+    already = logged.join(candidates.select("id"), "id", "left_semi")
+    fresh = candidates.join(already, "id", "left_anti")
     fresh.write.parquet(f"{run}/appended")
     appended = spark.read.schema(LOG_SCHEMA).parquet(f"{run}/appended")
     appended.write.mode("append").parquet(log_path)

@@ -42,8 +42,10 @@ def latest(spark: SparkSession, root: str) -> str | None:
     try:
         commits = spark.read.schema(COMMITS_SCHEMA).parquet(f"{root.rstrip('/')}/commits")
         row = commits.agg(F.max_by("path", "version").alias("path")).first()
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     return None if row is None else row["path"]
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -38,8 +39,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def workspace_for(spark: SparkSession, tables_dir: str) -> str:
-    """Output folder of the jobs that read ``tables_dir``: silver, serving table, models."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    """Output folder of the jobs that read ``tables_dir``: silver, serving table, models.
+
+    A URI names the same tables from anywhere, so only plain paths are made absolute.
+    """
+    place = tables_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", tables_dir) else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/meterline/{tag}"
 
 

@@ -9,7 +9,7 @@ from meterline.sources import prediction_log
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 # A made-up request body for the tests.
-GOOD = '{"trip_distance": 2.5, "passenger_count": 1, "pickuphour": 14, "dayof_week": 3, "month": 5}'
+GOOD = '{"trip_distance": 7.25, "passenger_count": 4, "pickuphour": 21, "dayof_week": 6, "month": 11}'
 
 
 def validate(spark, bodies):
@@ -22,31 +22,33 @@ def test_valid_request_and_payment_default(spark):
     row = validate(spark, [GOOD])[0]
     assert row["errors"] == [] and row["payment_type"] == 1
     assert (row["trip_distance"], row["passenger_count"], row["pickuphour"], row["dayof_week"], row["month"]) == (
-        2.5, 1, 14, 3, 5,
+        7.25, 4, 21, 6, 11,
     )
 
 
 @pytest.mark.parametrize(
     "body,errors,field,value",
     [
-        (GOOD.replace('"month": 5', '"month": 5, "payment_type": null'), [], "payment_type", 1),
-        (GOOD.replace('"month": 5', '"month": 5, "payment_type": 2.0'), [], "payment_type", 2),
-        (GOOD.replace('"month": 5', '"month": 5, "payment_type": "x"'), ["payment_type"], "payment_type", None),
-        (GOOD.replace('"passenger_count": 1', '"passenger_count": 2.5'), ["passenger_count"], "passenger_count", None),
-        (GOOD.replace('"passenger_count": 1', '"passenger_count": 2.0'), [], "passenger_count", 2),
-        (GOOD.replace('"passenger_count": 1', '"passenger_count": "two"'), ["passenger_count"], "passenger_count", None),
-        (GOOD.replace('"passenger_count": 1', '"passenger_count": "-3"'), [], "passenger_count", -3),
-        (GOOD.replace('"passenger_count": 1', '"passenger_count": "2.0"'), ["passenger_count"], "passenger_count", None),
-        (GOOD.replace('"passenger_count": 1', '"passenger_count": true'), ["passenger_count"], "passenger_count", None),
-        (GOOD.replace('"pickuphour": 14', '"pickuphour": "14"'), [], "pickuphour", 14),
-        (GOOD.replace('"pickuphour": 14', '"pickuphour": 27'), [], "pickuphour", 27),
-        (GOOD.replace('"pickuphour": 14', '"pickuphour": 3000000000'), ["pickuphour"], "pickuphour", None),
-        (GOOD.replace('"trip_distance": 2.5', '"trip_distance": "3.1"'), [], "trip_distance", 3.1),
-        (GOOD.replace('"trip_distance": 2.5', '"trip_distance": -4'), [], "trip_distance", -4.0),
-        (GOOD.replace('"trip_distance": 2.5', '"trip_distance": null'), ["trip_distance"], "trip_distance", None),
-        (GOOD.replace('"trip_distance": 2.5', '"trip_distance": "far"'), ["trip_distance"], "trip_distance", None),
-        (GOOD.replace('"month": 5', '"Month": 5'), ["month"], "month", None),
-        (GOOD.replace('"month": 5', '"month": 5, "note": "北 ß — long text"'), [], "month", 5),
+        (GOOD.replace('"month": 11', '"month": 11, "payment_type": null'), [], "payment_type", 1),
+        (GOOD.replace('"month": 11', '"month": 11, "payment_type": 2.0'), [], "payment_type", 2),
+        (GOOD.replace('"month": 11', '"month": 11, "payment_type": "x"'), ["payment_type"], "payment_type", None),
+        (GOOD.replace('"passenger_count": 4', '"passenger_count": 2.5'), ["passenger_count"], "passenger_count", None),
+        (GOOD.replace('"passenger_count": 4', '"passenger_count": 2.0'), [], "passenger_count", 2),
+        (GOOD.replace('"passenger_count": 4', '"passenger_count": "two"'), ["passenger_count"], "passenger_count", None),
+        (GOOD.replace('"passenger_count": 4', '"passenger_count": "-3"'), [], "passenger_count", -3),
+        (GOOD.replace('"passenger_count": 4', '"passenger_count": "2.0"'), ["passenger_count"], "passenger_count", None),
+        (GOOD.replace('"passenger_count": 4', '"passenger_count": true'), ["passenger_count"], "passenger_count", None),
+        (GOOD.replace('"pickuphour": 21', '"pickuphour": "14"'), [], "pickuphour", 14),
+        (GOOD.replace('"pickuphour": 21', '"pickuphour": 27'), [], "pickuphour", 27),
+        (GOOD.replace('"pickuphour": 21', '"pickuphour": 3000000000'), ["pickuphour"], "pickuphour", None),
+        (GOOD.replace('"trip_distance": 7.25', '"trip_distance": "3.1"'), [], "trip_distance", 3.1),
+        (GOOD.replace('"trip_distance": 7.25', '"trip_distance": -4'), [], "trip_distance", -4.0),
+        (GOOD.replace('"trip_distance": 7.25', '"trip_distance": null'), ["trip_distance"], "trip_distance", None),
+        (GOOD.replace('"trip_distance": 7.25', '"trip_distance": "far"'), ["trip_distance"], "trip_distance", None),
+        (GOOD.replace('"passenger_count": 4', '"passenger_count": "9\\n"'), ["passenger_count"], "passenger_count", None),
+        (GOOD.replace('"trip_distance": 7.25', '"trip_distance": "1.9\\n"'), ["trip_distance"], "trip_distance", None),
+        (GOOD.replace('"month": 11', '"Month": 5'), ["month"], "month", None),
+        (GOOD.replace('"month": 11', '"month": 11, "note": "北 ß — long text"'), [], "month", 11),
     ],
 )
 def test_field_rules(spark, body, errors, field, value):
@@ -56,7 +58,7 @@ def test_field_rules(spark, body, errors, field, value):
 
 
 def test_braces_inside_strings_are_not_structure(spark):
-    body = GOOD.replace('"month": 5', '"month": 5, "note": "} {\\"x\\": [1]} ]["')
+    body = GOOD.replace('"month": 11', '"month": 11, "note": "} {\\"x\\": [1]} ]["')
     assert validate(spark, [body, GOOD + "\n  "])[0]["errors"] == []
     assert validate(spark, [GOOD + "\n  "])[0]["errors"] == []
 
@@ -64,7 +66,7 @@ def test_braces_inside_strings_are_not_structure(spark):
 def test_long_free_text_fields_parse(spark):
     # Made-up free text for the test, several KB with escapes and non-ASCII letters.
     note = ("ride \\\"north\\\" — 北 ß " * 800)
-    body = GOOD.replace('"month": 5', '"month": 5, "note": "' + note + '"')
+    body = GOOD.replace('"month": 11', '"month": 11, "note": "' + note + '"')
     assert validate(spark, [body])[0]["errors"] == []
 
 
@@ -77,7 +79,7 @@ def test_errors_sorted_and_other_fields_still_filled(spark):
 @pytest.mark.parametrize(
     "body",
     [
-        '{"trip_distance": 2.5, "passen',
+        '{"trip_distance": 7.25, "passen',
         "[1, 2]",
         "42",
         "",
@@ -87,6 +89,11 @@ def test_errors_sorted_and_other_fields_still_filled(spark):
         GOOD + '{"month": 4}',
         GOOD + " 5",
         GOOD + "]",
+        GOOD + "}",
+        GOOD + " xyz }",
+        GOOD + ' xyz {"a": 1}',
+        GOOD + ', "b": 2}',
+        GOOD + "], [1",
     ],
 )
 def test_body_must_be_one_object(spark, body):
@@ -144,8 +151,8 @@ def test_records_become_requests(spark):
     from meterline.sources.request_records import requests_frame
 
     # Made-up requests for the test.
-    df = requests_frame(spark, [(1, {"trip_distance": 2.5, "passenger_count": 1, "pickuphour": 14,
-                                     "dayof_week": 3, "month": 5}), (2, {"month": 5})])
+    df = requests_frame(spark, [(1, {"trip_distance": 7.25, "passenger_count": 4, "pickuphour": 21,
+                                     "dayof_week": 6, "month": 11}), (2, {"month": 11})])
     rows = {r["request_id"]: r for r in req.validate_requests(df).collect()}
     assert rows[1]["errors"] == [] and rows[1]["payment_type"] == 1
     assert rows[2]["errors"] == ["dayof_week", "passenger_count", "pickuphour", "trip_distance"]
@@ -158,11 +165,25 @@ def test_every_job_name_resolves():
         assert callable(jobs.job(name))
 
 
-def test_prediction_log_without_broadcast_gives_the_same_rows(spark, scratch, monkeypatch):
-    monkeypatch.setattr(prediction_log, "BROADCAST_MAX_IDS", 0)
+def test_repeated_ids_in_the_log_count_once(spark, scratch):
     prior = f"{scratch}/prior"
-    _log_rows(spark, [1, 2]).write.parquet(prior)
+    _log_rows(spark, [1, 2, 2, 2]).write.parquet(prior)
     log = f"{scratch}/log"
     first = prediction_log.append_new(spark, _log_rows(spark, [2, 3, 4]), log, f"{scratch}/stage", (prior,))
     assert sorted(r["id"] for r in first.collect()) == [3, 4]
     assert prediction_log.append_new(spark, _log_rows(spark, [3, 4]), log, f"{scratch}/stage", (prior,)).count() == 0
+
+
+def test_an_unreadable_log_fails_instead_of_counting_as_empty(spark, scratch):
+    with open(f"{scratch}/log", "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        prediction_log.append_new(spark, _log_rows(spark, [1]), f"{scratch}/log", f"{scratch}/stage")
+
+
+def test_a_uri_names_one_workspace_from_any_folder(spark, scratch, monkeypatch):
+    from meterline.sources import workspace
+
+    here = workspace.workspace_for(spark, "s3://bucket/tables")
+    monkeypatch.chdir(scratch)
+    assert workspace.workspace_for(spark, "s3://bucket/tables") == here

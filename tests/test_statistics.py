@@ -96,6 +96,7 @@ def test_density_matches_brute_force_and_integrates_to_one(spark):
 def test_density_needs_spread(spark):
     assert distributions.density(frame(spark, [4, 4, 4], "d"), "d").count() == 0
     assert distributions.density(frame(spark, [4], "d"), "d").count() == 0
+    assert distributions.density(frame(spark, [1.21] * 7, "d"), "d").count() == 0
 
 
 def test_correlation_laws(spark):
