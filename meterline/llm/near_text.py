@@ -29,8 +29,8 @@ from meterline.llm.words import mix, text_batches, word_hashes
 WIDTH, SIMILARITY = 5, 80
 # Sets taken to share half of a set's shingles without being similar, to weigh false matches.
 RELATED = 32
-# Bits of the filter that picks the texts to compare; it has this size for any corpus.
-FILTER_BITS = 1 << 23
+# Bits of the filters that spare most signatures and texts a shuffle; the same for any corpus.
+FILTER_BITS = 1 << 26
 # 64-bit words of the sketch whose bits bound how much two sets differ.
 SKETCH = 4
 
@@ -128,6 +128,21 @@ def _sketches(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(odd.reshape(len(counts), bits), axis=1).view(np.int64)
 
 
+class Filter:
+    """A fixed-size bitmap of the values of a column: tells for sure only which values are absent."""
+
+    def __init__(self, values: DataFrame, name: str):
+        at = F.pmod(F.col(name), F.lit(FILTER_BITS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
+        words = values.groupBy(F.floor(at / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        self.words = np.zeros(FILTER_BITS // 64, np.int64)
+        self.words[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+
+    def may_hold(self, values: np.ndarray) -> np.ndarray:
+        at = values % FILTER_BITS
+        return (self.words[at >> 6] >> (at & 63)) & 1 == 1
+
+
 def _differ(similarity: int) -> Column:
     """Whether sizes or sketches rule out that the sets of rows ``x`` and ``y`` are similar."""
     flips = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(SKETCH)), F.lit(0))
@@ -161,29 +176,31 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
     sets = described.filter("n > 0").groupBy("set").agg(F.min("key").alias("key"), *(F.first(c).alias(c) for c in ("n", "band", *sketch)))
     partition.allocate({r["band"]: r["count"] for r in sets.groupBy("band").count().collect()})
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_batches(batches, 1 << 19):
-            hashes, counts = shingle_sets(part.column("text").to_pylist(), width)
-            signatures, owners = partition.signatures(hashes, counts)
-            keys = _set_keys(hashes, counts)[owners]
-            yield pa.record_batch([pa.array(signatures.view(np.int64)), pa.array(keys.view(np.int64))], ["signature", "set"])
+    def signed(known: Filter | None = None) -> DataFrame:
+        def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in text_batches(batches, 1 << 19):
+                hashes, counts = shingle_sets(part.column("text").to_pylist(), width)
+                signatures, owners = partition.signatures(hashes, counts)
+                signatures, keys = signatures.view(np.int64), _set_keys(hashes, counts)[owners].view(np.int64)
+                if known is not None:
+                    use = known.may_hold(signatures)
+                    signatures, keys = signatures[use], keys[use]
+                yield pa.record_batch([pa.array(signatures), pa.array(keys)], ["signature", "set"])
+
+        return docs.select("text").mapInArrow(sign, "signature long, set long")
 
-    signed = docs.select("text").mapInArrow(sign, "signature long, set long")
-    shared = signed.groupBy("signature").agg(F.min("set").alias("least"), F.max("set").alias("most")).filter("least < most")
+    shared = signed().groupBy("signature").agg(F.min("set").alias("least"), F.max("set").alias("most")).filter("least < most")
     # Settled first, so that the join can split the rows of a very common signature over tasks.
-    met = settle(signed.join(settle(shared.select("signature", "least")), "signature").distinct())
+    shared = settle(shared.select("signature", "least"))
+    met = settle(signed(Filter(shared, "signature")).join(shared, "signature").distinct())
 
     # The shingles of every set that shares a signature, from one text each.
     wanted = settle(met.select("set").distinct().join(sets, "set"))
-    marks = wanted.select(F.pmod("key", F.lit(FILTER_BITS)).cast("int").alias("at")).distinct().toArrow().column("at").to_numpy()
-    seen = np.zeros(FILTER_BITS, bool)
-    seen[marks] = True
-    packed = np.packbits(seen)
+    compared = Filter(wanted, "key")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(packed).astype(bool)
         for part in text_batches(batches):
-            part = part.filter(pa.array(known[part.column("key").to_numpy() % FILTER_BITS]))
+            part = part.filter(pa.array(compared.may_hold(part.column("key").to_numpy())))
             hashes, counts = shingle_sets(part.column("text").to_pylist(), width)
             ends = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
             yield pa.record_batch([part.column("key"), pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64)))], ["key", "shingles"])
