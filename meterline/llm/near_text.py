@@ -28,7 +28,7 @@ from meterline.llm.words import mix, text_batches, word_hashes
 # Words in a shingle, and least similarity in percent.
 WIDTH, SIMILARITY = 5, 80
 # Sets taken to share half of a set's shingles without being similar, to weigh false matches.
-RELATED = 32
+RELATED = 4
 # Bits of the filters that spare most signatures and texts a shuffle; the same for any corpus.
 FILTER_BITS = 1 << 26
 # 64-bit words of the sketch whose bits bound how much two sets differ.
