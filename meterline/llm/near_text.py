@@ -29,8 +29,8 @@ from meterline.llm.words import mix, text_batches, word_hashes
 WIDTH, SIMILARITY = 5, 80
 # Sets taken to share half of a set's shingles without being similar, to weigh false matches.
 RELATED = 4
-# Bits of the filters that spare most signatures and texts a shuffle; the same for any corpus.
-FILTER_BITS = 1 << 26
+# Bits of the filters that spare most signatures and most texts a shuffle; the same for any corpus.
+SIGNATURE_BITS, TEXT_BITS = 1 << 26, 1 << 23
 # 64-bit words of the sketch whose bits bound how much two sets differ.
 SKETCH = 4
 
@@ -128,18 +128,29 @@ def _sketches(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(odd.reshape(len(counts), bits), axis=1).view(np.int64)
 
 
+def _fine_sketches(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Parities as in ``_sketches``, in two to four classes a shingle: as many words as the next power of two."""
+    words = 1 << np.ceil(np.log2(np.maximum(counts, 32) / 32)).astype(np.int64)
+    ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(words)))
+    within = (mix(hashes ^ np.uint64(99)) % np.repeat(words * 64, counts).astype(np.uint64)).astype(np.int64)
+    flips = np.bincount(np.repeat(ends[:-1] * 64, counts) + within, minlength=int(ends[-1]) * 64)
+    packed = np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(packed))
+
+
 class Filter:
     """A fixed-size bitmap of the values of a column: tells for sure only which values are absent."""
 
-    def __init__(self, values: DataFrame, name: str):
-        at = F.pmod(F.col(name), F.lit(FILTER_BITS))
+    def __init__(self, values: DataFrame, name: str, size: int):
+        self.size = size
+        at = F.pmod(F.col(name), F.lit(size))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
         words = values.groupBy(F.floor(at / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-        self.words = np.zeros(FILTER_BITS // 64, np.int64)
+        self.words = np.zeros(size // 64, np.int64)
         self.words[words.column("word").to_numpy()] = words.column("bits").to_numpy()
 
     def may_hold(self, values: np.ndarray) -> np.ndarray:
-        at = values % FILTER_BITS
+        at = values % self.size
         return (self.words[at >> 6] >> (at & 63)) & 1 == 1
 
 
@@ -150,6 +161,23 @@ def _differ(similarity: int) -> Column:
     return (small * 100 < large * similarity) | (flips * (100 + similarity) > (F.col("x.n") + F.col("y.n")) * (100 - similarity))
 
 
+def _finely_differ(similarity: int) -> Column:
+    """Whether the fine sketches rule out that the sets of rows ``x`` and ``y`` are similar.
+
+    Sizes of similar sets are within a factor of two, so at most one sketch is twice as long as
+    the other; its halves are then laid over each other.
+    """
+    length = F.least(F.size("x.fine"), F.size("y.fine"))
+
+    def folded(sketch: Column) -> Column:
+        halves = F.zip_with(F.slice(sketch, 1, length), F.slice(sketch, length + 1, length), lambda a, b: a.bitwiseXOR(b))
+        return F.when(F.size(sketch) > length, halves).otherwise(sketch)
+
+    flips = F.zip_with(folded(F.col("x.fine")), folded(F.col("y.fine")), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    total = F.aggregate(flips, F.lit(0), lambda s, v: s + v)
+    return total * (100 + similarity) > (F.col("x.n") + F.col("y.n")) * (100 - similarity)
+
+
 def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -166,14 +194,15 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
             hashes, counts = shingle_sets(part.column("text").to_pylist(), width)
             keys, sketch = _set_keys(hashes, counts), _sketches(hashes, counts)
             band = partition.band(np.maximum(counts, 1))
-            columns = [part.column("doc_id"), part.column("key"), keys.view(np.int64), counts, band, *sketch.T]
+            fine = _fine_sketches(hashes, counts)
+            columns = [part.column("doc_id"), part.column("key"), keys.view(np.int64), counts, band, *sketch.T, fine]
             yield pa.record_batch([pa.array(np.ascontiguousarray(c)) if isinstance(c, np.ndarray) else c for c in columns], names)
 
     sketch = [f"s{i}" for i in range(SKETCH)]
-    names = ["doc_id", "key", "set", "n", "band", *sketch]
+    names = ["doc_id", "key", "set", "n", "band", *sketch, "fine"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    described = settle(keyed.mapInArrow(describe, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in names[1:])))
-    sets = described.filter("n > 0").groupBy("set").agg(F.min("key").alias("key"), *(F.first(c).alias(c) for c in ("n", "band", *sketch)))
+    described = settle(keyed.mapInArrow(describe, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in names[1:-1]) + ", fine array<long>"))
+    sets = described.filter("n > 0").groupBy("set").agg(F.min("key").alias("key"), *(F.first(c).alias(c) for c in ("n", "band", *sketch, "fine")))
     partition.allocate({r["band"]: r["count"] for r in sets.groupBy("band").count().collect()})
 
     def signed(known: Filter | None = None) -> DataFrame:
@@ -192,39 +221,42 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
     shared = signed().groupBy("signature").agg(F.min("set").alias("least"), F.max("set").alias("most")).filter("least < most")
     # Settled first, so that the join can split the rows of a very common signature over tasks.
     shared = settle(shared.select("signature", "least"))
-    met = settle(signed(Filter(shared, "signature")).join(shared, "signature").distinct())
-
-    # The shingles of every set that shares a signature, from one text each.
-    wanted = settle(met.select("set").distinct().join(sets, "set"))
-    compared = Filter(wanted, "key")
+    met = settle(signed(Filter(shared, "signature", SIGNATURE_BITS)).join(shared, "signature").distinct())
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_batches(batches):
-            part = part.filter(pa.array(compared.may_hold(part.column("key").to_numpy())))
-            hashes, counts = shingle_sets(part.column("text").to_pylist(), width)
-            ends = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
-            yield pa.record_batch([part.column("key"), pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64)))], ["key", "shingles"])
-
-    spelled = keyed.select("key", "text").mapInArrow(spell, "key long, shingles array<long>")
-    spelled = settle(spelled.join(wanted.select("key", "set"), "key").dropDuplicates(["set"]).select("set", "shingles"))
+    facts = settle(met.select("set").distinct().join(sets, "set"))
+    coarse = facts.drop("key", "band", "fine")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(spelled.withColumnsRenamed({"set": "a", "shingles": "_a"}), "a").join(
+        """The pairs of similar sets; only those that fine sketches leave open need their shingles."""
+        fine = facts.select("set", "n", "fine")
+        known = pairs.join(fine.alias("x"), F.col("a") == F.col("x.set")).join(fine.alias("y"), F.col("b") == F.col("y.set"))
+        likely = settle(known.filter(~_finely_differ(similarity)).select("a", "b"))
+        wanted = settle(likely.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(facts.select("set", "key"), "set"))
+        compared = Filter(wanted, "key", TEXT_BITS)
+
+        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in text_batches(batches):
+                part = part.filter(pa.array(compared.may_hold(part.column("key").to_numpy())))
+                hashes, counts = shingle_sets(part.column("text").to_pylist(), width)
+                ends = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
+                yield pa.record_batch([part.column("key"), pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64)))], ["key", "shingles"])
+
+        spelled = keyed.select("key", "text").mapInArrow(spell, "key long, shingles array<long>")
+        spelled = settle(spelled.join(wanted, "key").dropDuplicates(["set"]).select("set", "shingles"))
+        both = likely.join(spelled.withColumnsRenamed({"set": "a", "shingles": "_a"}), "a").join(
             spelled.withColumnsRenamed({"set": "b", "shingles": "_b"}), "b"
         )
         common = F.size(F.array_intersect("_a", "_b"))
         return both.filter(common * (100 + similarity) >= (F.size("_a") + F.size("_b")) * similarity).select("a", "b")
 
-    facts = wanted.select("set", "n", *sketch)
     first = met.filter("set != least").select(F.col("least").alias("a"), F.col("set").alias("b")).distinct()
-    first = first.join(facts.alias("x"), F.col("a") == F.col("x.set")).join(facts.alias("y"), F.col("b") == F.col("y.set"))
-    links = settle(verified(first.filter(~_differ(similarity)).select("a", "b")))
-    tied = components(links)
+    first = first.join(coarse.alias("x"), F.col("a") == F.col("x.set")).join(coarse.alias("y"), F.col("b") == F.col("y.set"))
+    tied = components(verified(first.filter(~_differ(similarity)).select("a", "b")))
 
     placed = met.join(tied, F.col("set") == F.col("node"), "left").select("signature", "set", "least", F.coalesce("component", "set").alias("part"))
     open_ones = placed.groupBy("signature").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi")
     open_ones = settle(open_ones.select("signature"))
-    rest = settle(placed.filter("set != least").join(open_ones, "signature").join(facts, "set"))
+    rest = settle(placed.filter("set != least").join(open_ones, "signature").join(coarse, "set"))
     second = rest.alias("x").join(
         rest.alias("y"),
         (F.col("x.signature") == F.col("y.signature"))
@@ -233,7 +265,7 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
         & ~_differ(similarity),
     )
     second = second.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
-    tied = components(links.unionByName(verified(second)))
+    tied = components(tied.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(verified(second)))
 
     grouped = described.join(tied, F.col("set") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set"))
     smallest = grouped.filter("n > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
