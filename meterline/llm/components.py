@@ -23,6 +23,12 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
     return tied.filter("a != b").distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node that points to a smaller one points to just one, which points nowhere."""
+    ends = links.select("a", F.lit(1).alias("up")).unionByName(links.select(F.col("b").alias("a"), F.lit(0).alias("up")))
+    return ends.groupBy("a").agg(F.sum("up").alias("up"), F.count("*").alias("n")).filter("up > 0 AND n > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node in ``links`` (``a``, ``b``).
 
@@ -30,10 +36,7 @@ def components(links: DataFrame) -> DataFrame:
     every link leads there.  A node with very many links is joined, never gathered.
     """
     links = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = settle(links), None
-    while True:
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == before or not seen[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = seen
+    links = settle(links)
+    while not _all_stars(links):
         links = settle(_stars(_stars(links, True), False))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
