@@ -180,7 +180,9 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
         .groupBy("run").agg(F.collect_list(F.struct("at", "strings")).alias("parts"))
     )
     # A run that occurs twice is a repeat from end to end; in others, what was found inside.
-    known = kinds.select("whole", "n").join(inside, F.col("whole") == F.col("run"), "left").filter("n > 1 OR parts IS NOT NULL")
+    # Settled, so that the join can split the copies of a very common run over tasks.
+    known = kinds.select("whole", "n").join(inside, F.col("whole") == F.col("run"), "left")
+    known = settle(known.filter("n > 1 OR parts IS NOT NULL").drop("run"))
     everything = F.array(F.struct(F.lit(0).alias("at"), F.col("strings").alias("strings")))
     parts = F.when(F.col("n") > 1, everything).otherwise(F.col("parts"))
     differ = found.filter("open").join(known, "whole").select("key", "start", F.explode(parts).alias("part"))
