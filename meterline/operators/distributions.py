@@ -216,7 +216,9 @@ def summary_stats(df: DataFrame, columns=S.SUMMARY_COLUMNS) -> DataFrame:
     """
     cols = list(columns)
     vc = order_stats.value_counts(reshape.long_values(df, cols), F.col("value"), ["column_name"])
-    stats = order_stats.lower_quantiles(vc, ["column_name"], SUMMARY_PROBS, SUMMARY_NAMES, with_moments=True)
+    stats = order_stats.lower_quantiles(
+        vc, ["column_name"], SUMMARY_PROBS, SUMMARY_NAMES, len(cols), with_moments=True
+    )
     names = df.sparkSession.createDataFrame(list(enumerate(cols)), "_order int, column_name string")
     return names.join(stats, "column_name", "left").orderBy("_order").select(
         "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
@@ -250,14 +252,17 @@ def box_stats_by(
     None for a grouping column without a known bound.
     """
     vc = order_stats.value_counts(df, F.col(column), [by])
-    quartiles = order_stats.interpolated_quantiles(vc, [by])
+    quartiles = order_stats.interpolated_quantiles(vc, [by], groups_at_most=groups_at_most)
     return order_stats.box_stats(vc, quartiles, [by], groups_at_most)
 
 
 def box_stats_by_approx(
     df: DataFrame, column: str = S.DURATION, by: str = S.HOUR, accuracy: int = 10000, groups_at_most: int | None = HOURS
 ) -> DataFrame:
-    """As ``box_stats_by`` with sketch quartiles for very large groups; whiskers stay exact."""
+    """As ``box_stats_by`` with sketch quartiles for very large groups; whiskers stay exact.
+
+    Two passes over the rows, each with partial aggregates; distinct values are never shuffled.
+    """
     v = missing.present_double(column)
     sketch = df.groupBy(by).agg(
         F.count(v).cast("bigint").alias("n"),
@@ -266,15 +271,15 @@ def box_stats_by_approx(
     quartiles = sketch.select(
         by, "n", *[F.col("_q")[k].alias(name) for k, name in enumerate(order_stats.BOX_NAMES)]
     )
-    vc = order_stats.value_counts(df, F.col(column), [by])
-    return order_stats.box_stats(vc, quartiles, [by], groups_at_most)
+    rows = df.select(by, v.alias("value"), F.lit(1).alias("cnt")).filter(F.col("value").isNotNull())
+    return order_stats.box_stats(rows, quartiles, [by], groups_at_most)
 
 
 def box_stats_columns(df: DataFrame, columns=(S.DURATION, S.DISTANCE)) -> DataFrame:
     """Box-plot numbers of each column over all rows, one row per column, always present."""
     cols = list(columns)
     vc = order_stats.value_counts(reshape.long_values(df, cols), F.col("value"), ["column_name"])
-    quartiles = order_stats.interpolated_quantiles(vc, ["column_name"])
+    quartiles = order_stats.interpolated_quantiles(vc, ["column_name"], groups_at_most=len(cols))
     stats = order_stats.box_stats(vc, quartiles, ["column_name"], len(cols))
     names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "_order int, column_name string")
     return names.join(stats, "column_name", "left").orderBy("_order").select(
@@ -290,7 +295,7 @@ def iqr_outliers_by(
 ) -> DataFrame:
     """``(by, column, side)`` for each row outside its group's box-plot fences."""
     vc = order_stats.value_counts(df, F.col(column), [by])
-    group_fences = order_stats.fences(order_stats.interpolated_quantiles(vc, [by]))
+    group_fences = order_stats.fences(order_stats.interpolated_quantiles(vc, [by], groups_at_most=groups_at_most))
     out = order_stats.outside_fences(df, F.col(column).cast("double"), group_fences, [by], groups_at_most)
     return out.select(F.col(by), F.col(column), "side")
 
@@ -300,6 +305,6 @@ def iqr_outliers_columns(df: DataFrame, columns=(S.DURATION, S.DISTANCE)) -> Dat
     cols = list(columns)
     long = reshape.long_values(df, cols)
     vc = order_stats.value_counts(long, F.col("value"), ["column_name"])
-    column_fences = order_stats.fences(order_stats.interpolated_quantiles(vc, ["column_name"]))
+    column_fences = order_stats.fences(order_stats.interpolated_quantiles(vc, ["column_name"], groups_at_most=len(cols)))
     out = order_stats.outside_fences(long, F.col("value"), column_fences, ["column_name"], len(cols))
     return out.select("column_name", "value", "side")

@@ -3,8 +3,8 @@
 A column is first reduced to ``(group, value, cnt)``: a hash aggregate with a map-side
 partial step, so a hot group or a hot value is summed inside each task before the
 shuffle, and the table that is sorted has one row per distinct value, not per trip.
-Cumulative counts over that table (one window, partitioned by group) locate any
-rank exactly:
+Each group's values are cut into buckets, and cumulative counts over buckets and then
+inside them locate any rank exactly:
 
 - interpolated quantile at 0-based position (n - 1) p, between the neighbours
   (1, 2, 3, 4 give 1.75, 2.5, 3.25);
@@ -35,79 +35,55 @@ def value_counts(df: DataFrame, value: Column, group_cols: list[str]) -> DataFra
     return keyed.groupBy(*group_cols, "value").agg(F.count(F.lit(1)).cast("bigint").alias("cnt"))
 
 
-# Largest number of distinct values of one group ranked inside a single task.
-MAX_VALUES_PER_TASK = 2_000_000
+# Buckets each group's values are cut into, so that no task ranks a whole group.
+BUCKETS = 64
 
 
-def _ranked_in_one_task(vc: DataFrame, group_cols: list[str]) -> DataFrame:
-    running = Window.partitionBy(*group_cols).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*group_cols)
-    return (
-        vc.withColumn("cum_hi", F.sum("cnt").over(running))
-        .withColumn("cum_lo", F.col("cum_hi") - F.col("cnt"))
-        .withColumn("n", F.sum("cnt").over(whole))
-        .withColumn("weighted_sum", F.sum(F.col("value") * F.col("cnt")).over(whole))
-    )
+def _in_buckets(vc: DataFrame, group_cols: list[str], groups_at_most: int | None) -> DataFrame:
+    """``vc`` plus ``_bucket``, which rises with the value and splits each group about evenly.
 
+    The cut points are sketch quantiles of the group's distinct values.  They only steer the
+    work: any cut points give the same ranks.
+    """
+    shares = [i / BUCKETS for i in range(1, BUCKETS)]
+    # The sketch reads cnt too, so that Spark shuffles the value counts once for all their uses.
+    distinct_value = F.when(F.col("cnt") > 0, F.col("value"))
+    cuts = vc.groupBy(*group_cols).agg(F.percentile_approx(distinct_value, shares).alias("_cuts"))
+    below = F.filter("_cuts", lambda cut: cut < F.col("value"))
+    joined = joins.join_per_group(vc, cuts, group_cols, groups_at_most)
+    return joined.withColumn("_bucket", F.size(below)).drop("_cuts")
 
-def _ranked_across_tasks(vc: DataFrame, group_cols: list[str], parts: int) -> DataFrame:
-    """Cumulative counts by a distributed prefix sum, for groups too large for one task.
 
-    The value counts are range-partitioned on (group, value) and checkpointed with
-    their partition number, so every later step sees the same partitions.  Each
-    partition's per-group total is a table of at most ``parts`` x groups rows, whose
-    running sums give each partition its offset; within a partition a window adds
-    the local running count.  No task holds more than one range partition.
+def _ranked(vc: DataFrame, group_cols: list[str], groups_at_most: int | None = None) -> DataFrame:
+    """``vc`` plus ``cum_lo`` / ``cum_hi`` (values below / at or below), group size ``n``
+    and the group's ``weighted_sum`` (sum of value x count).
+
+    Bucket totals (at most ``BUCKETS`` rows a group) give each bucket its offset; a window
+    inside the bucket adds the running count.
     """
-    pid = "_range_part"
-    ordered = (
-        vc.repartitionByRange(parts, *group_cols, "value")
-        .withColumn(pid, F.spark_partition_id())
-        .checkpoint(eager=True)
+    bucketed = _in_buckets(vc, group_cols, groups_at_most)
+    totals = bucketed.groupBy(*group_cols, "_bucket").agg(
+        F.sum("cnt").alias("_total"), F.sum(F.col("value") * F.col("cnt")).alias("_weighted")
     )
-    totals = ordered.groupBy(pid, *group_cols).agg(
-        F.sum("cnt").alias("_part_total"), F.sum(F.col("value") * F.col("cnt")).alias("_part_weighted")
-    )
-    before = Window.partitionBy(*group_cols).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*group_cols)
+    before = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        pid,
         *group_cols,
-        F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_part_total").over(Window.partitionBy(*group_cols)).alias("n"),
-        F.sum("_part_weighted").over(Window.partitionBy(*group_cols)).alias("weighted_sum"),
+        "_bucket",
+        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_total").over(group).alias("n"),
+        F.sum("_weighted").over(group).alias("weighted_sum"),
     )
-    local = Window.partitionBy(pid, *group_cols).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    with_local = ordered.withColumn("_local", F.sum("cnt").over(local))
-    # offsets has one row per (range partition, group): a bound of parts x groups rows.
-    joined = with_local.join(F.broadcast(offsets), [pid, *group_cols])
-    return joined.select(
-        *group_cols,
-        "value",
-        "cnt",
-        (F.col("_offset") + F.col("_local")).alias("cum_hi"),
-        (F.col("_offset") + F.col("_local") - F.col("cnt")).alias("cum_lo"),
-        "n",
-        "weighted_sum",
+    in_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    rows_at_most = None if groups_at_most is None else groups_at_most * BUCKETS
+    joined = joins.join_per_group(bucketed, offsets, [*group_cols, "_bucket"], rows_at_most)
+    return (
+        joined.withColumn("cum_hi", F.col("_offset") + F.sum("cnt").over(in_bucket))
+        .withColumn("cum_lo", F.col("cum_hi") - F.col("cnt"))
+        .drop("_bucket", "_offset")
     )
 
 
-def _ranked(vc: DataFrame, group_cols: list[str], max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
-    """``vc`` plus ``cum_lo`` / ``cum_hi`` (values below / at or below), group size ``n``
-    and the group's ``weighted_sum`` (sum of value x count).
-
-    The largest group's number of distinct values is checked first; up to
-    ``max_values_per_task`` a group is ranked by one window in one task, beyond it
-    by a prefix sum spread over range partitions.
-    """
-    vc = vc.persist()
-    sizes = vc.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_distinct"))
-    largest = sizes.agg(F.max("_distinct")).first()[0] or 0
-    if largest <= max_values_per_task:
-        return _ranked_in_one_task(vc, group_cols)
-    parts = max(2, -(-int(vc.count()) // max_values_per_task) * 4)
-    return _ranked_across_tasks(vc, group_cols, parts)
-
-
 def _value_at_rank(rank: Column) -> Column:
     """The value holding 0-based ``rank`` in this group's sorted values, else NULL."""
     return F.when((F.col("cum_lo") <= rank) & (rank < F.col("cum_hi")), F.col("value"))
@@ -115,10 +91,10 @@ def _value_at_rank(rank: Column) -> Column:
 
 def interpolated_quantiles(
     vc: DataFrame, group_cols: list[str], probs=BOX_PROBS, names=BOX_NAMES,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
+    groups_at_most: int | None = None,
 ) -> DataFrame:
     """``(group..., n, <name>...)``: linear interpolation at position (n - 1) p."""
-    ranked = _ranked(vc, group_cols, max_values_per_task)
+    ranked = _ranked(vc, group_cols, groups_at_most)
     aggs = [F.first("n").alias("n")]
     for p, name in zip(probs, names):
         pos = (F.col("n") - 1) * F.lit(p)
@@ -139,7 +115,7 @@ def interpolated_quantiles(
 
 
 def lower_quantiles(
-    vc: DataFrame, group_cols: list[str], probs, names, max_values_per_task: int = MAX_VALUES_PER_TASK,
+    vc: DataFrame, group_cols: list[str], probs, names, groups_at_most: int | None = None,
     with_moments: bool = False,
 ) -> DataFrame:
     """``(group..., <name>...)``: smallest value with at least p n values at or below it.
@@ -147,7 +123,7 @@ def lower_quantiles(
     With ``with_moments`` the same aggregate also gives ``count``, ``mean``, sample
     ``stddev`` (two-pass: squared deviations from the group mean), ``min`` and ``max``.
     """
-    ranked = _ranked(vc, group_cols, max_values_per_task)
+    ranked = _ranked(vc, group_cols, groups_at_most)
     aggs = [
         F.min(F.when(F.col("cum_hi") >= F.col("n") * F.lit(p), F.col("value"))).alias(name)
         for p, name in zip(probs, names)

@@ -104,16 +104,11 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(kept).cast("bigint").alias("silver"),
         F.count_if(eligible).cast("bigint").alias("eligible"),
     )
+    names = ("bronze", "silver", "eligible")
     layers = one_pass.select(
-        F.inline(
-            F.array(
-                *[F.struct(F.lit(name).alias("layer"), F.col(name).alias("rows")) for name in ("bronze", "silver")]
-            )
-        )
+        F.inline(F.array(*[F.struct(F.lit(name).alias("layer"), F.col(name).alias("rows")) for name in names]))
     )
-    imputed = profiling.row_count(silver_plans.imputed_silver(bronze), "silver_imputed")
-    tail = one_pass.select(F.lit("eligible").alias("layer"), F.col("eligible").alias("rows"))
-    return layers.unionByName(imputed).unionByName(tail)
+    return layers.unionByName(profiling.row_count(silver_plans.imputed_silver(bronze), "silver_imputed"))
 
 
 # DuckDB SQL stating the results above, over the view trip_records.

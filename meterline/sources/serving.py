@@ -6,12 +6,9 @@ is dropped and recreated.  NaN becomes NULL first, since SQL databases
 reject or mangle it.  The target is a Parquet folder or a JDBC table; either way the
 executors write, nothing passes through the driver.
 
-Capping without a single-task funnel: ``df.limit(n)`` sends up to ``n`` rows from
-every partition into one task, which at thousands of partitions is a large shuffle.
-Instead each partition's row count is computed (a tiny aggregate), the partitions
-that together reach ``n`` rows are chosen (at most ``n`` of them, a proven bound, so
-that list is broadcast), and each chosen partition keeps its first rows.  The rows
-are read where they lie; there is no shuffle of trip rows.
+The cap reads little: rows are counted per file (a columnar scan of only the columns that
+decide which rows exist), the leading files that together reach the cap are chosen, and only
+those files are read in full.
 """
 
 from __future__ import annotations
@@ -58,40 +55,23 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def first_rows(df: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows of ``df`` taken from its leading partitions, no shuffle.
+    """At most ``max_rows`` rows of ``df`` from the leading files that hold them.
 
-    ``df`` must produce the same partitions on each evaluation, as a table scan does.
+    ``df`` must read files, with any columns added and rows filtered out.  At most
+    ``max_rows`` file names reach the Spark driver, as each chosen file holds a row.
     """
     if max_rows <= 0:
         return df.limit(0)
-    pid = "_serving_partition"
-    pos = "_serving_position"
-    tagged = df.withColumn(pid, F.spark_partition_id()).withColumn(
-        pos, F.monotonically_increasing_id() - F.shiftleft(F.col(pid).cast("bigint"), 33)
-    )
-    sizes = tagged.groupBy(pid).agg(F.count(F.lit(1)).alias("_rows"))
-    ordered = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
-    quota = (
-        sizes.withColumn("_before", F.coalesce(F.sum("_rows").over(ordered), F.lit(0)))
-        .filter(F.col("_before") < F.lit(max_rows))
-        .select(pid, (F.lit(max_rows) - F.col("_before")).alias("_quota"))
-    )
-    # quota has one row per chosen partition and every chosen partition holds a row,
-    # so it has at most max_rows rows.
-    chosen = tagged.join(F.broadcast(quota), pid).filter(F.col(pos) < F.col("_quota"))
-    return chosen.select(*df.columns)
-
-
-def publish_table(
-    df: DataFrame, target: ServingTarget, max_rows: int | None = DEFAULT_MAX_ROWS, known_rows: int | None = None
-) -> None:
-    """Replace the serving table with at most ``max_rows`` rows of ``df``, NaN as NULL.
-
-    ``known_rows``, when the caller has it (a written table's count comes from its
-    file footers), lets a table within the cap be published whole.
-    """
-    within_cap = max_rows is None or (known_rows is not None and known_rows <= max_rows)
-    rows = df if within_cap else first_rows(df, max_rows)
+    file = F.col("_metadata.file_path")
+    sizes = df.groupBy(file.alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    leading = sizes.select("file", F.coalesce(before, F.lit(0)).alias("before")).filter(F.col("before") < max_rows)
+    return df.filter(file.isin([r["file"] for r in leading.collect()])).limit(max_rows)
+
+
+def publish_table(df: DataFrame, target: ServingTarget, max_rows: int | None = DEFAULT_MAX_ROWS) -> None:
+    """Replace the serving table with at most ``max_rows`` rows of ``df``, NaN as NULL."""
+    rows = df if max_rows is None else first_rows(df, max_rows)
     rows = nan_to_null(rows)
     if target.kind == "parquet":
         versions.write_version(rows, target.location)

@@ -51,18 +51,23 @@ def test_preview_orders_nulls_first_nan_last(spark):
     assert got[4] == (2, 1.0)
 
 
-def test_first_rows_caps_without_repeating(spark):
-    df = rows_frame(spark, 1000, parts=7)
-    capped = serving.first_rows(df, 250)
-    ids = [r["id"] for r in capped.collect()]
-    assert len(ids) == 250 and len(set(ids)) == 250
-    assert serving.first_rows(df, 5000).count() == 1000
+def test_first_rows_reads_only_the_leading_files(spark, scratch):
+    rows_frame(spark, 1000, parts=7).write.parquet(f"{scratch}/t")
+    df = spark.read.parquet(f"{scratch}/t").filter("id % 2 = 0").withColumn("twice", F.col("id") * 2)
+    capped = serving.first_rows(df, 150)
+    rows = capped.select("id", "twice").collect()
+    assert len(rows) == 150 and len({r["id"] for r in rows}) == 150
+    assert all(r["id"] % 2 == 0 and r["twice"] == 2 * r["id"] for r in rows)
+    assert capped.select(F.input_file_name()).distinct().count() <= 3  # about 71 kept rows a file
+    assert capped.columns == df.columns
+    assert serving.first_rows(df, 5000).count() == 500
     assert serving.first_rows(df, 0).count() == 0
 
 
 def test_publish_replaces_and_turns_nan_to_null(spark, scratch):
     target = serving.ServingTarget.parquet(f"{scratch}/serving")
-    df = spark.createDataFrame([(1, NAN), (2, 3.0), (3, None)], "id long, v double")
+    spark.createDataFrame([(1, NAN), (2, 3.0), (3, None)], "id long, v double").write.parquet(f"{scratch}/t")
+    df = spark.read.parquet(f"{scratch}/t")
     serving.publish_table(df, target, 2)
     first = serving.scan_table(spark, target).collect()
     assert len(first) == 2

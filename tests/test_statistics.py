@@ -150,18 +150,24 @@ def test_empty_reports(spark):
     assert reports.payment_analysis(df).count() == 0
 
 
-def test_ranking_spread_over_range_partitions_matches_one_task(spark):
+def test_quantiles_of_groups_larger_than_the_buckets(spark):
     rng = np.random.default_rng(11)
-    rows = [(float(v), g) for g in ("a", "b") for v in np.round(rng.exponential(5, 3000), 2)]
-    df = spark.createDataFrame(rows, "x double, g string")
+    groups = {"a": np.round(rng.exponential(5, 3000), 2), None: np.round(rng.normal(0, 50, 2000), 2), "one": [7.25] * 40}
+    df = spark.createDataFrame([(float(v), g) for g, values in groups.items() for v in values], "x double, g string")
     vc = order_stats.value_counts(df, F.col("x"), ["g"])
-    one = {r["g"]: r for r in order_stats.interpolated_quantiles(vc, ["g"]).collect()}
-    spread = {r["g"]: r for r in order_stats.interpolated_quantiles(vc, ["g"], max_values_per_task=50).collect()}
-    assert one == spread
-    names = ("a", "b", "c")
-    low_one = order_stats.lower_quantiles(vc, ["g"], (0.25, 0.5, 0.75), names).collect()
-    low_spread = order_stats.lower_quantiles(vc, ["g"], (0.25, 0.5, 0.75), names, max_values_per_task=50).collect()
-    assert sorted(low_one) == sorted(low_spread)
+    lower = {
+        r["g"]: r for r in order_stats.lower_quantiles(vc, ["g"], (0.25, 0.5, 0.75), ("q1", "median", "q3")).collect()
+    }
+    for groups_at_most in (None, 3):
+        found = {
+            r["g"]: r for r in order_stats.interpolated_quantiles(vc, ["g"], groups_at_most=groups_at_most).collect()
+        }
+        assert set(found) == set(groups)
+        for g, values in groups.items():
+            assert found[g]["n"] == len(values)
+            for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+                assert math.isclose(found[g][name], np.quantile(values, p), rel_tol=1e-12, abs_tol=1e-12)
+                assert lower[g][name] == np.quantile(values, p, method="inverted_cdf")
 
 
 def test_approx_summary_quartiles_within_rank_bounds(spark, medium_dir):
