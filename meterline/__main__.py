@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.job(args.job)(spark, args.tables_dir)
         if args.out:
             result.write.parquet(args.out)
+            result = spark.read.parquet(args.out)
         if args.show:
             result.show(args.show, truncate=False)
     except Exception as exc:

@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.plans import exploration, profiles, refresh, scoring, silver, statistics, training
+from meterline.plans import exploration, monitoring, profiles, refresh, scoring, silver, statistics, training
 from meterline.streaming import requests as request_streams
 from meterline.streaming import trips as trip_streams
 
-_MODULES = (silver, profiles, statistics, training, refresh, exploration, scoring, trip_streams, request_streams)
+_MODULES = (silver, profiles, statistics, training, refresh, exploration, scoring, monitoring, trip_streams, request_streams)
 
 JOB_NAMES = (
     "bronze_to_silver", "silver_imputed", "publish_serving_table", "nightly_refresh",
@@ -27,6 +27,8 @@ JOB_NAMES = (
     "validate_requests", "unique_requests", "request_error_counts", "request_arrivals_by_hour",
     "score_requests_batch",
     "append_prediction_log",
+    "prediction_drift", "prediction_log_audit", "request_feature_drift", "refresh_reports",
+    "rescore_logged_predictions", "retrain_on_drift", "tune_duration_model",
     "silver_stream_ingest", "hourly_report_stream", "payment_report_stream", "anomaly_audit_stream",
     "score_requests_stream", "prediction_log_stream",
 )

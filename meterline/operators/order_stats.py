@@ -54,33 +54,38 @@ def _in_buckets(vc: DataFrame, group_cols: list[str], groups_at_most: int | None
     return joined.withColumn("_bucket", F.size(below)).drop("_cuts")
 
 
-def _ranked(vc: DataFrame, group_cols: list[str], groups_at_most: int | None = None) -> DataFrame:
-    """``vc`` plus ``cum_lo`` / ``cum_hi`` (values below / at or below), group size ``n``
-    and the group's ``weighted_sum`` (sum of value x count).
+def running_sums(
+    vc: DataFrame, group_cols: list[str], columns: list[str], groups_at_most: int | None = None
+) -> DataFrame:
+    """``vc`` plus, for each column c, ``c_upto`` (its sum over values at or below) and ``c_total``.
 
     Bucket totals (at most ``BUCKETS`` rows a group) give each bucket its offset; a window
-    inside the bucket adds the running count.
+    inside the bucket adds the running sum.
     """
     bucketed = _in_buckets(vc, group_cols, groups_at_most)
-    totals = bucketed.groupBy(*group_cols, "_bucket").agg(
-        F.sum("cnt").alias("_total"), F.sum(F.col("value") * F.col("cnt")).alias("_weighted")
-    )
+    totals = bucketed.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(c) for c in columns])
     group = Window.partitionBy(*group_cols)
     before = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *group_cols,
         "_bucket",
-        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_total").over(group).alias("n"),
-        F.sum("_weighted").over(group).alias("weighted_sum"),
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}_before") for c in columns],
+        *[F.sum(c).over(group).alias(f"{c}_total") for c in columns],
     )
     in_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     rows_at_most = None if groups_at_most is None else groups_at_most * BUCKETS
     joined = joins.join_per_group(bucketed, offsets, [*group_cols, "_bucket"], rows_at_most)
-    return (
-        joined.withColumn("cum_hi", F.col("_offset") + F.sum("cnt").over(in_bucket))
-        .withColumn("cum_lo", F.col("cum_hi") - F.col("cnt"))
-        .drop("_bucket", "_offset")
+    summed = joined.withColumns({f"{c}_upto": F.col(f"_{c}_before") + F.sum(c).over(in_bucket) for c in columns})
+    return summed.drop("_bucket", *[f"_{c}_before" for c in columns])
+
+
+def _ranked(vc: DataFrame, group_cols: list[str], groups_at_most: int | None = None) -> DataFrame:
+    """``vc`` plus ``cum_lo`` / ``cum_hi`` (values below / at or below), group size ``n``
+    and the group's ``weighted_sum`` (sum of value x count)."""
+    weighted = vc.withColumn("weighted", F.col("value") * F.col("cnt"))
+    summed = running_sums(weighted, group_cols, ["cnt", "weighted"], groups_at_most)
+    return summed.withColumnsRenamed({"cnt_upto": "cum_hi", "cnt_total": "n", "weighted_total": "weighted_sum"}).withColumn(
+        "cum_lo", F.col("cum_hi") - F.col("cnt")
     )
 
 

@@ -34,14 +34,19 @@ def hourly_report_from_sums(sums: DataFrame) -> DataFrame:
     ).orderBy(S.HOUR)
 
 
-def payment_report_from_sums(sums: DataFrame) -> DataFrame:
+def trips_and_mean(sums: DataFrame, key: str, name: str) -> DataFrame:
+    """``(<name>, total_trips, avg_duration)`` from the sums per ``key``."""
     return sums.select(
-        F.col(S.PAYMENT).cast("bigint").alias(S.PAYMENT),
+        F.col(key).cast("bigint").alias(name),
         F.col("trips").alias("total_trips"),
         _rounded_mean().alias("avg_duration"),
     )
 
 
+def payment_report_from_sums(sums: DataFrame) -> DataFrame:
+    return trips_and_mean(sums, S.PAYMENT, S.PAYMENT)
+
+
 def avg_duration_by_hour(silver: DataFrame) -> DataFrame:
     """``(pickuphour, avgduration)``, hours with trips only, ascending; mean to 1 decimal."""
     return hourly_report_from_sums(duration_sums(silver, S.HOUR))

@@ -82,8 +82,8 @@ def _log_setup(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str
 
 
 def score_requests_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores ``eta_requests`` with the saved quick model (trained first if absent)."""
-    model_path = training.ensure_quick_model(spark, tables_dir)
+    """Scores ``eta_requests`` with the saved quick model."""
+    model_path = training.quick_model_path(spark, tables_dir)
     run, log_path, prior = _log_setup(spark, tables_dir, "score_requests_batch")
     return run_score_batch(spark, _requests(spark, tables_dir), model_path, run, log_path, prior)
 
@@ -106,7 +106,7 @@ def run_append_prediction_log(
 
 def append_prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logs the valid requests of ``eta_requests`` not yet in ``prediction_log``."""
-    model_path = training.ensure_quick_model(spark, tables_dir)
+    model_path = training.quick_model_path(spark, tables_dir)
     run, log_path, prior = _log_setup(spark, tables_dir, "append_prediction_log")
     return run_append_prediction_log(
         spark, _requests(spark, tables_dir), model_path, log_path, f"{run}/staging", prior

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meterline import schema as S
 from meterline.operators import cleaning, modeling, sampling
 from meterline.plans import profiles, reference_sql
-from meterline.plans.silver import imputed_silver, silver_trips
+from meterline.plans.silver import imputed_silver, silver_path, silver_trips
 from meterline.sources import tables, versions, workspace
 
 SEED = 42
@@ -43,7 +43,7 @@ def scaled_model_path(spark: SparkSession, tables_dir: str) -> str:
 def labelled_split(df: DataFrame) -> DataFrame:
     """Eligible rows with a fixed train/test label, checkpointed to the shared folder."""
     workspace.shared_dir(df.sparkSession)
-    return sampling.with_split(workspace.spread(df), TEST_FRACTION, SEED).checkpoint(eager=True)
+    return sampling.with_split(df.hint("rebalance"), TEST_FRACTION, SEED).checkpoint(eager=True)
 
 
 def split_metrics(split: DataFrame, model: PipelineModel) -> tuple:
@@ -112,23 +112,10 @@ def run_train_scaled(spark: SparkSession, silver_root: str, model_path: str) ->
 
 
 def train_scaled_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Standalone trainer over a freshly written standard silver of ``tables_dir``."""
-    from meterline.plans.silver import bronze_to_silver, silver_path
-
-    bronze_to_silver(spark, tables_dir)
+    """Standalone trainer over the stored silver of ``tables_dir``; fails when none was written."""
     return run_train_scaled(spark, silver_path(spark, tables_dir), scaled_model_path(spark, tables_dir))
 
 
-def ensure_quick_model(spark: SparkSession, tables_dir: str) -> str:
-    """Path of the saved quick model for ``tables_dir``, training it first if absent."""
-    path = quick_model_path(spark, tables_dir)
-    try:
-        modeling.load_model(path)
-    except modeling.ModelNotLoaded:
-        train_quick_model(spark, tables_dir)
-    return path
-
-
 def evaluate_model(model: PipelineModel, silver: DataFrame) -> DataFrame:
     """rows, rmse, r2 and mean prediction of ``model`` over all eligible silver rows."""
     scored = model.transform(eligible_quick(silver))
@@ -137,7 +124,7 @@ def evaluate_model(model: PipelineModel, silver: DataFrame) -> DataFrame:
 
 def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the saved quick model once and measures it on the current silver."""
-    model = modeling.load_model(ensure_quick_model(spark, tables_dir))
+    model = modeling.load_model(quick_model_path(spark, tables_dir))
     return evaluate_model(model, silver_trips(spark, tables_dir))
 
 

@@ -53,14 +53,6 @@ def new_run_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     return f"{workspace_for(spark, tables_dir)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df, minimum: int | None = None):
-    """``df`` over at least ``minimum`` partitions (default: the cluster's parallelism).
-
-    Inputs read from few large files arrive in few partitions; CPU-heavy steps (model
-    fitting, request parsing) then run on few cores.  Large inputs already have many
-    partitions and pass through unchanged, without a shuffle.
-    """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+def stream_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """The lasting folder of a streaming job: its checkpoint and output, so the next run resumes."""
+    return f"{workspace_for(spark, tables_dir)}/streams/{job}"

@@ -72,9 +72,12 @@ def start_logging(
 
 
 def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores ``eta_requests`` as a stream, row by row; returns every row's result."""
-    model_path = training.ensure_quick_model(spark, tables_dir)
-    run = workspace.new_run_dir(spark, tables_dir, "score_requests_stream")
+    """Scores ``eta_requests`` as a stream, row by row; returns the results of all runs.
+
+    A later run resumes where the last one stopped.
+    """
+    model_path = training.quick_model_path(spark, tables_dir)
+    run = workspace.stream_dir(spark, tables_dir, "score_requests_stream")
     source = tables.table_path(tables_dir, tables.REQUESTS)
     for query in start_scoring(spark, source, model_path, run, f"{run}/checkpoint"):
         common.run_to_end(query)
@@ -82,9 +85,12 @@ def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logs streamed requests once per id; returns the rows appended to the log."""
-    model_path = training.ensure_quick_model(spark, tables_dir)
-    run = workspace.new_run_dir(spark, tables_dir, "prediction_log_stream")
+    """Logs streamed requests once per id; returns the log of all runs.
+
+    A later run resumes where the last one stopped.
+    """
+    model_path = training.quick_model_path(spark, tables_dir)
+    run = workspace.stream_dir(spark, tables_dir, "prediction_log_stream")
     source = tables.table_path(tables_dir, tables.REQUESTS)
     log_path = f"{run}/prediction_log"
     prior = (tables.table_path(tables_dir, tables.PREDICTION_LOG),)

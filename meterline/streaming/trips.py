@@ -103,15 +103,18 @@ def read_anomaly_audit(spark: SparkSession, result_path: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, tables_dir: str, job: str, start, read) -> DataFrame:
-    run = workspace.new_run_dir(spark, tables_dir, job)
+    run = workspace.stream_dir(spark, tables_dir, job)
     source = tables.table_path(tables_dir, tables.TRIPS)
     common.run_to_end(start(spark, source, f"{run}/result", f"{run}/checkpoint"))
     return read(spark, f"{run}/result")
 
 
 def silver_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streams ``trip_records`` into a silver folder; returns the appended rows."""
-    run = workspace.new_run_dir(spark, tables_dir, "silver_stream_ingest")
+    """Streams ``trip_records`` into a lasting silver folder and returns it.
+
+    A later run appends only the trips that arrived since.
+    """
+    run = workspace.stream_dir(spark, tables_dir, "silver_stream_ingest")
     source = tables.table_path(tables_dir, tables.TRIPS)
     common.run_to_end(start_silver_ingest(spark, source, f"{run}/silver", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/silver")

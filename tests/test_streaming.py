@@ -93,3 +93,16 @@ def test_request_streams_score_every_row_and_log_each_id_once(spark, small_dir,
     assert sorted(r["id"] for r in logged.collect()) == sorted(r["id"] for r in batch_rows.collect())
     estimates = scored.filter(F.size("errors") == 0).groupBy("request_id").agg(F.countDistinct("estimated_duration").alias("k"))
     assert estimates.filter(F.col("k") > 1).count() == 0
+
+
+def test_named_stream_jobs_resume(spark, small_dir, scratch):
+    bronze = tables.read_table(spark, small_dir, tables.TRIPS)
+    source = tables.table_path(scratch, tables.TRIPS)
+    parts = _split_into_files(bronze, f"{scratch}/parts", 2)
+    for new_part in (parts[0], parts[1], None):  # the last run finds nothing new
+        if new_part:
+            spark.read.parquet(new_part).write.mode("append").parquet(source)
+        arrived = standard_silver(spark.read.parquet(source))
+        got = trip_streams.silver_stream_ingest(spark, scratch)
+        assert got.count() == arrived.count() and got.exceptAll(arrived).count() == 0
+        assert trip_streams.hourly_report_stream(spark, scratch).collect() == reports.avg_duration_by_hour(arrived).collect()
