@@ -16,6 +16,9 @@ Whiskers and outlier counts are again sums over the value counts.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +39,7 @@ def value_counts(df: DataFrame, value: Column, group_cols: list[str]) -> DataFra
 
 
 # Buckets each group's values are cut into, so that no task ranks a whole group.
-BUCKETS = 64
+BUCKETS = 16
 
 
 def _in_buckets(vc: DataFrame, group_cols: list[str], groups_at_most: int | None) -> DataFrame:
@@ -49,9 +52,10 @@ def _in_buckets(vc: DataFrame, group_cols: list[str], groups_at_most: int | None
     # The sketch reads cnt too, so that Spark shuffles the value counts once for all their uses.
     distinct_value = F.when(F.col("cnt") > 0, F.col("value"))
     cuts = vc.groupBy(*group_cols).agg(F.percentile_approx(distinct_value, shares).alias("_cuts"))
-    below = F.filter("_cuts", lambda cut: cut < F.col("value"))
+    # Added comparisons stay in generated code, where a lambda over the array would not.
+    below = reduce(add, [(F.col("_cuts")[i] < F.col("value")).cast("int") for i in range(BUCKETS - 1)])
     joined = joins.join_per_group(vc, cuts, group_cols, groups_at_most)
-    return joined.withColumn("_bucket", F.size(below)).drop("_cuts")
+    return joined.withColumn("_bucket", below).drop("_cuts")
 
 
 def running_sums(
