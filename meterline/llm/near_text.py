@@ -181,8 +181,9 @@ def _finely_differ(similarity: int) -> Column:
 def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
-    Texts link when their shingle sets reach ``similarity`` percent; a component's id is
-    its smallest ``doc_id``.  A text with fewer words than ``width`` is one shingle.
+    ``key`` is a hash of the row's id and text; ``group`` tells components apart even where ids
+    are missing or shared.  Texts link when their shingle sets reach ``similarity`` percent; a
+    component's id is its smallest ``doc_id``.  A text with fewer words than ``width`` is one shingle.
     Missing texts and texts without words have no shingles and no links.  Repeated rows and ids
     link like any others; a missing id counts only if its component has no other.
     """
@@ -270,18 +271,19 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
     grouped = described.join(tied, F.col("set") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set"))
     smallest = grouped.filter("n > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "group", "left").select(
-        "doc_id", "key", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id")
+        "doc_id", "key", "group", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id")
     )
 
 
 def keep_one_each(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each component: the one with the component's smallest id.
 
-    Of rows that repeat that id, one stays.  Documents without words are not linked and stay.
+    Of a component's rows that share that id, or that all lack one, one stays.  Documents without
+    words are not linked and stay; rows equal in id and text count once.
     """
     linked = link_texts(docs.select("doc_id", "text"), width, similarity)
-    keep = linked.filter("n_shingles = 0 OR doc_id IS NULL OR doc_id = component_id")
-    alone = keep.groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("key")).alias("_own")).agg(F.min("key").alias("_key"))
+    keep = linked.filter("n_shingles = 0 OR doc_id <=> component_id")
+    alone = keep.groupBy("group", F.when(F.col("n_shingles") == 0, F.col("key")).alias("_own")).agg(F.min("key").alias("_key"))
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     kept = keyed.join(alone.select("_key").distinct(), "_key", "left_semi")
     return kept.dropDuplicates(["_key"]).drop("_key")
@@ -290,4 +292,4 @@ def keep_one_each(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILAR
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole corpus: three-word shingles, 90 percent alike."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return link_texts(docs, 3, 90).drop("key")
+    return link_texts(docs, 3, 90).drop("key", "group")

@@ -62,6 +62,16 @@ def test_one_document_of_each_group_stays(odd_docs):
     assert len(ids) == len(set(ids)) and {1, 4, 5, 6, 7, 8} <= set(ids) and not {2, 3, 9} & set(ids)
 
 
+def test_different_texts_stay_without_ids_or_with_equal_ones(spark):
+    from conftest import made_up_text
+
+    texts = [made_up_text(i, 60) for i in range(8)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:7]] + [(None, texts[0] + " tail"), (None, texts[4]), (9, texts[7]), (None, texts[7])]
+    kept = near_text.keep_one_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(kept) == 8 and {r["text"].removesuffix(" tail") for r in kept} == set(texts)
+    assert sorted(r["doc_id"] for r in kept if r["doc_id"] is not None) == [7, 7, 7, 9]
+
+
 def without_repeats(texts, size=repeats.WINDOW):
     data = [(t or "").encode() for t in texts]
     seen = collections.Counter(d[i : i + size] for d in data for i in range(len(d) - size + 1))
