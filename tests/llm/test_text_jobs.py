@@ -160,6 +160,17 @@ def test_quality_limits_separate_labelled_texts(spark, medium_dir):
     assert rates[(1,)] > 0.98 and rates[(0,)] < 0.15
 
 
+def test_quality_limits_tighten_with_length(spark, medium_dir):
+    size = F.octet_length("text").alias("size")
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", size)
+    got = quality.classified_documents(spark, medium_dir).filter("perplexity IS NOT NULL").join(docs, "doc_id")
+    by_language = collections.defaultdict(list)
+    for r in got.select("lang", "size", "limit").collect():
+        by_language[r["lang"]].append((r["size"], -r["limit"]))
+    for limits in by_language.values():
+        assert [x for _, x in sorted(limits)] == sorted(x for _, x in limits)
+
+
 def test_quality_of_odd_rows(spark, odd_docs):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(10, 30)], "doc_id bigint, quality int, toxic int")
     got = quality.classify(odd_docs, labels)
