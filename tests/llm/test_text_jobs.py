@@ -171,6 +171,13 @@ def test_quality_limits_tighten_with_length(spark, medium_dir):
         assert [x for _, x in sorted(limits)] == sorted(x for _, x in limits)
 
 
+def test_each_language_has_its_own_limits_in_a_small_corpus(spark, medium_dir):
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet").filter("quality = 1 AND toxic = 0")
+    got = quality.classified_documents(spark, medium_dir).join(labels, "doc_id")
+    medians = {r["lang"]: r for r in got.groupBy("lang").agg(F.median("perplexity").alias("text"), F.median("limit").alias("limit")).collect()}
+    assert medians["de"]["text"] > 1.05 * medians["en"]["text"] and medians["de"]["limit"] > 1.05 * medians["en"]["limit"]
+
+
 def test_quality_of_odd_rows(spark, odd_docs):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(10, 30)], "doc_id bigint, quality int, toxic int")
     got = quality.classify(odd_docs, labels)
