@@ -20,6 +20,8 @@ SHARDS = 16
 # Parts that the documents of one group move in, and most rounds of moves.
 PARTS = 1024
 ROUNDS = 12
+# Least free share of a shard that counts as room; into a smaller gap hardly any part would move.
+LEAST_ROOM = 1 / 64
 # Hash ranges in which documents are numbered; one range is what one task sorts at a time.
 NUMBER_RANGES = 4096
 
@@ -30,17 +32,18 @@ def propagate(parts: DataFrame, quota: int, shards: int = SHARDS, rounds: int =
     Every round joins each part with its group's best shard: the one that holds most of the
     group among those with room, or any other shard if none holds more than its own.  When
     more documents want into a shard than ``quota`` leaves room for, a hash picks the share
-    that fits.  Stops when a round cuts no fewer pairs of neighbours than the one before.
+    that fits.  Stops when a round keeps no more pairs of neighbours together than the one before.
     """
-    moved, least_spread = parts, None
+    moved, most_together = parts, 0.0
     for step in range(rounds):
         held = settle(moved.groupBy("group", "shard").agg(F.sum("n").alias("held")))
         load = {r["shard"]: r["n"] for r in held.groupBy("shard").agg(F.sum("held").alias("n")).collect()}
-        spread = held.count()
-        if least_spread is not None and spread >= least_spread:
+        together = held.agg(F.sum(F.col("held").cast("double") * F.col("held"))).first()[0] or 0.0
+        if together <= most_together:
             break
-        least_spread = spread
-        room = F.element_at(F.array(*(F.lit(max(0, quota - load.get(s, 0))) for s in range(shards))), F.col("shard") + 1)
+        most_together = together
+        free = {s: room if (room := quota - load.get(s, 0)) > quota * LEAST_ROOM else 0 for s in range(shards)}
+        room = F.element_at(F.array(*(F.lit(free[s]) for s in range(shards))), F.col("shard") + 1)
         best = held.groupBy("group").agg(
             F.max_by("shard", F.struct((room > 0).cast("int"), "held", -F.col("shard"))).alias("best"),
             F.max(F.struct((room > 0).cast("int"), "held"))["held"].alias("best_held"),
@@ -55,7 +58,7 @@ def propagate(parts: DataFrame, quota: int, shards: int = SHARDS, rounds: int =
         if not asked:
             break
         fits = F.element_at(
-            F.array(*(F.lit(min(1.0, max(0, quota - load.get(s, 0)) / asked.get(s, 1))) for s in range(shards))),
+            F.array(*(F.lit(min(1.0, free[s] / asked.get(s, 1))) for s in range(shards))),
             F.col("best") + 1,
         )
         # A small group draws one number and moves whole; a large one may fill a shard in part.

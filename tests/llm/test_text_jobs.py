@@ -243,6 +243,14 @@ def test_shards_are_even_and_copies_stay_together(spark, odd_docs):
     assert sum(where[1000 + 2 * i] == where[1001 + 2 * i] for i in range(200)) > 150
 
 
+@pytest.mark.parametrize("paired", [0, 3000])
+def test_a_third_of_all_rows_fills_few_shards(spark, paired):
+    rows = [(i, "copy" if i % 3 == 0 else f"text {i // 3 if i < paired else -i}") for i in range(12_000)]
+    placed = sharding.balance(sharding.describe_texts(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    held = sorted((r["count"] for r in placed.filter("doc_id % 3 = 0").groupBy("shard").count().collect()), reverse=True)
+    assert sum(held) == 4000 and sum(held[:6]) > 0.95 * 4000
+
+
 def test_empty_tables_give_empty_results(odd_docs):
     none = odd_docs.limit(0)
     assert near_text.link_texts(none).count() == 0
