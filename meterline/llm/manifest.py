@@ -107,11 +107,11 @@ def build_manifest(docs: DataFrame, claimed: Column | None = None) -> DataFrame:
     tree = F.coalesce(F.concat(F.lit("="), "source"), F.lit("-"))
     claimed = (F.lit(None) if claimed is None else claimed).cast("string")
     leaves = docs.select(tree.alias("tree"), "doc_id", leaf_digest([F.col(c) for c in FIELDS]).alias("digest"), claimed.alias("claimed"))
-    leaves = ranked(leaves, "tree", ["doc_id", "digest", "claimed"])
+    leaves = ranked(leaves, "tree", ["doc_id", "digest", "claimed"], ["doc_id", "digest", "claimed"])
     layers = _layers(leaves.select("tree", "rank", "count", "digest", F.struct("doc_id", "claimed").alias("item")))
 
     sources = layers[-1].select(F.lit("").alias("tree"), F.col("tree").alias("source"), "digest")
-    sources = ranked(sources, "tree", ["source"]).select("tree", "rank", "count", "digest", F.col("source").alias("item"))
+    sources = ranked(sources, "tree", ["source"], ["source", "digest"]).withColumnRenamed("source", "item")
     crown = _layers(sources)
     no_steps = F.array().cast("array<struct<left:string,right:string>>")
     roots = _proven(crown, crown[-1].select("tree", F.col("digest").alias("root"), no_steps.alias("path")))
