@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from itertools import count, groupby
+from itertools import count, groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -116,6 +116,15 @@ def _rebuilt(prefixes: DataFrame, base: Column, head: Column, weights: list[int]
     return heads.unionByName(tails)
 
 
+def _digests(rows: Iterator[tuple[int, int, str]]) -> Iterator[tuple[int, int, str]]:
+    """The SHA-256 of the comma-joined texts of each node and depth."""
+    for (node, depth), group in groupby(rows, lambda row: row[:2]):
+        joined = hashlib.sha256(next(group)[2].encode())
+        for _, _, ids in group:
+            joined.update(f",{ids}".encode())
+        yield node, depth, joined.hexdigest()
+
+
 def _joined_hashes(members: DataFrame) -> DataFrame:
     """``ends_sha256`` for each ``node`` and ``depth``: SHA-256 of its ascending, comma-joined ``conv_id``.
 
@@ -127,11 +136,9 @@ def _joined_hashes(members: DataFrame) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((row["node"], row["depth"], row["ids"]) for batch in batches for row in batch.to_pylist())
-        for (node, depth), group in groupby(rows, lambda row: row[:2]):
-            joined = hashlib.sha256(next(group)[2].encode())
-            for _, _, ids in group:
-                joined.update(f",{ids}".encode())
-            yield pa.record_batch([pa.array([node]), pa.array([depth]), pa.array([joined.hexdigest()])], ["node", "depth", "ends_sha256"])
+        digests = _digests(rows)
+        while done := list(islice(digests, 10_000)):
+            yield pa.record_batch([pa.array(column) for column in zip(*done, strict=True)], ["node", "depth", "ends_sha256"])
 
     in_order = chunks.repartition("node", "depth").sortWithinPartitions("node", "depth", "chunk")
     return in_order.mapInArrow(digest, "node long, depth long, ends_sha256 string")
