@@ -8,8 +8,8 @@ they may differ by one shingle: then every part with any one shingle left out is
 too.  The cheaper allocation is chosen for each size band from the number of sets in it.
 
 Links are found exactly without listing all pairs of a group of copies: equal sets count
-once; every set is compared with the smallest one of each signature; after that only pairs
-that are still unconnected remain to be compared.
+once; every set is compared with one centre of each signature, the set that shares most with
+others; after that only pairs that are still unconnected remain to be compared.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ RELATED = 4
 # Bits of the filters that spare most signatures and most texts a shuffle; the same for any corpus.
 SIGNATURE_BITS, TEXT_BITS = 1 << 26, 1 << 23
 # 64-bit words of the sketch whose bits bound how much two sets differ.
-SKETCH = 4
+SKETCH = 16
 
 
 def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -219,10 +219,16 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
 
         return docs.select("text").mapInArrow(sign, "signature long, set long")
 
-    shared = signed().groupBy("signature").agg(F.min("set").alias("least"), F.max("set").alias("most")).filter("least < most")
+    shared = signed().groupBy("signature").agg(F.min("set").alias("least"), F.max("set").alias("most"))
     # Settled first, so that the join can split the rows of a very common signature over tasks.
-    shared = settle(shared.select("signature", "least"))
+    shared = settle(shared.filter("least < most").select("signature"))
     met = settle(signed(Filter(shared, "signature", SIGNATURE_BITS)).join(shared, "signature").distinct())
+    # What variants of a text have in common is mostly the text itself, so it shares the most
+    # signatures, and with it as the centre they link at once instead of being compared in pairs.
+    common = settle(met.groupBy("signature").agg(F.count("*").alias("sets")))
+    weights = settle(met.join(common, "signature").groupBy("set").agg(F.sum(F.col("sets") - 1).alias("weight")))
+    centres = met.join(weights, "set").groupBy("signature").agg(F.max(F.struct("weight", "set"))["set"].alias("centre"))
+    met = met.join(settle(centres), "signature")
 
     facts = settle(met.select("set").distinct().join(sets, "set"))
     coarse = facts.drop("key", "band", "fine")
@@ -250,14 +256,14 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
         common = F.size(F.array_intersect("_a", "_b"))
         return both.filter(common * (100 + similarity) >= (F.size("_a") + F.size("_b")) * similarity).select("a", "b")
 
-    first = met.filter("set != least").select(F.col("least").alias("a"), F.col("set").alias("b")).distinct()
+    first = met.filter("set != centre").select(F.col("centre").alias("a"), F.col("set").alias("b")).distinct()
     first = first.join(coarse.alias("x"), F.col("a") == F.col("x.set")).join(coarse.alias("y"), F.col("b") == F.col("y.set"))
     tied = components(verified(first.filter(~_differ(similarity)).select("a", "b")))
 
-    placed = met.join(tied, F.col("set") == F.col("node"), "left").select("signature", "set", "least", F.coalesce("component", "set").alias("part"))
+    placed = met.join(tied, F.col("set") == F.col("node"), "left").select("signature", "set", "centre", F.coalesce("component", "set").alias("part"))
     open_ones = placed.groupBy("signature").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi")
     open_ones = settle(open_ones.select("signature"))
-    rest = settle(placed.filter("set != least").join(open_ones, "signature").join(coarse, "set"))
+    rest = settle(placed.filter("set != centre").join(open_ones, "signature").join(coarse, "set"))
     second = rest.alias("x").join(
         rest.alias("y"),
         (F.col("x.signature") == F.col("y.signature"))
@@ -269,7 +275,7 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
     tied = components(tied.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(verified(second)))
 
     grouped = described.join(tied, F.col("set") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set"))
-    smallest = grouped.filter("n > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    smallest = settle(grouped.filter("n > 0").groupBy("group").agg(F.min("doc_id").alias("smallest")))
     return grouped.join(smallest, "group", "left").select(
         "doc_id", "key", "group", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id")
     )
