@@ -81,6 +81,25 @@ def first_arrivals(requests: DataFrame) -> DataFrame:
     return unique_requests(requests).select("request_id", "received_at", "body")
 
 
+def arrivals(requests: DataFrame) -> DataFrame:
+    """Every received row as ``request_id``, its place ``arrival`` among the copies, and its validated ``fields``."""
+    typed = validate_requests(requests.withColumn("_tie", F.xxhash64("body")), ("request_id", "received_at", "_tie"))
+    return typed.select(
+        "request_id", F.struct("received_at", "_tie").alias("arrival"), F.struct("received_at", *FIELD_COLUMNS, "errors").alias("fields")
+    )
+
+
+def first_validated(requests: DataFrame) -> DataFrame:
+    """The validated fields of each request's earliest-received row.
+
+    Rows are validated first, so that retries are collapsed on a few typed fields and the
+    bodies, which may be long, are never shuffled.  Of several earliest rows with different
+    bodies one is taken by a hash, the same in every run.
+    """
+    first = arrivals(requests).groupBy("request_id").agg(F.min_by("fields", "arrival").alias("first"))
+    return first.select("request_id", "first.*")
+
+
 def request_error_counts(validated: DataFrame) -> DataFrame:
     """``(field, requests)``: rows (one per request) whose errors name each field."""
     return (

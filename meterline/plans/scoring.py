@@ -1,7 +1,6 @@
 """Scoring duration requests with the saved model, and logging each prediction once.
 
-A batch run collapses retries to the earliest-received row per request id, validates
-it, scores valid requests in the same pass (invalid ones get NULL), writes the
+A batch run validates every row, collapses retries to the earliest-received row per request id, scores valid requests in the same pass (invalid ones get NULL), writes the
 scored table once, and derives the quarantine and the log append from that table.
 """
 
@@ -48,8 +47,7 @@ SCORED_COLUMNS = ("request_id", "estimated_duration", "errors")
 
 def score_first_arrivals(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Per request id: validated fields, errors, unrounded prediction and estimate."""
-    validated = req.validate_requests(req.first_arrivals(requests))
-    return req.estimates(req.predict_requests(model, validated))
+    return req.estimates(req.predict_requests(model, req.first_validated(requests)))
 
 
 def run_score_batch(

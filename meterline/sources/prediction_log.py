@@ -1,20 +1,24 @@
 """The append-only prediction log, keyed by request id.
 
-The log is a Parquet folder that only ever receives new files; earlier rows are never
-rewritten.  Older history may live in other tables (``prior``): ids found there count
-as logged too.  Appending is idempotent: rows whose id is already logged anywhere are
-dropped by a left anti join before writing, so rerunning a job after a stop, or
-replaying a streaming batch, adds nothing twice.
-
-Each append first writes its candidate rows to a staging folder of its own, so
-``timestamp`` (the logging time) is fixed once and the appended rows can be returned
-exactly as logged.
+A log is a folder with two parts.  ``appends`` has one folder of Parquet files for each
+append, never rewritten.  ``commits`` has one small numbered file for each append that
+counts.  A run writes its rows, then claims the next number; a claim fails if that file is
+there already.  In that case another run has appended meanwhile: its ids are taken out, and the
+next number is tried.  So runs at the same time log each id once, and a run that stops
+half-way leaves no rows that readers see.
+
+Older history may live in other tables (``prior``): ids found there count as logged too.
+Rerunning a job after a stop, or replaying a streaming batch, adds nothing twice.
 """
 
 from __future__ import annotations
 
+import os
+import time
+import urllib.parse
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,27 +37,45 @@ LOG_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+# Seconds to wait for a claimed commit to be filled before the log is taken to be damaged.
+COMMIT_WAIT = 60.0
+
+
+def commits(spark: SparkSession, log_path: str) -> dict[str, str]:
+    """The name and folder of each append that counts, in order."""
     try:
-        spark.read.schema(LOG_SCHEMA).parquet(path)
-        return True
+        lines = spark.read.text(f"{log_path}/commits").filter("value != ''").orderBy("value").collect()
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    return {name: f"{log_path}/appends/{folder}" for _, name, folder in (line["value"].split("\t") for line in lines)}
+
+
+def _claim(spark: SparkSession, path: str, line: str) -> bool:
+    """Create the file ``path`` with ``line``; False if it exists."""
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.getUri().getScheme() == "file":
+        # Spark's local file system looks first and creates later; the operating system does both at once.
+        local = urllib.parse.unquote(urllib.parse.urlparse(path).path) if path.startswith("file:") else path
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        try:
+            with open(local, "x") as file:
+                file.write(line)
+            return True
+        except FileExistsError:
+            return False
+    try:
+        file = system.create(target, False)
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
             return False
         raise
-
-
-def logged_ids(spark: SparkSession, log_path: str, prior: tuple[str, ...] = ()) -> DataFrame:
-    """``id`` of every logged prediction, in the log and in the prior tables."""
-    frames = [spark.read.parquet(p).select("id") for p in prior]
-    if _exists(spark, log_path):
-        frames.append(spark.read.schema(LOG_SCHEMA).parquet(log_path).select("id"))
-    if not frames:
-        return spark.createDataFrame([], "id bigint")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    file.write(bytearray(line.encode()))
+    file.close()
+    return True
 
 
 def log_rows(scored: DataFrame, model_version: str) -> DataFrame:
@@ -75,26 +97,58 @@ def append_new(
     log_path: str,
     staging_root: str,
     prior: tuple[str, ...] = (),
+    name: str | None = None,
+    remembered: str | None = None,
 ) -> DataFrame:
     """Append rows whose ``id`` is not yet logged; return exactly the appended rows.
 
-    ``rows`` must hold at most one row per id (one per request).  The anti join
-    shuffles the new rows and the log's id column only (the scan reads one column).
+    ``rows`` must hold at most one row per id (one per request).  The join shuffles the new
+    rows and the log's id column only.  An append with the ``name`` of an earlier one is that
+    one and adds nothing.  A caller that remembers the ids of all appends whose names start
+    with ``remembered``, and leaves them out of ``rows`` itself, spares their reading here.
     """
-    run = f"{staging_root.rstrip('/')}/append-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(f"{run}/candidates")
-    candidates = spark.read.schema(LOG_SCHEMA).parquet(f"{run}/candidates")
-    logged = logged_ids(spark, log_path, prior)
-    already = logged.join(candidates.select("id"), "id", "left_semi")
-    fresh = candidates.join(already, "id", "left_anti")
-    fresh.write.parquet(f"{run}/appended")
-    appended = spark.read.schema(LOG_SCHEMA).parquet(f"{run}/appended")
-    appended.write.mode("append").parquet(log_path)
-    return appended
+    name = name or uuid.uuid4().hex
+    staged = f"{staging_root.rstrip('/')}/append-{uuid.uuid4().hex[:12]}"
+    checked: set[str] = set()
+    waited = 0.0
+    fresh = None
+    while True:
+        done = commits(spark, log_path)
+        if name in done:
+            return spark.read.schema(LOG_SCHEMA).parquet(done[name])
+        if fresh is None:
+            # Written first, so that the logging time is the same in every later step.
+            rows.write.parquet(staged)
+            fresh = spark.read.schema(LOG_SCHEMA).parquet(staged)
+            for table in prior:
+                fresh = _without(fresh, spark.read.parquet(table).select("id"))
+        unseen = [other for other in done if other not in checked]
+        checked.update(unseen)
+        others = [done[other] for other in unseen if remembered is None or not other.startswith(remembered)]
+        if others:
+            fresh = _without(fresh, spark.read.parquet(*others).select("id"))
+        folder = f"{len(done) + 1:012d}-{uuid.uuid4().hex[:12]}"
+        fresh.write.parquet(f"{log_path}/appends/{folder}")
+        fresh = spark.read.schema(LOG_SCHEMA).parquet(f"{log_path}/appends/{folder}")
+        number = f"{len(done) + 1:012d}"
+        if _claim(spark, f"{log_path}/commits/{number}", f"{number}\t{name}\t{folder}"):
+            return fresh
+        while len(commits(spark, log_path)) == len(done):
+            if waited > COMMIT_WAIT:
+                raise RuntimeError(f"{log_path}/commits/{number} was claimed but never filled; remove it if no run is writing it")
+            time.sleep(0.2)
+            waited += 0.2
+
+
+def _without(rows: DataFrame, logged: DataFrame) -> DataFrame:
+    """``rows`` whose id is not in ``logged``, of which only the ids of ``rows`` are kept for the join."""
+    already = logged.join(rows.select("id"), "id", "left_semi")
+    return rows.join(already, "id", "left_anti")
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The log's rows; an empty table when nothing was ever logged at ``log_path``."""
-    if not _exists(spark, log_path):
+    done = commits(spark, log_path)
+    if not done:
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(log_path)
+    return spark.read.schema(LOG_SCHEMA).parquet(*done.values())

@@ -4,14 +4,16 @@
   on its own, with the model loaded once.  Results and quarantined (invalid) rows
   go to two folders through Spark's file sink, whose commit log keeps each row
   exactly once across restarts.
-- ``start_logging``: each micro-batch keeps the earliest row per request id, drops
-  ids already logged (in the log or in older history) and appends the rest.  The
-  anti join on the log itself makes a replayed batch, a retry hours later or a
-  restart add nothing twice; no unbounded streaming state is kept.
+- ``start_logging``: keyed state remembers each request id's first arrival, valid or not, and
+  every id in older logs.  A micro-batch logs the valid ones among the ids it sees for the
+  first time; a retry hours later, corrected or not, adds nothing.  A batch is appended
+  under its own name, so one that is replayed after a stop is not logged again.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline import schema as S
 from meterline.operators import modeling
 from meterline.operators import requests as req
-from meterline.plans import scoring, training
+from meterline.plans import training
 from meterline.sources import prediction_log, tables, workspace
 from meterline.streaming import common
 
@@ -54,20 +56,42 @@ def read_scoring_results(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/results").select(*RESULT_COLUMNS)
 
 
+def new_requests(requests: DataFrame, logged: list[DataFrame]) -> DataFrame:
+    """The first arrival of each request id that no earlier batch and no stream in ``logged`` holds.
+
+    ``requests`` and ``logged`` (with ``id``) are streams.  The state is one row of typed fields
+    for each id.  Within a batch the earliest-received row counts.
+    """
+    rows = req.arrivals(requests).withColumn("known", F.lit(False))
+    for log in logged:
+        rows = rows.unionByName(log.select(F.col("id").alias("request_id"), F.lit(True).alias("known")), allowMissingColumns=True)
+    # All rows of a batch have the same current time, so ids seen at one time only are new.
+    seen = rows.withColumn("at", F.current_timestamp()).groupBy("request_id").agg(
+        F.min_by("fields", "arrival").alias("first"), F.max("known").alias("known"), F.min("at").alias("since"), F.max("at").alias("last")
+    )
+    return seen.filter("since = last AND NOT known").select("request_id", "first.*")
+
+
 def start_logging(
     spark: SparkSession, source_path: str, model_path: str, log_path: str, staging_root: str, checkpoint: str,
     prior_logs: tuple[str, ...] = (), model_version: str = S.MODEL_VERSION,
     available_now: bool = True, processing_time: str | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Log the predictions of arriving requests once per id.
+
+    Other jobs may append to the same log: their rows are checked in each batch, the stream's
+    own ones are known from its state.  ``prior_logs`` are read as streams, all of it at first.
+    """
     model = modeling.load_model(model_path)
+    stream_name = f"stream-{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}-"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        scored = scoring.score_first_arrivals(model, batch)
-        rows = prediction_log.log_rows(scored, model_version)
-        prediction_log.append_new(spark, rows, log_path, f"{staging_root}/batch-{batch_id}", prior_logs)
+        rows = prediction_log.log_rows(req.predict_requests(model, batch), model_version)
+        prediction_log.append_new(spark, rows, log_path, staging_root, name=f"{stream_name}{batch_id}", remembered=stream_name)
 
     stream = common.stream_parquet(spark, source_path, max_files_per_trigger)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    new = new_requests(stream, [common.stream_parquet(spark, prior) for prior in prior_logs])
+    writer = new.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return common.with_trigger(writer, available_now, processing_time).start()
 
 

@@ -1,6 +1,7 @@
 """Request-body validation, retries and the prediction log."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -187,3 +188,18 @@ def test_a_uri_names_one_workspace_from_any_folder(spark, scratch, monkeypatch):
     here = workspace.workspace_for(spark, "s3://bucket/tables")
     monkeypatch.chdir(scratch)
     assert workspace.workspace_for(spark, "s3://bucket/tables") == here
+
+
+def test_runs_at_the_same_time_log_each_id_once(spark, scratch):
+    with ThreadPoolExecutor(4) as pool:
+        ids = [range(0, 6), range(3, 9), range(0, 9), range(5, 12)]
+        runs = [pool.submit(prediction_log.append_new, spark, _log_rows(spark, list(i)), f"{scratch}/log", f"{scratch}/stage") for i in ids]
+        returned = [row["id"] for run in runs for row in run.result().collect()]
+    logged = [row["id"] for row in prediction_log.read_log(spark, f"{scratch}/log").collect()]
+    assert sorted(logged) == sorted(returned) == list(range(12))
+
+
+def test_an_append_with_a_known_name_adds_nothing(spark, scratch):
+    append = lambda ids: prediction_log.append_new(spark, _log_rows(spark, ids), f"{scratch}/log", f"{scratch}/stage", name="batch-7")
+    assert [sorted(row["id"] for row in append(ids).collect()) for ids in ([1, 2], [2, 3])] == [[1, 2], [1, 2]]
+    assert prediction_log.read_log(spark, f"{scratch}/log").count() == 2

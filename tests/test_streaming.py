@@ -95,6 +95,25 @@ def test_request_streams_score_every_row_and_log_each_id_once(spark, small_dir,
     assert estimates.filter(F.col("k") > 1).count() == 0
 
 
+def test_a_corrected_retry_in_a_later_batch_is_not_logged(spark, small_dir, scratch):
+    model_path, source = f"{scratch}/quick", f"{scratch}/source"
+    training.run_train_quick(standard_silver(tables.read_table(spark, small_dir, tables.TRIPS)), model_path)
+    # Made-up requests: id 1 is invalid at first, 2 is resent, 3 is in the older log, 4 comes late.
+    good = '{"trip_distance": 3.5, "passenger_count": 1, "pickuphour": 9, "dayof_week": 2, "month": 3}'
+    batches = [[(1, 1, "{}"), (2, 1, good), (3, 1, good)], [(1, 2, good), (2, 2, good)], [(4, 3, good), (4, 2, "{}"), (5, 3, good)]]
+    spark.createDataFrame([(3,)], "id bigint").write.parquet(f"{scratch}/older")
+    prior = (f"{scratch}/older",)
+    for batch in batches:
+        rows = spark.createDataFrame(batch, "request_id bigint, hour int, body string")
+        rows.select("request_id", F.timestamp_seconds(F.col("hour") * 3600).alias("received_at"), "body").coalesce(1).write.mode("append").parquet(source)
+        common.run_to_end(request_streams.start_logging(spark, source, model_path, f"{scratch}/log", f"{scratch}/stage", f"{scratch}/ckpt", prior))
+    logged = [r["id"] for r in prediction_log.read_log(spark, f"{scratch}/log").collect()]
+    batch_rows = scoring.run_append_prediction_log(
+        spark, spark.read.parquet(source), model_path, f"{scratch}/batch_log", f"{scratch}/batch_stage", prior
+    )
+    assert sorted(logged) == sorted(r["id"] for r in batch_rows.collect()) == [2, 5]
+
+
 def test_named_stream_jobs_resume(spark, small_dir, scratch):
     bronze = tables.read_table(spark, small_dir, tables.TRIPS)
     source = tables.table_path(scratch, tables.TRIPS)
