@@ -27,7 +27,7 @@ JOB_NAMES = (
     "validate_requests", "unique_requests", "request_error_counts", "request_arrivals_by_hour",
     "score_requests_batch",
     "append_prediction_log",
-    "prediction_drift", "prediction_log_audit", "request_feature_drift", "refresh_reports",
+    "prediction_drift", "score_and_check_drift", "prediction_log_audit", "request_feature_drift", "refresh_reports",
     "rescore_logged_predictions", "retrain_on_drift", "tune_duration_model",
     "silver_stream_ingest", "hourly_report_stream", "payment_report_stream", "anomaly_audit_stream",
     "score_requests_stream", "prediction_log_stream",

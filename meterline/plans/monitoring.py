@@ -16,9 +16,9 @@ from meterline import schema as S
 from meterline.functions import missing
 from meterline.operators import modeling, order_stats, reports, reshape
 from meterline.operators import requests as req
-from meterline.plans import reference_sql, training
+from meterline.plans import reference_sql, scoring, training
 from meterline.plans.silver import silver_path, silver_trips
-from meterline.sources import tables, versions, workspace
+from meterline.sources import prediction_log, tables, versions, workspace
 
 MAX_GAP_MINUTES = 1.0
 TUNED_DEPTHS = (3, 5, 7)
@@ -56,6 +56,37 @@ def prediction_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift_by_hour(log, silver_trips(spark, tables_dir))
 
 
+def run_service_day(
+    spark: SparkSession, requests: DataFrame, silver: DataFrame, model_path: str, log_path: str, staging_root: str,
+    prior_logs: tuple[str, ...] = (),
+) -> DataFrame:
+    """Log the predictions of ``requests`` to the log that all jobs share, then measure drift on that log.
+
+    Returns ``drift_by_hour`` over the whole log, its rows split into ``logged_before`` and
+    ``logged_now``.  Rows that other runs append meanwhile count with the earlier ones.
+    """
+    appended = scoring.run_append_prediction_log(spark, requests, model_path, log_path, staging_root, prior_logs)
+    log = prediction_log.read_log(spark, log_path)
+    for prior in prior_logs:
+        log = log.unionByName(spark.read.parquet(prior).select(*log.columns))
+    now = appended.groupBy(F.col(S.HOUR).alias("_hour")).agg(F.count(F.lit(1)).alias("_now"))
+    logged_now = F.coalesce("_now", F.lit(0))
+    return drift_by_hour(log, silver).join(now, F.col(S.HOUR).eqNullSafe(F.col("_hour")), "left").select(
+        S.HOUR, (F.col("predictions") - logged_now).alias("logged_before"), logged_now.alias("logged_now"),
+        "mean_predicted", "trips", "mean_duration", "drift",
+    )
+
+
+def score_and_check_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily service run over ``eta_requests``; a second run finds its requests logged."""
+    run = workspace.new_run_dir(spark, tables_dir, "score_and_check_drift")
+    return run_service_day(
+        spark, tables.read_table(spark, tables_dir, tables.REQUESTS), silver_trips(spark, tables_dir),
+        training.quick_model_path(spark, tables_dir), f"{workspace.workspace_for(spark, tables_dir)}/prediction_log",
+        f"{run}/staging", (tables.table_path(tables_dir, tables.PREDICTION_LOG),),
+    )
+
+
 LOG_STATUSES = ("logged", "missing", "rejected", "logged_invalid", "no_request")
 
 

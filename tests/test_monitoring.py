@@ -17,6 +17,8 @@ LOG = (
     "id bigint, trip_distance double, passenger_count int, pickuphour int, predicted_duration double, model_version string"
 )
 
+FULL_LOG = LOG.replace("id bigint,", "id bigint, timestamp timestamp,")
+
 
 def request(number, received=0, **fields):
     """A made-up duration request for the tests."""
@@ -115,3 +117,16 @@ def test_tuning_keeps_a_record_of_each_run(spark, scratch):
     monitoring.run_tuning(trips(spark), f"{scratch}/runs", depths=(1,), trees=2)
     record = spark.read.parquet(f"{scratch}/runs")
     assert record.count() == 3 and record.select("run").distinct().count() == 2
+
+
+def test_a_service_day_counts_its_own_predictions(spark, scratch):
+    modeling.save_model(training.fit_quick(trips(spark), trees=3).model, f"{scratch}/model")
+    spark.createDataFrame([(1, None, 3.5, 2, 9, 20.0, "v1"), (9, None, 3.5, 2, None, 4.0, "v1")], FULL_LOG).write.parquet(f"{scratch}/prior")
+    sent = requests_frame(spark, request(1), request(2), request(3), request(3, received=5), request(4, pickuphour=27), request(5, month="x"))
+    silver_rows = spark.createDataFrame([(9, 10.0), (9, 14.0), (8, 3.0)], "pickuphour int, duration_minutes double")
+    day = lambda: monitoring.run_service_day(spark, sent, silver_rows, f"{scratch}/model", f"{scratch}/log", f"{scratch}/stage", (f"{scratch}/prior",))
+    rows = {r["pickuphour"]: r for r in day().collect()}
+    assert {h: (r["logged_before"], r["logged_now"], r["trips"]) for h, r in rows.items()} == {9: (1, 2, 2), 8: (0, 0, 1), 27: (0, 1, 0), None: (1, 0, 0)}
+    assert rows[9]["mean_duration"] == 12.0 and rows[9]["drift"] == rows[9]["mean_predicted"] - 12.0 and rows[27]["drift"] is None
+    again = {r["pickuphour"]: (r["logged_before"], r["logged_now"]) for r in day().collect()}
+    assert again == {9: (3, 0), 8: (0, 0), 27: (1, 0), None: (1, 0)}
