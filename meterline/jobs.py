@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.plans import exploration, monitoring, profiles, refresh, scoring, silver, statistics, training
+from meterline.plans import experiments, exploration, monitoring, profiles, refresh, scoring, silver, statistics, training
 from meterline.streaming import requests as request_streams
 from meterline.streaming import trips as trip_streams
 
-_MODULES = (silver, profiles, statistics, training, refresh, exploration, scoring, monitoring, trip_streams, request_streams)
+_MODULES = (silver, profiles, statistics, training, refresh, exploration, scoring, monitoring, experiments, trip_streams, request_streams)
 
 JOB_NAMES = (
     "bronze_to_silver", "silver_imputed", "publish_serving_table", "nightly_refresh",
@@ -29,6 +29,7 @@ JOB_NAMES = (
     "append_prediction_log",
     "prediction_drift", "score_and_check_drift", "prediction_log_audit", "request_feature_drift", "refresh_reports",
     "rescore_logged_predictions", "retrain_on_drift", "tune_duration_model",
+    "backtest_duration_model", "compare_silver_recipes", "try_route_history", "feature_importance",
     "silver_stream_ingest", "hourly_report_stream", "payment_report_stream", "anomaly_audit_stream",
     "score_requests_stream", "prediction_log_stream",
 )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline import schema as S
@@ -142,38 +142,40 @@ def scatter_grid(df: DataFrame, x: str = S.DISTANCE, y: str = S.DURATION, bins:
 def correlation_matrix(df: DataFrame, columns=S.CORRELATION_COLUMNS) -> DataFrame:
     """``(col_a, col_b, r)`` for every ordered pair: Pearson r over rows where both are present.
 
-    Each row is laid out once per unordered pair, masked to that pair's complete
-    rows, and one grouped aggregate (covariance and both standard deviations per
-    pair) runs with map-side partial aggregation.  Three aggregates over a pair key
-    stay within generated code, where one wide aggregate of every pair would not.
-    r is NULL with fewer than two complete rows or a constant column, clamped to
-    [-1, 1] against rounding; the diagonal is 1 where defined.
+    Rows are grouped by which of their columns are present, so that one pass gathers the
+    covariance of every pair in place, with one partial result per task and pattern.  A pair's
+    r then pools the patterns that hold both columns.  r is NULL with fewer than two complete
+    rows or a constant column, clamped to [-1, 1] against rounding; the diagonal is 1 where defined.
     """
     cols = list(columns)
+    at = range(len(cols))
+    values = df.select(*[missing.present_double(c).alias(f"v{i}") for i, c in enumerate(cols)])
+    patterns = values.groupBy(*[F.col(f"v{i}").isNotNull().alias(f"has{i}") for i in at]).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(f"v{i}").alias(f"m{i}") for i in at],
+        *[F.covar_pop(f"v{i}", f"v{j}").alias(f"c{i}_{j}") for i in at for j in at if i <= j],
+    )
     pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            va, vb = F.col(a).cast("double"), F.col(b).cast("double")
-            both = va.isNotNull() & ~F.isnan(va) & vb.isNotNull() & ~F.isnan(vb)
-            pairs.append(
-                F.struct(
-                    F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                    F.when(both, va).alias("x"), F.when(both, vb).alias("y"),
-                )
-            )
-    long = df.select(F.inline(F.array(*pairs)))
-    stats = long.groupBy("col_a", "col_b").agg(
-        F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")
+    for i in at:
+        for j in at:
+            both = F.col(f"has{i}") & F.col(f"has{j}")
+            facts = ("n", f"m{i}", f"m{j}", f"c{min(i, j)}_{max(i, j)}", f"c{i}_{i}", f"c{j}_{j}")
+            pairs.append([F.lit(cols[i]), F.lit(cols[j]), *[F.when(both, F.col(f)) for f in facts]])
+    parts = reshape.rows_from_columns(patterns, pairs, ["col_a", "col_b", "n", "mx", "my", "xy", "xx", "yy"])
+    pair = Window.partitionBy("col_a", "col_b")
+    n = F.col("n")
+    # How far each pattern's means lie from those of all the pair's rows.
+    parts = parts.withColumns(
+        {f"d{c}": F.col(f"m{c}") - F.sum(n * F.col(f"m{c}")).over(pair) / F.sum(n).over(pair) for c in ("x", "y")}
     )
-    r = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("sx") > 0, F.lit(1.0))).otherwise(
-        F.when((F.col("sx") > 0) & (F.col("sy") > 0), F.col("cov") / (F.col("sx") * F.col("sy")))
+    sums = parts.groupBy("col_a", "col_b").agg(
+        *[F.sum(n * (F.col(a + b) + F.col(f"d{a}") * F.col(f"d{b}"))).alias(a + b) for a, b in ("xy", "xx", "yy")]
     )
-    clamped = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-    upper = stats.select("col_a", "col_b", clamped.alias("r"))
-    lower = upper.filter(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
+    spread = F.sqrt("xx") * F.sqrt("yy")
+    r = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("xx") > 0, F.lit(1.0))).otherwise(
+        F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("xy") / spread)))
     )
-    return upper.unionByName(lower)
+    return sums.select("col_a", "col_b", r.alias("r"))
 
 
 SUMMARY_PROBS = (0.25, 0.5, 0.75)
@@ -296,15 +298,13 @@ def iqr_outliers_by(
     """``(by, column, side)`` for each row outside its group's box-plot fences."""
     vc = order_stats.value_counts(df, F.col(column), [by])
     group_fences = order_stats.fences(order_stats.interpolated_quantiles(vc, [by], groups_at_most=groups_at_most))
-    out = order_stats.outside_fences(df, F.col(column).cast("double"), group_fences, [by], groups_at_most)
-    return out.select(F.col(by), F.col(column), "side")
+    out = order_stats.outside_fences(vc, group_fences, [by], groups_at_most)
+    return out.select(F.col(by), F.col("value").cast(df.schema[column].dataType).alias(column), "side")
 
 
 def iqr_outliers_columns(df: DataFrame, columns=(S.DURATION, S.DISTANCE)) -> DataFrame:
     """``(column_name, value, side)`` for each row and column outside that column's fences."""
     cols = list(columns)
-    long = reshape.long_values(df, cols)
-    vc = order_stats.value_counts(long, F.col("value"), ["column_name"])
+    vc = order_stats.value_counts(reshape.long_values(df, cols), F.col("value"), ["column_name"])
     column_fences = order_stats.fences(order_stats.interpolated_quantiles(vc, ["column_name"], groups_at_most=len(cols)))
-    out = order_stats.outside_fences(long, F.col("value"), column_fences, ["column_name"], len(cols))
-    return out.select("column_name", "value", "side")
+    return order_stats.outside_fences(vc, column_fences, ["column_name"], len(cols))

@@ -3,8 +3,8 @@
 A column is first reduced to ``(group, value, cnt)``: a hash aggregate with a map-side
 partial step, so a hot group or a hot value is summed inside each task before the
 shuffle, and the table that is sorted has one row per distinct value, not per trip.
-Each group's values are cut into buckets, and cumulative counts over buckets and then
-inside them locate any rank exactly:
+Each group's values are cut into buckets.  Their totals tell which buckets hold the wanted
+ranks, and only the values of those few buckets are sorted and counted to find them exactly:
 
 - interpolated quantile at 0-based position (n - 1) p, between the neighbours
   (1, 2, 3, 4 give 1.75, 2.5, 3.25);
@@ -17,7 +17,7 @@ Whiskers and outlier counts are again sums over the value counts.
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +43,8 @@ BUCKETS = 16
 
 
 def _in_buckets(vc: DataFrame, group_cols: list[str], groups_at_most: int | None) -> DataFrame:
-    """``vc`` plus ``_bucket``, which rises with the value and splits each group about evenly.
+    """``vc`` plus ``_bucket``, which rises with the value and splits each group about evenly,
+    and ``_middle``, a value about the middle of the group's distinct ones.
 
     The cut points are sketch quantiles of the group's distinct values.  They only steer the
     work: any cut points give the same ranks.
@@ -55,7 +56,8 @@ def _in_buckets(vc: DataFrame, group_cols: list[str], groups_at_most: int | None
     # Added comparisons stay in generated code, where a lambda over the array would not.
     below = reduce(add, [(F.col("_cuts")[i] < F.col("value")).cast("int") for i in range(BUCKETS - 1)])
     joined = joins.join_per_group(vc, cuts, group_cols, groups_at_most)
-    return joined.withColumn("_bucket", below).drop("_cuts")
+    middle = F.col("_cuts")[BUCKETS // 2 - 1]
+    return joined.withColumns({"_bucket": below, "_middle": middle}).drop("_cuts")
 
 
 def running_sums(
@@ -80,17 +82,60 @@ def running_sums(
     rows_at_most = None if groups_at_most is None else groups_at_most * BUCKETS
     joined = joins.join_per_group(bucketed, offsets, [*group_cols, "_bucket"], rows_at_most)
     summed = joined.withColumns({f"{c}_upto": F.col(f"_{c}_before") + F.sum(c).over(in_bucket) for c in columns})
-    return summed.drop("_bucket", *[f"_{c}_before" for c in columns])
+    return summed.drop("_bucket", "_middle", *[f"_{c}_before" for c in columns])
 
 
-def _ranked(vc: DataFrame, group_cols: list[str], groups_at_most: int | None = None) -> DataFrame:
-    """``vc`` plus ``cum_lo`` / ``cum_hi`` (values below / at or below), group size ``n``
-    and the group's ``weighted_sum`` (sum of value x count)."""
-    weighted = vc.withColumn("weighted", F.col("value") * F.col("cnt"))
-    summed = running_sums(weighted, group_cols, ["cnt", "weighted"], groups_at_most)
-    return summed.withColumnsRenamed({"cnt_upto": "cum_hi", "cnt_total": "n", "weighted_total": "weighted_sum"}).withColumn(
-        "cum_lo", F.col("cum_hi") - F.col("cnt")
+def _near_ranks(
+    vc: DataFrame, group_cols: list[str], ranks: list[Column], groups_at_most: int | None = None
+) -> DataFrame:
+    """The values around the wanted ranks, with what is known of their group.
+
+    ``ranks`` are 0-based positions in the sorted values, in terms of the group size ``n``.
+    Totals of each bucket (at most ``BUCKETS`` rows a group) tell which buckets hold them; only
+    the values of those are ranked.  Adds ``cum_lo`` / ``cum_hi`` (values below / at or below)
+    and the group's ``n``, ``mean``, ``squares`` (summed squared deviations), ``min`` and ``max``.
+    """
+    bucketed = _in_buckets(vc, group_cols, groups_at_most)
+    # Deviations from a value amid the group, so that large values with a small spread keep their digits.
+    off = F.col("value") - F.col("_middle")
+    totals = bucketed.groupBy(*group_cols, "_bucket").agg(
+        F.sum("cnt").alias("_held"),
+        F.sum(F.col("cnt") * off).alias("_first"),
+        F.sum(F.col("cnt") * off * off).alias("_second"),
+        F.min("value").alias("_min"),
+        F.max("value").alias("_max"),
+        F.first("_middle").alias("_middle"),
+    )
+    group = Window.partitionBy(*group_cols)
+    upto = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    placed = totals.select(
+        *group_cols,
+        "_bucket",
+        "_held",
+        (F.sum("_held").over(upto) - F.col("_held")).alias("_before"),
+        F.sum("_held").over(group).alias("n"),
+        F.sum("_first").over(group).alias("_first"),
+        F.sum("_second").over(group).alias("_second"),
+        F.min("_min").over(group).alias("min"),
+        F.max("_max").over(group).alias("max"),
+        "_middle",
+    )
+    holds = [(F.col("_before") <= r) & (r < F.col("_before") + F.col("_held")) for r in ranks]
+    wanted = placed.filter(reduce(or_, holds)).select(
+        *group_cols,
+        "_bucket",
+        "_before",
+        "n",
+        (F.col("_middle") + F.col("_first") / F.col("n")).alias("mean"),
+        F.greatest(F.col("_second") - F.col("_first") * F.col("_first") / F.col("n"), F.lit(0.0)).alias("squares"),
+        "min",
+        "max",
     )
+    in_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    rows_at_most = None if groups_at_most is None else groups_at_most * BUCKETS
+    near = joins.join_per_group(bucketed.drop("_middle"), wanted, [*group_cols, "_bucket"], rows_at_most)
+    ranked = near.withColumn("cum_hi", F.col("_before") + F.sum("cnt").over(in_bucket))
+    return ranked.withColumn("cum_lo", F.col("cum_hi") - F.col("cnt")).drop("_bucket", "_before")
 
 
 def _value_at_rank(rank: Column) -> Column:
@@ -103,10 +148,11 @@ def interpolated_quantiles(
     groups_at_most: int | None = None,
 ) -> DataFrame:
     """``(group..., n, <name>...)``: linear interpolation at position (n - 1) p."""
-    ranked = _ranked(vc, group_cols, groups_at_most)
+    positions = [(F.col("n") - 1) * F.lit(p) for p in probs]
+    ranks = [r for pos in positions for r in (F.floor(pos), F.ceil(pos))]
+    ranked = _near_ranks(vc, group_cols, ranks, groups_at_most)
     aggs = [F.first("n").alias("n")]
-    for p, name in zip(probs, names):
-        pos = (F.col("n") - 1) * F.lit(p)
+    for pos, name in zip(positions, names):
         aggs.append(F.max(_value_at_rank(F.floor(pos))).alias(f"{name}__lo"))
         aggs.append(F.max(_value_at_rank(F.ceil(pos))).alias(f"{name}__hi"))
         aggs.append(F.first(pos - F.floor(pos)).alias(f"{name}__frac"))
@@ -130,29 +176,21 @@ def lower_quantiles(
     """``(group..., <name>...)``: smallest value with at least p n values at or below it.
 
     With ``with_moments`` the same aggregate also gives ``count``, ``mean``, sample
-    ``stddev`` (two-pass: squared deviations from the group mean), ``min`` and ``max``.
+    ``stddev``, ``min`` and ``max``.
     """
-    ranked = _ranked(vc, group_cols, groups_at_most)
-    aggs = [
-        F.min(F.when(F.col("cum_hi") >= F.col("n") * F.lit(p), F.col("value"))).alias(name)
-        for p, name in zip(probs, names)
-    ]
+    # The smallest value with p n values at or below it holds 0-based rank ceil(p n) - 1.
+    ranks = [F.greatest(F.ceil(F.col("n") * F.lit(p)) - 1, F.lit(0)) for p in probs]
+    ranked = _near_ranks(vc, group_cols, ranks, groups_at_most)
+    aggs = [F.max(_value_at_rank(rank)).alias(name) for rank, name in zip(ranks, names)]
     if with_moments:
-        mean = F.col("weighted_sum") / F.col("n")
-        deviation = F.col("value") - mean
         aggs += [
             F.first("n").cast("bigint").alias("count"),
-            F.first(mean).alias("mean"),
-            F.sum(F.col("cnt") * deviation * deviation).alias("_squares"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
+            F.first("mean").alias("mean"),
+            F.first(F.when(F.col("n") > 1, F.sqrt(F.col("squares") / (F.col("n") - 1)))).alias("stddev"),
+            F.first("min").alias("min"),
+            F.first("max").alias("max"),
         ]
-    out = ranked.groupBy(*group_cols).agg(*aggs)
-    if with_moments:
-        out = out.withColumn(
-            "stddev", F.when(F.col("count") > 1, F.sqrt(F.col("_squares") / (F.col("count") - 1)))
-        ).drop("_squares")
-    return out
+    return ranked.groupBy(*group_cols).agg(*aggs)
 
 
 def fences(quartiles: DataFrame, k: float = WHISKER) -> DataFrame:
@@ -171,40 +209,35 @@ def box_stats(
     ``quartiles`` has one row per group (``n``, q1, median, q3); it is joined to the
     value counts, which is as small as the distinct values, never the raw rows.
     """
-    fenced = fences(quartiles)
-    joined = joins.join_per_group(
-        vc, fenced.select(*group_cols, "lower_fence", "upper_fence"), group_cols, groups_at_most
-    )
+    joined = joins.join_per_group(vc, fences(quartiles), group_cols, groups_at_most)
     v = F.col("value")
     inside = (v >= F.col("lower_fence")) & (v <= F.col("upper_fence"))
-    tails = joined.groupBy(*group_cols).agg(
+    return joined.groupBy(*group_cols).agg(
+        *[F.first(c).alias(c) for c in ("n", *BOX_NAMES)],
         F.min(F.when(v >= F.col("lower_fence"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("upper_fence"), v)).alias("whisker_high"),
         F.sum(F.when(~inside, F.col("cnt")).otherwise(F.lit(0))).cast("bigint").alias("outliers"),
     )
-    return quartiles.join(tails, group_cols, "left").select(
-        *group_cols,
-        "n",
-        "q1",
-        "median",
-        "q3",
-        "whisker_low",
-        "whisker_high",
-        F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
-    )
+
+
+# Copies of a value made at a time, so that a very common one never fills memory.
+COPIES = 4096
 
 
 def outside_fences(
-    rows: DataFrame, value: Column, group_fences: DataFrame, group_cols: list[str], groups_at_most: int | None = None
+    vc: DataFrame, group_fences: DataFrame, group_cols: list[str], groups_at_most: int | None = None
 ) -> DataFrame:
-    """Rows whose ``value`` lies below the lower or above the upper fence, with ``side``."""
-    joined = joins.join_per_group(
-        rows.withColumn("_value", value),
-        group_fences.select(*group_cols, "lower_fence", "upper_fence"),
-        group_cols,
-        groups_at_most,
-    )
-    side = F.when(F.col("_value") < F.col("lower_fence"), F.lit("low")).when(
-        F.col("_value") > F.col("upper_fence"), F.lit("high")
+    """``(group..., value, side)`` for every row whose value lies below the lower or above the upper fence.
+
+    Taken from the value counts, so the rows themselves are read only once.
+    """
+    sides = group_fences.select(*group_cols, "lower_fence", "upper_fence")
+    joined = joins.join_per_group(vc, sides, group_cols, groups_at_most)
+    side = F.when(F.col("value") < F.col("lower_fence"), F.lit("low")).when(
+        F.col("value") > F.col("upper_fence"), F.lit("high")
     )
-    return joined.withColumn("side", side).filter(F.col("side").isNotNull())
+    outside = joined.withColumn("side", side).filter(F.col("side").isNotNull())
+    last = F.floor((F.col("cnt") - 1) / COPIES)
+    blocks = outside.select(*group_cols, "value", "side", "cnt", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("_block"))
+    left = F.least(F.lit(COPIES), F.col("cnt") - F.col("_block") * COPIES).cast("int")
+    return blocks.select(*group_cols, "value", "side", F.explode(F.array_repeat(F.lit(0), left))).drop("col")

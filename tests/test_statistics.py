@@ -207,3 +207,33 @@ def test_exact_rounding_against_decimal_arithmetic(spark):
     for row in got:
         exact = (Decimal(row["h"]) / Decimal(100) / Decimal(row["n"])).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
         assert row["r"] == float(exact), (row["h"], row["n"], row["r"], exact)
+
+
+def test_outliers_of_a_very_common_value_are_all_listed(spark):
+    """A value repeated more often than copies are made at a time, in a group without a key too."""
+    rows = [(None, float(v % 10)) for v in range(20000)] + [(None, 500.0)] * 4100 + [(7, 3.0)] * 5 + [(7, None), (7, float("nan"))]
+    df = spark.createDataFrame(rows, "pickuphour int, duration_minutes double")
+    found = distributions.iqr_outliers_by(df, groups_at_most=None).collect()
+    assert len(found) == 4100 and set(map(tuple, found)) == {(None, 500.0, "high")}
+    boxes = {r["pickuphour"]: r.asDict() for r in distributions.box_stats_by(df).collect()}
+    values = np.array([v for h, v in rows if h is None])
+    assert [boxes[None][q] for q in ("q1", "median", "q3")] == list(np.percentile(values, [25, 50, 75]))
+    assert boxes[None]["outliers"] == 4100 and boxes[None]["whisker_high"] == 9.0
+    assert boxes[7]["n"] == 5 and boxes[7]["q1"] == boxes[7]["whisker_low"] == 3.0
+
+
+def test_correlations_pool_rows_with_different_gaps(spark):
+    """Each pair uses the rows that hold both its columns, whatever else they lack."""
+    rng = np.random.default_rng(3)
+    data = rng.normal(1e6, 1.0, (400, 3)) + rng.normal(0, 1, (400, 1))
+    data[rng.random((400, 3)) < 0.3] = np.nan
+    rows = [tuple(None if np.isnan(v) and i % 2 else float(v) for v in r) for i, r in enumerate(data)]
+    df = spark.createDataFrame([(*r, 1.0) for r in rows], "a double, b double, c double, same double")
+    found = {(r["col_a"], r["col_b"]): r["r"] for r in distributions.correlation_matrix(df, ("a", "b", "c", "same")).collect()}
+    assert len(found) == 16
+    for i, x in enumerate("abc"):
+        for j, y in enumerate("abc"):
+            both = ~np.isnan(data[:, i]) & ~np.isnan(data[:, j])
+            assert abs(found[x, y] - np.corrcoef(data[both, i], data[both, j])[0, 1]) < 1e-9
+        assert found[x, "same"] is None
+    assert found["same", "same"] is None
