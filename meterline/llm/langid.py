@@ -24,6 +24,8 @@ FEATURES = 1 << 15
 UNDETERMINED = "und"
 # Sharpness of the loss, and the lead over the runner-up below which an answer is ambiguous.
 SHARPNESS, LEAST_LEAD = 4.0, 0.1
+# Codeword bits summed over a block of text at a time, and losses held at a time, to bound memory.
+BITS_AT_ONCE, LOSSES_AT_ONCE = 8, 1 << 22
 
 _LETTER = regex.compile(r"\p{L}")
 
@@ -88,11 +90,23 @@ def _outputs(texts: list[str | None], weights: np.ndarray) -> np.ndarray:
     """Mean weight of each text's trigrams, by bit."""
     sums, sizes = np.zeros((len(texts), weights.shape[1])), np.zeros(len(texts))
     for grams, owners, firsts, lasts in _features(texts):
-        np.add.at(sums, owners, stretch_sums(weights[grams], firsts, lasts))
+        for bit in range(0, weights.shape[1], BITS_AT_ONCE):
+            bits = slice(bit, bit + BITS_AT_ONCE)
+            np.add.at(sums[:, bits], owners, stretch_sums(weights[:, bits][grams], firsts, lasts))
         np.add.at(sizes, owners, lasts - firsts)
     return sums / np.maximum(sizes, 1)[:, None]
 
 
+def distances(outputs: np.ndarray, code: np.ndarray, trust: np.ndarray) -> np.ndarray:
+    """The weighted loss of every codeword, for each row of classifier outputs."""
+    rows = max(1, LOSSES_AT_ONCE // code.size)
+    found = np.zeros((len(outputs), len(code)))
+    for start in range(0, len(outputs), rows):
+        some = slice(start, start + rows)
+        found[some] = (np.logaddexp(0, -SHARPNESS * outputs[some, None, :] * code) * trust).sum(2)
+    return found
+
+
 def bit_accuracy(docs: DataFrame, languages: list[str], code: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """How often each bit comes out right on each language's texts; rows sum to one."""
     number = {name: i for i, name in enumerate(languages)}
@@ -137,8 +151,7 @@ def identify(docs: DataFrame, training: DataFrame) -> DataFrame:
             spelled = np.array([bool(t and _LETTER.search(t)) for t in texts]) & bool(languages)
             lead, best = np.zeros(len(texts)), np.full(len(texts), len(languages))
             if languages:
-                loss = np.logaddexp(0, -SHARPNESS * _outputs(texts, weights)[:, None, :] * code)
-                distance = (loss * trust).sum(2)
+                distance = distances(_outputs(texts, weights), code, trust)
                 ranked = np.sort(distance, 1)
                 lead = 1 - ranked[:, 0] / ranked[:, 1] if len(languages) > 1 else np.ones(len(texts))
                 best = distance.argmin(1)

@@ -11,7 +11,7 @@ all documents thus weighs no more in any join than a few hundred rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.tables import read, settle
@@ -29,38 +29,39 @@ NUMBER_RANGES = 4096
 def propagate(parts: DataFrame, quota: int, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
     """Move ``parts`` (``group``, ``part``, ``n`` documents, ``shard``) next to their group.
 
-    Every round joins each part with its group's best shard: the one that holds most of the
-    group among those with room, or any other shard if none holds more than its own.  When
-    more documents want into a shard than ``quota`` leaves room for, a hash picks the share
-    that fits.  Stops when a round keeps no more pairs of neighbours together than the one before.
+    Every round joins each part with its group's best shard, the one that holds most of the
+    group; a hash breaks ties, so that shards gain about as much as they lose.  Between two
+    shards as many documents may move one way as the other, and beyond that as many as
+    ``quota`` leaves room for; a hash picks the share that fits.  Shards with room come first
+    until a round keeps no more pairs of neighbours together than the one before; from then on
+    groups also gather in full shards by exchange, until that gains nothing either.
     """
-    moved, most_together = parts, 0.0
-    for step in range(rounds):
+    moved, most_together, exchange = parts, 0.0, False
+    for step in range(2 * rounds):
         held = settle(moved.groupBy("group", "shard").agg(F.sum("n").alias("held")))
         load = {r["shard"]: r["n"] for r in held.groupBy("shard").agg(F.sum("held").alias("n")).collect()}
         together = held.agg(F.sum(F.col("held").cast("double") * F.col("held"))).first()[0] or 0.0
-        if together <= most_together:
-            break
-        most_together = together
+        if together <= most_together or step == rounds:
+            if exchange:
+                break
+            exchange = True
+        most_together = max(most_together, together)
         free = {s: room if (room := quota - load.get(s, 0)) > quota * LEAST_ROOM else 0 for s in range(shards)}
-        room = F.element_at(F.array(*(F.lit(free[s]) for s in range(shards))), F.col("shard") + 1)
-        best = held.groupBy("group").agg(
-            F.max_by("shard", F.struct((room > 0).cast("int"), "held", -F.col("shard"))).alias("best"),
-            F.max(F.struct((room > 0).cast("int"), "held"))["held"].alias("best_held"),
-        )
+        roomy = F.element_at(F.array(*(F.lit(int(exchange or free[s] > 0)) for s in range(shards))), F.col("shard") + 1)
+        rank = F.struct(roomy.alias("roomy"), "held", F.xxhash64("group", "shard").alias("tie"))
+        best = held.groupBy("group").agg(F.max_by("shard", rank).alias("best"), F.max(rank)["held"].alias("best_held"))
         wishes = (
             moved.join(best, "group")
             .join(held, ["group", "shard"])
             .withColumn("wants", (F.col("best") != F.col("shard")) & (F.col("best_held") >= F.col("held")))
         )
         wishes = settle(wishes)
-        asked = {r["best"]: r["n"] for r in wishes.filter("wants").groupBy("best").agg(F.sum("n").alias("n")).collect()}
-        if not asked:
-            break
-        fits = F.element_at(
-            F.array(*(F.lit(min(1.0, free[s] / asked.get(s, 1))) for s in range(shards))),
-            F.col("best") + 1,
-        )
+        flows = wishes.filter("wants").groupBy("shard", "best").agg(F.sum("n").alias("n")).collect()
+        if not flows:
+            if exchange:
+                break
+            continue
+        fits = F.coalesce(F.element_at(_shares({(r["shard"], r["best"]): r["n"] for r in flows}, free), F.col("shard") * shards + F.col("best")), F.lit(0.0))
         # A small group draws one number and moves whole; a large one may fill a shard in part.
         whole = F.col("best_held") * shards < quota
         draw = F.pmod(F.xxhash64(F.lit(step), "group", F.when(whole, 0).otherwise(F.col("part"))), F.lit(1_000_003)) / 1_000_003
@@ -71,6 +72,19 @@ def propagate(parts: DataFrame, quota: int, shards: int = SHARDS, rounds: int =
     return moved
 
 
+def _shares(flows: dict[tuple[int, int], int], free: dict[int, int]) -> Column:
+    """A map from each pair of shards (numbered) to the share of its wishes that can come true."""
+    returned = {(s, t): min(n, flows.get((t, s), 0)) for (s, t), n in flows.items()}
+    beyond = dict.fromkeys(free, 0)
+    for (s, t), n in flows.items():
+        beyond[t] += n - returned[s, t]
+    entries = []
+    for (s, t), n in flows.items():
+        into_room = (n - returned[s, t]) * min(1.0, free[t] / max(1, beyond[t]))
+        entries += [F.lit(s * len(free) + t), F.lit((returned[s, t] + into_room) / n)]
+    return F.create_map(*entries)
+
+
 def number_rows(rows: DataFrame, within: str, name: str) -> DataFrame:
     """``rows`` numbered from 0 without gaps inside each value of ``within``.
 

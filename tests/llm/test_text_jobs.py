@@ -4,6 +4,7 @@ import collections
 import hashlib
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -251,6 +252,49 @@ def test_a_third_of_all_rows_fills_few_shards(spark, paired):
     assert sum(held) == 4000 and sum(held[:6]) > 0.95 * 4000
 
 
+def test_copies_meet_where_linked_rows_fill_every_shard(spark):
+    """Every text occurs twice, so a pair can only meet if others move the other way."""
+    rows = [(i, f"text {i // 2}") for i in range(8000)]
+    placed = sharding.balance(sharding.describe_texts(spark.createDataFrame(rows, "doc_id bigint, text string"))).collect()
+    shard = {r["doc_id"]: r["shard"] for r in placed}
+    counts = collections.Counter(shard.values())
+    assert len(shard) == 8000 and set(counts.values()) == {500}
+    assert sum(shard[i] == shard[i + 1] for i in range(0, 8000, 2)) >= 0.9 * 4000
+
+
+def test_existing_scores_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "one two", "old"), (2, None, "old")], "doc_id bigint, text string, score string")
+    scored = class_lm.score_texts(docs, docs)
+    assert scored.columns.count("score") == 1 and all(r["score"] < 0 for r in scored.collect())
+
+
+def test_decoding_matches_loops(monkeypatch):
+    """Outputs and distances summed piece by piece equal those worked out one at a time."""
+    monkeypatch.setattr(langid, "LOSSES_AT_ONCE", 300)
+    rng, texts = np.random.default_rng(2), ["Some words", None, "", "a", "Été " * 30]
+    code = langid.codewords(12)
+    weights = rng.normal(size=(langid.FEATURES, code.shape[1])).astype(np.float32)
+    trust = rng.random(code.shape)
+    outputs = langid._outputs(texts, weights)
+    for text, found, distance in zip(texts, outputs, langid.distances(outputs, code, trust)):
+        data = b"  " + (text or "").lower().encode()
+        grams = [((data[i - 2] << 16) + (data[i - 1] << 8) + data[i]) * 2654435761 % 2**32 >> 17 for i in range(2, len(data))]
+        mean = [sum(float(weights[g, b]) for g in grams) / max(1, len(grams)) for b in range(code.shape[1])]
+        assert np.allclose(found, mean)
+        for word, sure, d in zip(code, trust, distance):
+            assert np.isclose(d, sum(t * np.log1p(np.exp(-langid.SHARPNESS * m * c)) for m, c, t in zip(mean, word, sure)))
+
+
+def test_memory_stays_bounded_with_many_languages():
+    code = langid.codewords(100)
+    weights = np.ones((langid.FEATURES, code.shape[1]), np.float32)
+    tracemalloc.start()
+    langid.distances(langid._outputs(["some text " * 200_000], weights), code, np.ones(code.shape))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6
+
+
 def test_empty_tables_give_empty_results(odd_docs):
     none = odd_docs.limit(0)
     assert near_text.link_texts(none).count() == 0
