@@ -163,7 +163,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, results: int = RESULTS)
 
     def meet(packs: DataFrame, chosen: list[int]) -> DataFrame:
         placed = packs.withColumn("pack", F.explode(F.array(*(F.lit(p) for p in chosen))))
-        return placed.join(packed.select("pack", "ids", "rows"), "pack")
+        # Spark judges the packs by their size before they are repeated, and would broadcast them all.
+        return placed.join(packed.select("pack", "ids", "rows").hint("merge"), "pack")
 
     start = settle(_search(meet(asked(queries.withColumn("beat", lowest)), [first]), results))
     enough = start.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n")).filter(F.col("n") >= results)

@@ -30,8 +30,8 @@ def test_links_match_all_pairs(vectors):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (500, 550, 600, 650, 700, 750))
 
 
-def test_best_products_match_all_pairs(vectors):
-    table, rows = vectors
+def best_products(rows):
+    """The five best of all products for each id that 50 divides, and for 550, which is zero."""
     whole = np.floor(rows * 256).astype(int)
     zero = np.zeros(16, int)
     ids, whole = np.append(np.arange(len(rows)), 550), np.vstack((whole, zero))
@@ -40,8 +40,22 @@ def test_best_products_match_all_pairs(vectors):
         scores = whole @ whole[q]
         order = [j for j in np.lexsort((ids, -scores)) if j != q][:5]
         want += [(int(ids[q]), k + 1, int(ids[j]), int(scores[j])) for k, j in enumerate(order)]
+    return sorted(want)
+
+
+def test_best_products_match_all_pairs(vectors):
+    table, rows = vectors
     got = top_products.top_products(table, table.filter("vec_id % 50 = 0")).collect()
-    assert sorted(map(tuple, got)) == sorted(want)
+    assert sorted(map(tuple, got)) == best_products(rows)
+
+
+def test_queries_repeated_for_many_buckets_stay_off_the_driver(vectors, monkeypatch, capsys):
+    monkeypatch.setattr(top_products, "BUCKET", 64)
+    table, rows = vectors
+    found = top_products.top_products(table, table.filter("vec_id % 50 = 0"))
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect())) == best_products(rows)
 
 
 def test_empty_and_single_vectors(vectors):
