@@ -188,6 +188,15 @@ def test_quality_of_odd_rows(spark, odd_docs):
     assert unlabelled.filter("accepted").count() == odd_docs.filter("length(text) > 0").count()
 
 
+def test_quality_model_learns_from_every_trusted_text(spark, monkeypatch):
+    learnt, train = [], quality.train
+    monkeypatch.setattr(quality, "train", lambda docs: learnt.append(docs.count()) or train(docs))
+    ids = spark.range(0, 25_000, numPartitions=4).withColumnRenamed("id", "doc_id")
+    docs = ids.select("doc_id", F.lit("en").alias("lang"), F.concat(F.lit("text "), "doc_id").alias("text"))
+    quality.classify(docs, ids.select("doc_id", F.lit(1).alias("quality"), (F.col("doc_id") < 100).cast("int").alias("toxic")))
+    assert learnt == [24_900]
+
+
 def test_pieces_equal_the_library_and_decode_back(odd_docs):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     encoded = pieces.encode(odd_docs, MODEL)
