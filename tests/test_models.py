@@ -57,6 +57,30 @@ def test_standardize_gives_mean_zero_and_unit_spread(spark):
             assert abs(stats[f"m_{c}"]) < 1e-9 and math.isclose(stats[f"s_{c}"], 1.0, rel_tol=1e-9)
 
 
+def test_trees_learn_from_bins_what_all_rows_teach(spark):
+    """Made-up trips, each many times over: the trees see no more rows, and predict as if they had."""
+    df, _ = synthetic(spark, 2000)
+    df = df.withColumn("trip_distance", F.round("trip_distance")).filter("trip_distance < 20")
+    many = df.crossJoin(spark.range(5).select(F.col("id").alias("copy")))
+    seen, trees = [], modeling.gbt(3)
+    fit = type(trees).fit
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(trees), "fit", lambda self, rows, *more: seen.append(rows.count()) or fit(self, rows, *more))
+        model = modeling.fit_trees(many, S.SCALED_FEATURES, trees, scale=True)
+    assert seen == [df.select(*S.SCALED_FEATURES).distinct().count()]
+    plain = modeling.model_stages(S.SCALED_FEATURES, trees, scale=True).fit(df)
+    got, want = ([r["prediction"] for r in m.transform(df).collect()] for m in (model, plain))
+    assert np.allclose(got, want, rtol=0.02)
+
+
+def test_rows_take_the_nearest_bin_value(spark):
+    df = spark.range(1001).select(F.col("id").cast("double").alias("x"), (F.col("id") % 3).alias("few"))
+    values = modeling.bin_values(df, ["x", "few"], 4)
+    assert values["few"] == [0, 1, 2] and np.allclose(values["x"], [125, 375, 625, 875], atol=2)
+    rows = df.select("x", modeling.nearest(F.col("x"), [0.0, 10.0, 30.0]).alias("near")).collect()
+    assert all(r["near"] == (0 if r["x"] <= 5 else 10 if r["x"] <= 20 else 30) for r in rows)
+
+
 def test_metrics_agree_with_numpy(spark):
     rows = [(1.0, 1.5), (2.0, 1.0), (3.0, 3.5), (4.0, 4.0)]
     df = spark.createDataFrame(rows, "duration_minutes double, prediction double")
