@@ -239,10 +239,10 @@ def run_tuning(silver: DataFrame, experiments_path: str, depths=TUNED_DEPTHS, tr
     eligible = folds.count()
     results = []
     for depth in depths:
-        stages = modeling.model_stages(S.QUICK_FEATURES, modeling.gbt(trees, seed=training.SEED, max_depth=depth))
+        settings = modeling.gbt(trees, seed=training.SEED, max_depth=depth)
         errors = []
         for fold in range(FOLDS):
-            model = stages.fit(folds.filter(F.col("fold") != fold))
+            model = modeling.fit_trees(folds.filter(F.col("fold") != fold), S.QUICK_FEATURES, settings)
             scored = model.transform(folds.filter(F.col("fold") == fold))
             errors.append(modeling.regression_metrics(scored, S.DURATION).first())
         results.append((depth, eligible, *[sum(e[name] for e in errors) / FOLDS for name in ("rmse", "r2")]))
