@@ -197,6 +197,13 @@ def test_quality_model_learns_from_every_trusted_text(spark, monkeypatch):
     assert learnt == [24_900]
 
 
+def test_trusted_ids_are_not_sent_whole_to_every_task(spark, odd_docs, monkeypatch):
+    plans, train = [], quality.train
+    monkeypatch.setattr(quality, "train", lambda docs: plans.append(docs._jdf.queryExecution().executedPlan().toString()) or train(docs))
+    quality.classify(odd_docs, spark.createDataFrame([(i, 1, 0) for i in range(10, 30)], "doc_id bigint, quality int, toxic int"))
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_pieces_equal_the_library_and_decode_back(odd_docs):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     encoded = pieces.encode(odd_docs, MODEL)
