@@ -1,11 +1,11 @@
 """The append-only prediction log, keyed by request id.
 
-A log is a folder with two parts.  ``appends`` has one folder of Parquet files for each
-append, never rewritten.  ``commits`` has one small numbered file for each append that
-counts.  A run writes its rows, then claims the next number; a claim fails if that file is
+A log is a folder that has one ``append=`` folder of Parquet files for each append, never
+rewritten, and in ``_commits`` one small numbered file for each append that counts.  A run writes its rows, then claims the next number; a claim fails if that file is
 there already.  In that case another run has appended meanwhile: its ids are taken out, and the
 next number is tried.  So runs at the same time log each id once, and a run that stops
-half-way leaves no rows that readers see.
+half-way leaves no rows that ``read_log`` returns.  Other tools can read the folder as one Parquet
+table; they also see the rows of an append that is under way or was stopped.
 
 Older history may live in other tables (``prior``): ids found there count as logged too.
 Rerunning a job after a stop, or replaying a streaming batch, adds nothing twice.
@@ -44,12 +44,12 @@ COMMIT_WAIT = 60.0
 def commits(spark: SparkSession, log_path: str) -> dict[str, str]:
     """The name and folder of each append that counts, in order."""
     try:
-        lines = spark.read.text(f"{log_path}/commits").filter("value != ''").orderBy("value").collect()
+        lines = spark.read.text(f"{log_path}/_commits").filter("value != ''").orderBy("value").collect()
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return {}
         raise
-    return {name: f"{log_path}/appends/{folder}" for _, name, folder in (line["value"].split("\t") for line in lines)}
+    return {name: f"{log_path}/append={folder}" for _, name, folder in (line["value"].split("\t") for line in lines)}
 
 
 def _claim(spark: SparkSession, path: str, line: str) -> bool:
@@ -78,6 +78,12 @@ def _claim(spark: SparkSession, path: str, line: str) -> bool:
     return True
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run wrote and that lost its claim."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def log_rows(scored: DataFrame, model_version: str) -> DataFrame:
     """Prediction-log rows of valid scored requests: the 7 log columns, unrounded prediction."""
     return scored.filter(F.size("errors") == 0).select(
@@ -111,10 +117,12 @@ def append_new(
     staged = f"{staging_root.rstrip('/')}/append-{uuid.uuid4().hex[:12]}"
     checked: set[str] = set()
     waited = 0.0
-    fresh = None
+    fresh = lost = None
     while True:
         done = commits(spark, log_path)
         if name in done:
+            if lost is not None:
+                _remove(spark, lost)
             return spark.read.schema(LOG_SCHEMA).parquet(done[name])
         if fresh is None:
             # Written first, so that the logging time is the same in every later step.
@@ -128,14 +136,18 @@ def append_new(
         if others:
             fresh = _without(fresh, spark.read.parquet(*others).select("id"))
         folder = f"{len(done) + 1:012d}-{uuid.uuid4().hex[:12]}"
-        fresh.write.parquet(f"{log_path}/appends/{folder}")
-        fresh = spark.read.schema(LOG_SCHEMA).parquet(f"{log_path}/appends/{folder}")
+        written = f"{log_path}/append={folder}"
+        fresh.write.parquet(written)
+        fresh = spark.read.schema(LOG_SCHEMA).parquet(written)
+        if lost is not None:
+            _remove(spark, lost)
         number = f"{len(done) + 1:012d}"
-        if _claim(spark, f"{log_path}/commits/{number}", f"{number}\t{name}\t{folder}"):
+        if _claim(spark, f"{log_path}/_commits/{number}", f"{number}\t{name}\t{folder}"):
             return fresh
+        lost = written
         while len(commits(spark, log_path)) == len(done):
             if waited > COMMIT_WAIT:
-                raise RuntimeError(f"{log_path}/commits/{number} was claimed but never filled; remove it if no run is writing it")
+                raise RuntimeError(f"{log_path}/_commits/{number} was claimed but never filled; remove it if no run is writing it")
             time.sleep(0.2)
             waited += 0.2
 
