@@ -1,10 +1,11 @@
 """Brown class-based bigram model: words in classes, found by exchange clustering.
 
 The probability of a word is that of its class after the previous word's class, times that
-of the word in its class.  Frequent words are clustered one by one; all others are clustered
-by their last two bytes, which carry the language and the word form.  Word counts cover the
-whole training corpus and stay in a distributed table; only the clustering's counts, whose
-number is fixed, and the most frequent words reach every task.
+of the word in its class.  The most frequent words are clustered first, one by one, together
+with groups of words that share their last two bytes, which carry the language and the word
+form.  Then every other training word leaves its group for the class that its own neighbours
+ask for; only words that training lacks take the class of their group.  Words, counts and classes
+stay in a distributed table; only class counts and the most frequent words reach every task.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from meterline.llm.tables import read, settle
 from meterline.llm.words import text_batches, word_hashes
 
-# Words clustered on their own, groups of word endings, and classes they are put into.
+# Words clustered first, groups of word endings, and classes they are put into.
 CLUSTERED, ENDINGS, CLASSES = 500, 251, 32
 # Passes of the exchange over all types, at most.
 EXCHANGES = 8
@@ -29,6 +30,8 @@ KNOWN_BY_HEART = 65_536
 COUNTED_AT_ONCE = 2_000_000
 # Weight of the class frequencies that smooth the transitions.
 PRIOR = 5.0
+# Words moved to their classes at a time; bounds the memory of their neighbours' counts.
+MOVED_AT_ONCE = 2048
 
 # Stands for the end of a text; no hash of a word is reserved, so a fixed one is used.
 END = np.uint64(0x5E6D_0F7E_87A1_1235)
@@ -150,6 +153,171 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = EX
     return label
 
 
+def count_neighbours(docs: DataFrame, types: Callable[[np.ndarray, np.ndarray], np.ndarray], label: np.ndarray) -> DataFrame:
+    """For each word, how often it stands between each two classes (``cells``: first times ``CLASSES`` plus second, and ``n``)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_batches(batches):
+            words, endings, _ = _with_ends(part.column("text").to_pylist())
+            classes = label[types(words, endings)]
+            cells = np.insert(classes[:-1], 0, 0) * CLASSES + np.append(classes[1:], 0)
+            inner = np.flatnonzero(endings >= 0)
+            inner = inner[np.lexsort((cells[inner], words[inner]))]
+            w, c = words[inner], cells[inner]
+            first = np.flatnonzero(np.append(True, (w[1:] != w[:-1]) | (c[1:] != c[:-1]))[: len(w)])
+            columns = [w[first].view(np.int64), endings[inner][first].astype(np.int32), c[first].astype(np.int32), np.diff(np.append(first, len(w)))]
+            yield pa.record_batch([pa.array(x) for x in columns], ["word", "ending", "cell", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "word long, ending int, cell int, n long")
+    cells = counted.repartition("word").groupBy("word", "cell").agg(F.max("ending").alias("ending"), F.sum("n").alias("n"))
+    return cells.groupBy("word").agg(F.max("ending").alias("ending"), F.collect_list(F.struct("cell", "n")).alias("cells"))
+
+
+def best_classes(before: np.ndarray, after: np.ndarray, old: np.ndarray, joint: np.ndarray) -> np.ndarray:
+    """The class that each word moves to by the criterion of ``exchange_classes``, all others staying.
+
+    ``before`` and ``after`` count the classes of each word's neighbours, ``old`` is its class and
+    ``joint`` counts class pairs with it there.
+    """
+
+    def gain(x: np.ndarray) -> np.ndarray:
+        return x * np.log(np.maximum(x, 1))
+
+    score = np.zeros(before.shape)
+    for own, other, pairs in ((after, before, joint), (before, after, joint.T)):
+        word, near = np.nonzero(own)
+        n = own[word, near]
+        left = pairs.T[near]
+        left[np.arange(len(word)), old[word]] -= n
+        same = near == old[word]
+        left[same] -= other[word[same]]
+        left = np.maximum(left, 0)
+        total = np.tile(pairs.sum(1), (len(own), 1))
+        total[np.arange(len(own)), old] -= own.sum(1)
+        np.add.at(score, word, gain(left + n[:, None]) - gain(left))
+        score -= gain(total + own.sum(1)[:, None]) - gain(total)
+    score[:, 0] = -np.inf
+    return np.argmax(score, 1)
+
+
+def classify_words(docs: DataFrame, clustered: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Every word of ``docs`` with its count ``n`` and ``class``, and the classes of all types."""
+    types, pairs = _type_finder(clustered), count_pairs(docs, clustered)
+    label = exchange_classes(pairs)
+    member = np.eye(CLASSES)[label]
+    joint = member.T @ pairs @ member
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(start, MOVED_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, MOVED_AT_ONCE)):
+            lists = part.column("cells")
+            owner = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
+            cell, n = (x.to_numpy() for x in lists.flatten().flatten())
+            size = part.num_rows * CLASSES
+            before = np.bincount(owner * CLASSES + cell // CLASSES, n, size).reshape(-1, CLASSES)
+            after = np.bincount(owner * CLASSES + cell % CLASSES, n, size).reshape(-1, CLASSES)
+            kinds = types(part.column("word").to_numpy().view(np.uint64), part.column("ending").to_numpy())
+            new = best_classes(before, after, label[kinds], joint)
+            new = np.where(kinds > ENDINGS, label[kinds], new)
+            yield pa.record_batch([part.column("word"), pa.array(after.sum(1).astype(np.int64)), pa.array(new.astype(np.int32))], ["word", "n", "class"])
+
+    return settle(count_neighbours(docs, types, label).mapInArrow(assign, "word long, n long, class int")), label
+
+
+class Lexicon:
+    """Counts and classes of all training words, the most frequent ones known in every task."""
+
+    def __init__(self, words: DataFrame, ends: int, types: Callable[[np.ndarray, np.ndarray], np.ndarray], label: np.ndarray):
+        """``ends`` counts the training texts; ``types`` and ``label`` give the class of a word not in ``words``."""
+        self.words, self.types, self.label = words, types, label
+        top = words.orderBy(F.desc("n"), "word").limit(KNOWN_BY_HEART).toArrow()
+        heart = np.append(top.column("word").to_numpy().view(np.uint64), END)
+        order = np.argsort(heart)
+        self.heart = heart[order]
+        self.log = np.log10(np.append(top.column("n").to_numpy(), ends)[order] + 1.0)
+        self.classes = np.append(top.column("class").to_numpy(), 0)[order]
+
+    def read(self, docs: DataFrame) -> DataFrame:
+        """Each row of ``docs``: its columns but ``text`` (``given``), and its text's tokens.
+
+        ``classes`` has a byte for each token, to be replaced where ``found`` (position times
+        ``CLASSES`` plus class) says so; ``n_known`` counts the tokens seen in training, and
+        ``counted`` sums the logarithms of their counts plus one.
+        """
+        heart, log, heart_classes, types, label = self.heart, self.log, self.classes, self.types, self.label
+        kept = [c for c in docs.columns if c != "text"]
+
+        def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            from pyspark import TaskContext
+
+            row = TaskContext.get().partitionId() << 40
+            for part in text_batches(batches):
+                texts = part.num_rows
+                words, endings, owner = _with_ends(part.column("text").to_pylist())
+                at = np.minimum(np.searchsorted(heart, words), len(heart) - 1)
+                sure = heart[at] == words
+                classes = np.where(sure, heart_classes[at], label[types(words, endings)]).astype(np.uint8).tobytes()
+                counted = np.where(sure, log[at], 0.0)
+                ends = np.cumsum(np.bincount(owner, minlength=texts))
+                starts = np.append(0, ends[:-1])
+                facts = pa.StructArray.from_arrays(
+                    [
+                        pa.array([classes[a:b] for a, b in zip(starts, ends)], pa.binary()),
+                        pa.array(np.bincount(owner, sure & (counted > 0), texts).astype(np.int64)),
+                        pa.array(np.bincount(owner, counted, texts)),
+                    ],
+                    ["classes", "known", "counted"],
+                )
+                rows = np.arange(row, row + texts)
+                given = pa.StructArray.from_arrays([part.column(c) for c in kept], kept)
+                names = ["row", "word", "at", "facts", "given"]
+                # The row itself joins no word; a spread-out key keeps these rows from one task.
+                yield pa.record_batch([pa.array(rows), pa.array(rows * 0x1E3779B97F4A7C15), pa.nulls(texts, pa.int64()), facts, given], names)
+                rare = np.flatnonzero(~sure)
+                places = [rows[owner[rare]], words[rare].view(np.int64), rare - starts[owner[rare]]]
+                yield pa.record_batch([*map(pa.array, places), pa.nulls(len(rare), facts.type), pa.nulls(len(rare), given.type)], names)
+                row += texts
+
+        given = docs.select(*kept).schema.simpleString()
+        met = docs.mapInArrow(tokens, f"row long, word long, at long, facts struct<classes:binary,known:long,counted:double>, given {given}")
+        met = met.join(self.words, "word", "left").filter("n IS NOT NULL OR at IS NULL")
+        read = met.groupBy("row").agg(
+            F.collect_list(F.col("at") * CLASSES + F.col("class")).alias("found"),
+            F.coalesce(F.sum(F.when(F.col("at").isNotNull(), F.log10(F.col("n") + 1))), F.lit(0.0)).alias("rare"),
+            F.first("facts", ignorenulls=True).alias("facts"),
+            F.first("given", ignorenulls=True).alias("given"),
+        )
+        known, counted = F.col("facts.known") + F.size("found"), F.col("facts.counted") + F.col("rare")
+        return read.select("given", "facts.classes", "found", known.alias("n_known"), counted.alias("counted"))
+
+
+def _steps(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Classes of the tokens in rows of ``Lexicon.read``, those before them (an end before the first), and how many each row has."""
+    texts, found = part.column("classes").to_pylist(), part.column("found")
+    sizes = np.array([len(x) for x in texts])
+    classes = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
+    starts = np.repeat(np.cumsum(sizes) - sizes, found.value_lengths().to_numpy())
+    places = found.flatten().to_numpy()
+    classes[starts + places // CLASSES] = places % CLASSES
+    return classes, np.insert(classes[:-1], 0, 0), sizes
+
+
+def count_steps(read: DataFrame) -> np.ndarray:
+    """How often each class follows each other one, as a square matrix."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for part in batches:
+            if part.num_rows:
+                classes, before, _ = _steps(part)
+                total += np.bincount(before * CLASSES + classes, minlength=len(total))
+        yield pa.record_batch([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["cell", "n"])
+
+    steps = read.select("classes", "found").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    joint = np.zeros(CLASSES * CLASSES)
+    joint[steps.column("cell").to_numpy()] = steps.column("n").to_numpy()
+    return joint.reshape(CLASSES, CLASSES)
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Log10 probabilities of all texts of ``docs`` under the model learned from ``training``.
 
@@ -162,105 +330,43 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
     vocabulary = settle(count_words(training))
-    top = vocabulary.filter("ending >= 0").orderBy(F.desc("n"), "word").limit(KNOWN_BY_HEART).toArrow()
-    totals = {r["ending"]: (r["n"], r["v"]) for r in vocabulary.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
-    tokens, distinct = (sum(x[i] for x in totals.values()) for i in (0, 1))
-
-    heart, heart_n = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    clustered = np.sort(heart[:CLUSTERED])
-    types = _type_finder(clustered)
-    size = len(clustered) + ENDINGS + 1
-    pairs = count_pairs(training, clustered)
-    label = exchange_classes(pairs)
-
-    # Tokens and distinct words of each class; clustered words leave their endings' totals.
-    kind_n, kind_v = np.zeros(size), np.zeros(size)
-    for ending, (n, v) in totals.items():
-        kind_n[ending + 1], kind_v[ending + 1] = n, v
-    own = types(heart[:CLUSTERED], np.zeros(len(clustered), np.int64))
-    for name, value in ((kind_n, heart_n[:CLUSTERED]), (kind_v, np.ones(len(clustered)))):
-        np.subtract.at(name, top.column("ending").to_numpy()[:CLUSTERED] + 1, value)
-        name[own] = value
-    member = np.eye(CLASSES)[label]
-    emission = -np.log10(kind_n @ member + kind_v @ member + 1)[label]
-    joint = member.T @ pairs @ member
+    top = vocabulary.filter("ending >= 0").orderBy(F.desc("n"), "word").limit(CLUSTERED).toArrow()
+    ends = sum(r["n"] for r in vocabulary.filter("ending < 0").collect())
+    clustered = np.sort(top.column("word").to_numpy().view(np.uint64))
+    words, label = classify_words(training, clustered)
+    lexicon = Lexicon(words, ends, _type_finder(clustered), label)
+
+    # Tokens and distinct words of each class; the end of a text has class 0 to itself.
+    class_n, class_v = np.zeros(CLASSES), np.zeros(CLASSES)
+    class_n[0], class_v[0] = ends, ends > 0
+    for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        class_n[r["class"]], class_v[r["class"]] = r["n"], r["v"]
+    train_tokens = int(class_n.sum())
+    emission, base_step = -np.log10(class_n + class_v + 1), np.log10(class_n.sum() + class_v.sum() + 1)
+    joint = count_steps(lexicon.read(training.select("text", F.lit(True).alias("kept"))))
     frequency = (joint.sum(0) + 1) / (joint.sum() + CLASSES)
-    step = np.log10((joint + PRIOR * frequency) / (joint.sum(1, keepdims=True) + PRIOR))
-    order = np.argsort(heart)
-    heart, heart_log = np.append(heart[order], END), np.log10(np.append(heart_n[order], totals.get(-1, (0, 0))[0]) + 1.0)
-    order = np.argsort(heart)
-    heart, heart_log = heart[order], heart_log[order]
-    base_step = np.log10(tokens + distinct + 1)
-
-    kept = [c for c in docs.columns if c != "text"]
-    local = "struct<n_tokens:long,known:long,fixed:double,base:double>"
+    step = np.log10((joint + PRIOR * frequency) / (joint.sum(1, keepdims=True) + PRIOR)) + emission
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        row = TaskContext.get().partitionId() << 40
-        for part in text_batches(batches):
-            texts = part.num_rows
-            words, endings, owner = _with_ends(part.column("text").to_pylist())
-            kinds = types(words, endings)
-            classes = label[kinds]
-            at = np.minimum(np.searchsorted(heart, words), len(heart) - 1)
-            sure = heart[at] == words
-            counted = np.where(sure, heart_log[at], 0.0)
-            fixed = counted + emission[kinds] + step[np.insert(classes[:-1], 0, 0), classes]
-            n = np.bincount(owner, minlength=texts)
-            facts = pa.StructArray.from_arrays(
-                [
-                    pa.array(n),
-                    pa.array(np.bincount(owner, sure & (counted > 0), texts).astype(np.int64)),
-                    pa.array(np.bincount(owner, fixed, texts)),
-                    pa.array(np.bincount(owner, counted, texts) - n * base_step),
-                ],
-                ["n_tokens", "known", "fixed", "base"],
-            )
-            rows = np.arange(row, row + texts)
-            given = pa.StructArray.from_arrays([part.column(c) for c in kept], kept)
-            # The row itself joins no word; a spread-out key keeps these rows from one task.
-            yield pa.record_batch(
-                [pa.array(rows), pa.array(rows * 0x1E3779B97F4A7C15), pa.nulls(texts, pa.int32()), facts, given],
-                ["row", "word", "times", "facts", "given"],
-            )
-            rare = np.flatnonzero(~sure)
-            rare = rare[np.lexsort((words[rare], owner[rare]))]
-            w, o = words[rare], owner[rare]
-            first = np.flatnonzero(np.append(True, (w[1:] != w[:-1]) | (o[1:] != o[:-1]))[: len(w)])
-            times = np.diff(np.append(first, len(w)))
-            yield pa.record_batch(
-                [
-                    pa.array(rows[o[first]]),
-                    pa.array(w[first].view(np.int64)),
-                    pa.array(times.astype(np.int32)),
-                    pa.nulls(len(first), facts.type),
-                    pa.nulls(len(first), given.type),
-                ],
-                ["row", "word", "times", "facts", "given"],
-            )
-            row += texts
-
-    given = docs.select(*kept).schema.simpleString()
-    scored = docs.mapInArrow(score, f"row long, word long, times int, facts {local}, given {given}")
-    counts = vocabulary.select("word", "n")
-    met = scored.join(counts, "word", "left").filter("n IS NOT NULL OR times IS NULL")
-    sums = met.groupBy("row").agg(
-        F.coalesce(F.sum("times"), F.lit(0)).alias("known"),
-        F.coalesce(F.sum(F.col("times") * F.log10(F.col("n") + 1)), F.lit(0.0)).alias("rare"),
-        F.first("facts", ignorenulls=True).alias("facts"),
-        F.first("given", ignorenulls=True).alias("given"),
-    )
-    score_sum = F.col("facts.fixed") + F.col("rare")
-    return sums.select(
-        *(F.col("given").getField(c).alias(c) for c in kept),
-        F.col("facts.n_tokens").alias("n_tokens"),
-        (F.col("facts.known") + F.col("known")).alias("n_known"),
-        F.lit(int(tokens)).cast("long").alias("train_tokens"),
-        (F.col("facts.base") + F.col("rare")).alias("base_score"),
-        score_sum.alias("score"),
-        F.pow(F.lit(10.0), -score_sum / F.col("facts.n_tokens")).alias("perplexity"),
+        for part in batches:
+            if part.num_rows:
+                classes, before, sizes = _steps(part)
+                counted = part.column("counted").to_numpy()
+                sums = np.add.reduceat(step[before, classes], np.cumsum(sizes) - sizes)
+                columns = [part.column("given"), pa.array(sizes), part.column("n_known"), pa.array(counted - sizes * base_step), pa.array(counted + sums)]
+                yield pa.record_batch(columns, ["given", "n_tokens", "n_known", "base_score", "score"])
+
+    read = lexicon.read(docs)
+    given = read.schema["given"].dataType.simpleString()
+    scored = read.mapInArrow(score, f"given {given}, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(
+        *(F.col("given").getField(c).alias(c) for c in docs.columns if c != "text"),
+        "n_tokens",
+        "n_known",
+        F.lit(train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 

@@ -129,6 +129,20 @@ def test_classes_follow_neighbours():
     assert label[1] == label[2] != label[3] == label[4]
 
 
+def test_rare_words_take_the_class_their_neighbours_ask_for(spark):
+    # Made-up texts: all rare words end alike, but stand where one of two frequent words does.
+    texts = ["left here down", "right there up"] * 300 + [t for i in range(50) for t in (f"left a{i}ka down", f"right b{i}ka up")]
+    frequent = np.sort(class_lm.word_hashes(["left right here there up down"])[0])
+    words, _ = class_lm.classify_words(spark.createDataFrame([(t,) for t in texts], "text string"), frequent)
+    classes = {r["word"]: r["class"] for r in words.collect()}
+
+    def found(text):
+        return {classes[w] for w in class_lm.word_hashes([text])[0].view(np.int64).tolist()}
+
+    first, second = found("here " + " ".join(f"a{i}ka" for i in range(50))), found("there " + " ".join(f"b{i}ka" for i in range(50)))
+    assert len(first) == len(second) == 1 and first != second
+
+
 def test_class_model_beats_word_frequencies_on_unseen_texts(spark, medium_dir):
     sums = class_lm.scored_documents(spark, medium_dir).filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert sums[0] > sums[1]
