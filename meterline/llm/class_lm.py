@@ -194,7 +194,8 @@ def best_classes(before: np.ndarray, after: np.ndarray, old: np.ndarray, joint:
         left = np.maximum(left, 0)
         total = np.tile(pairs.sum(1), (len(own), 1))
         total[np.arange(len(own)), old] -= own.sum(1)
-        np.add.at(score, word, gain(left + n[:, None]) - gain(left))
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        score[word[first]] += np.add.reduceat(gain(left + n[:, None]) - gain(left), first)
         score -= gain(total + own.sum(1)[:, None]) - gain(total)
     score[:, 0] = -np.inf
     return np.argmax(score, 1)
