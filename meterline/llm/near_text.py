@@ -178,6 +178,19 @@ def _finely_differ(similarity: int) -> Column:
     return total * (100 + similarity) > (F.col("x.n") + F.col("y.n")) * (100 - similarity)
 
 
+def open_signatures(placed: DataFrame) -> DataFrame:
+    """The signatures in which sets of different parts still meet, one for all that hold the same sets.
+
+    ``placed`` has one row for each ``signature`` and ``set``, with the ``part`` the set belongs to.
+    A passage that texts share gives them many signatures in common, which would all meet the same pairs.
+    """
+    held = placed.groupBy("signature").agg(
+        F.min("part").alias("lo"), F.max("part").alias("hi"), F.count("*").alias("sets"),
+        F.bit_xor("set").alias("sum"), F.bit_xor(F.xxhash64("set")).alias("check"),
+    )
+    return held.filter("lo < hi").groupBy("sets", "sum", "check").agg(F.min("signature").alias("signature")).select("signature")
+
+
 def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -211,13 +224,14 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
             for part in text_batches(batches, 1 << 19):
                 hashes, counts = shingle_sets(part.column("text").to_pylist(), width)
                 signatures, owners = partition.signatures(hashes, counts)
-                signatures, keys = signatures.view(np.int64), _set_keys(hashes, counts)[owners].view(np.int64)
+                signatures = signatures.view(np.int64)
                 if known is not None:
                     use = known.may_hold(signatures)
-                    signatures, keys = signatures[use], keys[use]
-                yield pa.record_batch([pa.array(signatures), pa.array(keys)], ["signature", "set"])
+                    signatures, owners = signatures[use], owners[use]
+                keys, weights = _set_keys(hashes, counts)[owners].view(np.int64), np.bincount(owners, minlength=len(counts))[owners]
+                yield pa.record_batch([pa.array(signatures), pa.array(keys), pa.array(weights)], ["signature", "set", "weight"])
 
-        return docs.select("text").mapInArrow(sign, "signature long, set long")
+        return docs.select("text").mapInArrow(sign, "signature long, set long, weight long")
 
     shared = signed().groupBy("signature").agg(F.min("set").alias("least"), F.max("set").alias("most"))
     # Settled first, so that the join can split the rows of a very common signature over tasks.
@@ -225,19 +239,19 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
     met = settle(signed(Filter(shared, "signature", SIGNATURE_BITS)).join(shared, "signature").distinct())
     # What variants of a text have in common is mostly the text itself, so it shares the most
     # signatures, and with it as the centre they link at once instead of being compared in pairs.
-    common = settle(met.groupBy("signature").agg(F.count("*").alias("sets")))
-    weights = settle(met.join(common, "signature").groupBy("set").agg(F.sum(F.col("sets") - 1).alias("weight")))
-    centres = met.join(weights, "set").groupBy("signature").agg(F.max(F.struct("weight", "set"))["set"].alias("centre"))
-    met = met.join(settle(centres), "signature")
+    centres = met.groupBy("signature").agg(F.max(F.struct("weight", "set"))["set"].alias("centre"))
+    met = met.drop("weight").join(settle(centres), "signature")
 
     facts = settle(met.select("set").distinct().join(sets, "set"))
-    coarse = facts.drop("key", "band", "fine")
+    sketched = facts.drop("key", "band")
+    # Fine sketches are looked at where the pair is met, so that the pairs they rule out are never stored.
+    alike = ~_differ(similarity) & ~_finely_differ(similarity)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs of similar sets; only those that fine sketches leave open need their shingles."""
-        fine = facts.select("set", "n", "fine")
-        known = pairs.join(fine.alias("x"), F.col("a") == F.col("x.set")).join(fine.alias("y"), F.col("b") == F.col("y.set"))
-        likely = settle(known.filter(~_finely_differ(similarity)).select("a", "b"))
+        """The pairs of similar sets, by their shingles."""
+        likely = settle(pairs)
+        if likely.isEmpty():
+            return likely
         wanted = settle(likely.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(facts.select("set", "key"), "set"))
         compared = Filter(wanted, "key", TEXT_BITS)
 
@@ -257,22 +271,23 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
         return both.filter(common * (100 + similarity) >= (F.size("_a") + F.size("_b")) * similarity).select("a", "b")
 
     first = met.filter("set != centre").select(F.col("centre").alias("a"), F.col("set").alias("b")).distinct()
-    first = first.join(coarse.alias("x"), F.col("a") == F.col("x.set")).join(coarse.alias("y"), F.col("b") == F.col("y.set"))
-    tied = components(verified(first.filter(~_differ(similarity)).select("a", "b")))
+    first = first.join(sketched.alias("x"), F.col("a") == F.col("x.set")).join(sketched.alias("y"), F.col("b") == F.col("y.set"))
+    tied = components(verified(first.filter(alike).select("a", "b")))
 
-    placed = met.join(tied, F.col("set") == F.col("node"), "left").select("signature", "set", "centre", F.coalesce("component", "set").alias("part"))
-    open_ones = placed.groupBy("signature").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi")
-    open_ones = settle(open_ones.select("signature"))
-    rest = settle(placed.filter("set != centre").join(open_ones, "signature").join(coarse, "set"))
+    placed = met.filter("set != centre").join(tied, F.col("set") == F.col("node"), "left")
+    placed = settle(placed.select("signature", "set", F.coalesce("component", "set").alias("part")))
+    rest = settle(placed.join(settle(open_signatures(placed)), "signature").join(sketched, "set"))
     second = rest.alias("x").join(
         rest.alias("y"),
         (F.col("x.signature") == F.col("y.signature"))
         & (F.col("x.set") < F.col("y.set"))
         & (F.col("x.part") != F.col("y.part"))
-        & ~_differ(similarity),
+        & alike,
     )
     second = second.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
-    tied = components(tied.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(verified(second)))
+    late = settle(verified(second))
+    if not late.isEmpty():
+        tied = components(tied.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
 
     grouped = described.join(tied, F.col("set") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set"))
     smallest = settle(grouped.filter("n > 0").groupBy("group").agg(F.min("doc_id").alias("smallest")))

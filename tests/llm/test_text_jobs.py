@@ -334,3 +334,12 @@ def test_empty_tables_give_empty_results(odd_docs):
     assert sharding.balance(sharding.describe_texts(none)).count() == 0
     assert pieces.encode(none, MODEL).count() == 0
     assert langid.identify(none, none).count() == 0
+
+
+def test_sets_that_meet_in_many_signatures_are_compared_in_one(spark):
+    # Signatures 1 to 3 hold the same sets, 4 holds others, 5 only sets that are linked already, 6 a single one.
+    held = {1: [10, 11, 12], 2: [10, 11, 12], 3: [10, 11, 12], 4: [10, 13], 5: [11, 12], 6: [13]}
+    parts = {10: 10, 11: 11, 12: 11, 13: 13}
+    rows = [(signature, s, parts[s]) for signature, sets in held.items() for s in sets]
+    placed = spark.createDataFrame(rows, "signature bigint, set bigint, part bigint")
+    assert sorted(r["signature"] for r in near_text.open_signatures(placed).collect()) == [1, 4]
