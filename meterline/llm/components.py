@@ -9,7 +9,10 @@ from meterline.llm.tables import settle
 
 
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
-    """Tie the larger (or the smaller) neighbours of every node to its smallest neighbour."""
+    """Tie the larger (or the smaller) neighbours of every node to its smallest neighbour.
+
+    Gives one row for each link at most, and one more for each node where the smaller ones are tied.
+    """
     pairs = links if not larger else links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     # Settled, so that the join can split the links of one very large node over tasks.
     centres = settle(pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("centre")))
@@ -20,7 +23,7 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
         tied = tied.select(F.col("b").alias("a"), F.col("centre").alias("b")).unionByName(
             centres.select("a", F.col("centre").alias("b"))
         )
-    return tied.filter("a != b").distinct()
+    return tied.filter("a != b")
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -38,5 +41,5 @@ def components(links: DataFrame) -> DataFrame:
     links = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = settle(links)
     while not _all_stars(links):
-        links = settle(_stars(_stars(links, True), False))
+        links = settle(_stars(settle(_stars(links, True)), False).distinct())
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -240,19 +240,18 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
     # What variants of a text have in common is mostly the text itself, so it shares the most
     # signatures, and with it as the centre they link at once instead of being compared in pairs.
     centres = met.groupBy("signature").agg(F.max(F.struct("weight", "set"))["set"].alias("centre"))
+    facts = settle(met.select("set").distinct().join(sets.drop("band"), "set"))
     met = met.drop("weight").join(settle(centres), "signature")
-
-    facts = settle(met.select("set").distinct().join(sets, "set"))
-    sketched = facts.drop("key", "band")
     # Fine sketches are looked at where the pair is met, so that the pairs they rule out are never stored.
     alike = ~_differ(similarity) & ~_finely_differ(similarity)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs of similar sets, by their shingles."""
+        """The pairs of similar sets, by their shingles; ``x`` and ``y`` hold the key of a text of each."""
         likely = settle(pairs)
         if likely.isEmpty():
             return likely
-        wanted = settle(likely.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(facts.select("set", "key"), "set"))
+        ends = F.array(F.struct(F.col("a").alias("set"), F.col("x").alias("key")), F.struct(F.col("b").alias("set"), F.col("y").alias("key")))
+        wanted = settle(likely.select(F.inline(ends)).distinct())
         compared = Filter(wanted, "key", TEXT_BITS)
 
         def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +262,7 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
                 yield pa.record_batch([part.column("key"), pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64)))], ["key", "shingles"])
 
         spelled = keyed.select("key", "text").mapInArrow(spell, "key long, shingles array<long>")
-        spelled = settle(spelled.join(wanted, "key").dropDuplicates(["set"]).select("set", "shingles"))
+        spelled = settle(spelled.join(wanted, "key").dropDuplicates(["key", "set"]).select("set", "shingles"))
         both = likely.join(spelled.withColumnsRenamed({"set": "a", "shingles": "_a"}), "a").join(
             spelled.withColumnsRenamed({"set": "b", "shingles": "_b"}), "b"
         )
@@ -271,12 +270,12 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
         return both.filter(common * (100 + similarity) >= (F.size("_a") + F.size("_b")) * similarity).select("a", "b")
 
     first = met.filter("set != centre").select(F.col("centre").alias("a"), F.col("set").alias("b")).distinct()
-    first = first.join(sketched.alias("x"), F.col("a") == F.col("x.set")).join(sketched.alias("y"), F.col("b") == F.col("y.set"))
-    tied = components(verified(first.filter(alike).select("a", "b")))
+    first = first.join(facts.alias("x"), F.col("a") == F.col("x.set")).join(facts.alias("y"), F.col("b") == F.col("y.set"))
+    tied = components(verified(first.filter(alike).select("a", "b", F.col("x.key").alias("x"), F.col("y.key").alias("y"))))
 
     placed = met.filter("set != centre").join(tied, F.col("set") == F.col("node"), "left")
     placed = settle(placed.select("signature", "set", F.coalesce("component", "set").alias("part")))
-    rest = settle(placed.join(settle(open_signatures(placed)), "signature").join(sketched, "set"))
+    rest = settle(placed.join(settle(open_signatures(placed)), "signature").join(facts, "set"))
     second = rest.alias("x").join(
         rest.alias("y"),
         (F.col("x.signature") == F.col("y.signature"))
@@ -284,7 +283,7 @@ def link_texts(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY
         & (F.col("x.part") != F.col("y.part"))
         & alike,
     )
-    second = second.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+    second = second.select(*(F.col(c).alias(n) for c, n in (("x.set", "a"), ("y.set", "b"), ("x.key", "x"), ("y.key", "y")))).distinct()
     late = settle(verified(second))
     if not late.isEmpty():
         tied = components(tied.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
@@ -306,7 +305,7 @@ def keep_one_each(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILAR
     keep = linked.filter("n_shingles = 0 OR doc_id <=> component_id")
     alone = keep.groupBy("group", F.when(F.col("n_shingles") == 0, F.col("key")).alias("_own")).agg(F.min("key").alias("_key"))
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    kept = keyed.join(alone.select("_key").distinct(), "_key", "left_semi")
+    kept = keyed.join(alone.select("_key"), "_key", "left_semi")
     return kept.dropDuplicates(["_key"]).drop("_key")
 
 
